@@ -35,3 +35,32 @@ def explode_terms(df: DataFrame, keep: Sequence[str] = ("category", "topic_id"),
     return df.select(*keep, F.posexplode(parse_term_pairs(text)).alias("rank", "pair")) \
         .select(*keep, F.col("rank").cast("int").alias("rank"),
                 F.col("pair.word").alias("word"), F.col("pair.score").alias("score"))
+
+
+def lookup_terms(ranked: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Adds ``word`` to ranked term indices through the vocabulary; an unknown index gives null.
+
+    The vocabulary is capped in size, so adaptive execution can broadcast it.
+    """
+    v = vocab.select(F.col("term_id").alias("__tid"), F.col("term").alias("word"))
+    return ranked.join(v, ranked["term_id"] == v["__tid"], "left").drop("__tid")
+
+
+def ranked_lists(df: DataFrame, by: Sequence[str], rank: str, fields: Sequence[str]) -> DataFrame:
+    """Per group, ``fields`` collected as arrays in ``rank`` order (one array per field)."""
+    items = F.array_sort(F.collect_list(F.struct(rank, *fields)))
+    grouped = df.groupBy(*by).agg(items.alias("__items"))
+    return grouped.select(*by, *[F.transform("__items", _field(f)).alias(f) for f in fields])
+
+
+def _field(name: str):
+    return lambda x: x[name]
+
+
+def zip_triples(ids: str, words: str, scores: str):
+    """(term_id, word, score) triples in order, cut to the shortest of the three lists."""
+    n = F.least(F.size(ids), F.size(words), F.size(scores))
+    z = F.arrays_zip(F.slice(ids, 1, n).alias("term_id"), F.slice(words, 1, n).alias("word"),
+                     F.slice(scores, 1, n).alias("score"))
+    return F.transform(z, lambda t: F.struct(t["term_id"].cast("int").alias("term_id"), t["word"].alias("word"),
+                                             t["score"].alias("score")))

@@ -1,0 +1,26 @@
+"""DuckDB statements that state what some jobs return, over the same tables as views.
+
+They serve as independent checks of the Spark jobs: each reads the named
+tables and computes the result in plain SQL.
+"""
+
+#: Forward fill per export, calendar date, November, summed weight per topic.
+TOPIC_TREND_REPORT = r"""
+WITH filled AS (
+  SELECT category, probs,
+    last_value(publishedat IGNORE NULLS) OVER w AS publishedat,
+    last_value(source IGNORE NULLS) OVER w AS source
+  FROM doc_topic_exports
+  WINDOW w AS (PARTITION BY category ORDER BY doc_id NULLS FIRST, probs NULLS FIRST,
+               publishedat NULLS FIRST, source NULLS FIRST
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), dated AS (
+  SELECT category, source, TRY_CAST(probs AS DOUBLE[]) AS w,
+    TRY_CAST(regexp_extract(publishedat, '^(\d{4}-\d{1,2}-\d{1,2})(\D|$)', 1) AS DATE) AS published_date
+  FROM filled
+)
+SELECT category, published_date, source, CAST(i - 1 AS INTEGER) AS topic, sum(w[i]) AS weight
+FROM dated, range(1, 11) AS r(i)
+WHERE month(published_date) = 11 AND i <= len(w)
+GROUP BY ALL
+"""

@@ -55,7 +55,7 @@ def row_index(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("category", "row_index", "doc_id", "probs", "publishedat", "source")
 
 
-def parse_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def weights_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The printed weights read back as doubles, with their count."""
     w = parse_weights("probs")
     return exports(spark, data_dir).select("category", "doc_id", w.alias("weights"),
@@ -63,7 +63,7 @@ def parse_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("n_weights", F.when(F.col("weights").isNotNull(), F.col("n_weights")))
 
 
-def format_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def weights_printed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights printed again in the export's list form."""
     return exports(spark, data_dir).select("category", "doc_id",
                                            format_weights(parse_weights("probs")).alias("printed"))
