@@ -174,3 +174,69 @@ def document_id(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = headlines(spark, data_dir).where(F.col("source").isNotNull() & F.col("url").isNotNull()) \
         .select("source", "url").distinct()
     return keys.select("source", "url", doc_id_of().alias("doc_id"))
+
+
+# DuckDB statements stating what the jobs above return, over the tables as views of the same names.
+
+#: The written calendar date at the start of ``publishedat``.
+WRITTEN_DATE_SQL = r"TRY_CAST(NULLIF(regexp_extract(publishedat, '^(\d{4}-\d{1,2}-\d{1,2})(\D|$)', 1), '') AS DATE)"
+
+DOCUMENT_TEXT_SQL = "SELECT source, url, batch_id, publishedat, title || ' ' || description AS text FROM headlines"
+
+STRIP_NON_WORD_SQL = r"""
+SELECT source, url, batch_id,
+  regexp_replace(coalesce(title || ' ' || description, ''), '[^\p{L}\p{N}_]+', ' ', 'g') AS result
+FROM headlines
+"""
+
+STRIP_DIGITS_SQL = r"""
+SELECT source, url, batch_id,
+  regexp_replace(regexp_replace(coalesce(title || ' ' || description, ''), '[^\p{L}\p{N}_]+', ' ', 'g'),
+                 '[0-9]+', '', 'g') AS result
+FROM headlines
+"""
+
+PARSE_DATE_SQL = f"SELECT source, url, batch_id, publishedat, {WRITTEN_DATE_SQL} AS published_date FROM headlines"
+
+DATE_PARTS_SQL = f"""
+SELECT source, url, batch_id, d AS published_date, CAST(year(d) AS INTEGER) AS year,
+  CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day
+FROM (SELECT *, {WRITTEN_DATE_SQL} AS d FROM headlines)
+"""
+
+MONTH_FILTER_SQL = f"""
+SELECT * FROM (SELECT *, {WRITTEN_DATE_SQL} AS published_date FROM headlines)
+WHERE published_date IS NOT NULL AND month(published_date) = 11
+"""
+
+#: Rows of the two science outlets; the SQL selection states the same.
+SOURCE_FILTER_SQL = "SELECT * FROM headlines WHERE source IN ('star-chart-news', 'lab-notes-weekly')"
+
+CATEGORY_ASSIGN_SQL = """
+SELECT c.category, h.* FROM headlines h
+JOIN (SELECT DISTINCT category, source FROM outlet_categories) c ON h.source = c.source
+"""
+
+PREVIEW_SQL = """
+SELECT CAST(row_number() OVER o - 1 AS INTEGER) AS position, source, author, title, description, url, urltoimage,
+  publishedat, batch_id, fetched_at
+FROM headlines
+WINDOW o AS (ORDER BY fetched_at NULLS FIRST, batch_id NULLS FIRST, source NULLS FIRST, url NULLS FIRST,
+             title NULLS FIRST, description NULLS FIRST, author NULLS FIRST, publishedat NULLS FIRST,
+             urltoimage NULLS FIRST)
+QUALIFY position < 20
+"""
+
+DAILY_HEADLINE_COUNTS_SQL = f"""
+SELECT source, {WRITTEN_DATE_SQL} AS published_date, count(*) AS n_rows, count(DISTINCT url) AS n_articles,
+  count(DISTINCT batch_id) AS n_batches
+FROM headlines GROUP BY ALL
+"""
+
+SOURCE_SET_SQL = """
+WITH u AS (SELECT source, true AS o, false AS c, false AS h FROM outlets
+           UNION ALL SELECT source, false, true, false FROM outlet_categories
+           UNION ALL SELECT source, false, false, true FROM headlines)
+SELECT source, bool_or(o) AS in_outlets, bool_or(c) AS in_categories, bool_or(h) AS in_headlines
+FROM u WHERE source IS NOT NULL GROUP BY source
+"""

@@ -168,3 +168,162 @@ def row_index_full_join(spark: SparkSession, data_dir: str, category: str = "tec
         .select("row_index", "doc_id", "published_date", "source")
     words = explode_terms(spark, data_dir).where((F.col("category") == category) & (F.col("topic_id") == topic))
     return layout_join(report, words).select("row_index", "doc_id", "published_date", "source", "word", "score")
+
+
+# DuckDB statements stating what the jobs above return, over the tables as views of the same names.
+
+#: The written calendar date at the start of ``publishedat``.
+WRITTEN_DATE_SQL = r"TRY_CAST(NULLIF(regexp_extract(publishedat, '^(\d{4}-\d{1,2}-\d{1,2})(\D|$)', 1), '') AS DATE)"
+
+#: The export with gaps filled per category and each row's 0-based position.
+FILLED_EXPORTS_SQL = r"""
+SELECT category, doc_id, probs,
+  last_value(publishedat IGNORE NULLS) OVER w AS publishedat,
+  last_value(source IGNORE NULLS) OVER w AS source,
+  CAST(row_number() OVER w - 1 AS BIGINT) AS row_index
+FROM doc_topic_exports
+WINDOW w AS (PARTITION BY category ORDER BY doc_id NULLS FIRST, probs NULLS FIRST,
+             publishedat NULLS FIRST, source NULLS FIRST
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+TOPIC_TREND_REPORT_SQL = f"""
+WITH filled AS ({FILLED_EXPORTS_SQL}),
+dated AS (SELECT category, source, TRY_CAST(probs AS DOUBLE[]) AS w, {WRITTEN_DATE_SQL} AS published_date
+          FROM filled WHERE month({WRITTEN_DATE_SQL}) = 11),
+long AS (SELECT category, published_date, source, unnest(range(len(w))) AS topic, unnest(w) AS weight FROM dated)
+SELECT category, published_date, source, CAST(topic AS INTEGER) AS topic, sum(weight) AS weight
+FROM long GROUP BY ALL
+"""
+
+TOPIC_TREND_SQL = f"""
+WITH dated AS (SELECT category, source, TRY_CAST(probs AS DOUBLE[]) AS w, {WRITTEN_DATE_SQL} AS published_date
+               FROM doc_topic_exports),
+long AS (SELECT category, published_date, source, unnest(range(len(w))) AS topic, unnest(w) AS weight
+         FROM dated WHERE published_date IS NOT NULL AND source IS NOT NULL)
+SELECT category, published_date, source, CAST(topic AS INTEGER) AS topic, sum(weight) AS weight
+FROM long GROUP BY ALL
+"""
+
+FORWARD_FILL_SQL = f"SELECT category, doc_id, probs, publishedat, source FROM ({FILLED_EXPORTS_SQL})"
+
+ROW_INDEX_SQL = r"""
+SELECT category,
+  CAST(row_number() OVER (PARTITION BY category ORDER BY doc_id NULLS FIRST, probs NULLS FIRST,
+                          publishedat NULLS FIRST, source NULLS FIRST) - 1 AS BIGINT) AS row_index,
+  doc_id, probs, publishedat, source
+FROM doc_topic_exports
+"""
+
+PARSE_WEIGHTS_SQL = """
+SELECT category, doc_id, TRY_CAST(probs AS DOUBLE[]) AS weights,
+  CAST(len(TRY_CAST(probs AS DOUBLE[])) AS INTEGER) AS n_weights
+FROM doc_topic_exports
+"""
+
+DOMINANT_TOPIC_SQL = """
+WITH p AS (SELECT category, doc_id, TRY_CAST(probs AS DOUBLE[]) AS w FROM doc_topic_exports)
+SELECT category, doc_id,
+  CASE WHEN list_max(w) > 0 THEN CAST(list_position(w, list_max(w)) - 1 AS INTEGER) END AS dominant_topic,
+  CASE WHEN list_max(w) > 0 THEN list_max(w) END AS max_weight
+FROM p
+"""
+
+DOMINANT_TOPIC_SHARE_SQL = f"""
+WITH p AS (SELECT category, source, TRY_CAST(probs AS DOUBLE[]) AS w FROM ({FILLED_EXPORTS_SQL})),
+d AS (SELECT category, source, CAST(list_position(w, list_max(w)) - 1 AS INTEGER) AS dominant_topic
+      FROM p WHERE list_max(w) > 0 AND source IS NOT NULL),
+c AS (SELECT category, source, dominant_topic, count(*) AS n_docs FROM d GROUP BY ALL)
+SELECT category, source, dominant_topic, n_docs,
+  n_docs / sum(n_docs) OVER (PARTITION BY category, source) AS share
+FROM c
+"""
+
+TOPIC_COLUMNS_SQL = ("WITH p AS (SELECT *, TRY_CAST(probs AS DOUBLE[]) AS w FROM doc_topic_exports) "
+                     "SELECT category, doc_id, probs, publishedat, source, "
+                     + ", ".join(f"w[{i + 1}] AS topic{i}" for i in range(10)) + " FROM p")
+
+DOC_TOPIC_LONG_SQL = """
+WITH d AS (SELECT DISTINCT * FROM doc_topic_exports),
+l AS (SELECT category, doc_id, publishedat, source, unnest(range(len(TRY_CAST(probs AS DOUBLE[])))) AS topic,
+             unnest(TRY_CAST(probs AS DOUBLE[])) AS weight FROM d)
+SELECT category, doc_id, CAST(topic AS INTEGER) AS topic, weight, publishedat, source FROM l
+"""
+
+TOPIC_MEASURES_SQL = """
+WITH l AS (SELECT category, source, unnest(range(len(TRY_CAST(probs AS DOUBLE[])))) AS topic,
+                  unnest(TRY_CAST(probs AS DOUBLE[])) AS weight FROM doc_topic_exports)
+SELECT category, source, CAST(topic AS INTEGER) AS topic, sum(weight) AS total, max(weight) AS peak
+FROM l GROUP BY ALL
+"""
+
+DOCUMENT_COUNTS_SQL = """
+SELECT category, source, count(*) AS n_rows, count(DISTINCT doc_id) AS n_docs
+FROM doc_topic_exports GROUP BY ALL
+"""
+
+DIMENSION_MEMBERS_SQL = f"""
+WITH f AS (SELECT category, source, {WRITTEN_DATE_SQL} AS d FROM ({FILLED_EXPORTS_SQL})),
+m AS (SELECT DISTINCT category, CAST(month(d) AS INTEGER) AS month FROM f WHERE d IS NOT NULL),
+dd AS (SELECT DISTINCT category, CAST(day(d) AS INTEGER) AS day FROM f WHERE d IS NOT NULL),
+s AS (SELECT DISTINCT category, source FROM f WHERE source IS NOT NULL)
+SELECT category, month, day, source FROM m JOIN dd USING (category) JOIN s USING (category)
+"""
+
+TOP_SOURCE_SQL = f"""
+WITH l AS (SELECT category, source, unnest(range(len(TRY_CAST(probs AS DOUBLE[])))) AS topic,
+                  unnest(TRY_CAST(probs AS DOUBLE[])) AS weight
+           FROM ({FILLED_EXPORTS_SQL}) WHERE source IS NOT NULL),
+t AS (SELECT category, CAST(topic AS INTEGER) AS topic, source, sum(weight) AS weight FROM l GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY category, topic ORDER BY weight DESC, source) AS INTEGER)
+             AS rank FROM t)
+SELECT category, topic, rank, source, weight FROM r WHERE rank <= 1
+"""
+
+SELECTION_FILTER_SQL = f"""
+SELECT * FROM ({TOPIC_TREND_REPORT_SQL})
+WHERE month(published_date) = 11 AND day(published_date) = 4 AND source = 'byte-harbor'
+"""
+
+#: One row per printed (word, score) pair of the topic-term export.
+EXPLODE_TERMS_SQL = r"""
+WITH x AS (
+  SELECT category, topic_id,
+    regexp_extract_all(term_weights, '\(\s*(?:''([^'']*)''|"([^"]*)")\s*,\s*([^)]*?)\s*\)', 1) AS w1,
+    regexp_extract_all(term_weights, '\(\s*(?:''([^'']*)''|"([^"]*)")\s*,\s*([^)]*?)\s*\)', 2) AS w2,
+    regexp_extract_all(term_weights, '\(\s*(?:''([^'']*)''|"([^"]*)")\s*,\s*([^)]*?)\s*\)', 3) AS s
+  FROM topic_term_exports),
+u AS (SELECT category, topic_id, unnest(range(len(s))) AS rank, unnest(w1) AS a, unnest(w2) AS b,
+             unnest(s) AS sc FROM x)
+SELECT category, topic_id, CAST(rank AS INTEGER) AS rank, coalesce(a, b) AS word, TRY_CAST(sc AS DOUBLE) AS score
+FROM u
+"""
+
+WORD_CLOUD_REPORT_SQL = f"""
+SELECT category, topic_id, word, sum(score) AS score, count(*) AS n_pairs FROM ({EXPLODE_TERMS_SQL}) GROUP BY ALL
+"""
+
+WORD_SCORES_SQL = f"""
+SELECT word, sum(score) AS score, count(DISTINCT topic_id) AS n_topics
+FROM ({EXPLODE_TERMS_SQL}) WHERE category = 'technology' GROUP BY word
+"""
+
+TOPIC_TOP_TERMS_SQL = f"""
+WITH r AS (SELECT category, topic_id, word, score,
+             CAST(row_number() OVER (PARTITION BY category, topic_id ORDER BY score DESC, word, rank) AS INTEGER)
+             AS new_rank FROM ({EXPLODE_TERMS_SQL}))
+SELECT category, topic_id, new_rank AS rank, word, score FROM r WHERE new_rank <= 10
+"""
+
+#: The wide report: filled gaps, written date, one column per topic, row position per category.
+WIDE_REPORT_SQL = (f"WITH f AS ({FILLED_EXPORTS_SQL}), p AS (SELECT *, TRY_CAST(probs AS DOUBLE[]) AS w FROM f) "
+                   f"SELECT category, row_index, doc_id, probs, {WRITTEN_DATE_SQL} AS published_date, source, "
+                   + ", ".join(f"w[{i + 1}] AS topic{i}" for i in range(10)) + " FROM p")
+
+ROW_INDEX_FULL_JOIN_SQL = f"""
+WITH r AS (SELECT row_index, doc_id, published_date, source FROM ({WIDE_REPORT_SQL}) WHERE category = 'technology'),
+w AS (SELECT CAST(rank AS BIGINT) AS rank, word, score FROM ({EXPLODE_TERMS_SQL})
+      WHERE category = 'technology' AND topic_id = 9)
+SELECT coalesce(r.row_index, w.rank) AS row_index, doc_id, published_date, source, word, score
+FROM r FULL OUTER JOIN w ON r.row_index = w.rank
+"""

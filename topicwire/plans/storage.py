@@ -157,3 +157,49 @@ def report_tables_export(spark: SparkSession, data_dir: str) -> DataFrame:
                     f"{root}/topic_words", partition_by=("category", "topic_id"))
     back = ex.read_report(spark, f"{root}/wide", ex.WIDE_TYPES, {"category": "string"})
     return back.select("category", *ex.WIDE_TYPES)
+
+
+# DuckDB statements stating what the jobs above return, over the tables as views of the same names.
+
+#: One row per article of every landed response.
+FEED_FLATTEN_SQL = """
+WITH u AS (SELECT response_id, batch_id, fetched_at, source, unnest(articles) AS a,
+                  unnest(range(len(articles))) AS position FROM feed_responses)
+SELECT response_id, CAST(position AS INTEGER) AS position, batch_id, fetched_at, source, a.author AS author,
+  a.title AS title, a.description AS description, a.url AS url, a.urlToImage AS urltoimage,
+  a.publishedAt AS publishedat
+FROM u
+"""
+
+ARTICLE_SCAN_SQL = """
+SELECT source, author, title, description, url, urltoimage, publishedat, batch_id, fetched_at FROM headlines
+"""
+
+ARTICLE_CSV_SCAN_SQL = "SELECT author, description, publishedat, source, title, url, urltoimage FROM headlines"
+
+#: The latest version of every (source, url); rows without a url are left out.
+ARTICLE_UPSERT_LATEST_SQL = """
+SELECT source, url, author, title, description, urltoimage, publishedat, batch_id, fetched_at FROM headlines
+WHERE url IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY source, url ORDER BY batch_id DESC, fetched_at DESC,
+  title DESC NULLS LAST, description DESC NULLS LAST, author DESC NULLS LAST, publishedat DESC NULLS LAST,
+  urltoimage DESC NULLS LAST) = 1
+"""
+
+DOC_TOPICS_CSV_SCAN_SQL = "SELECT category, doc_id, probs, publishedat, source FROM doc_topic_exports"
+
+TOPIC_TERMS_CSV_SCAN_SQL = "SELECT category, topic_id, term_weights FROM topic_term_exports"
+
+VALIDATE_HEADLINES_SQL = r"""
+WITH g AS (SELECT source, author, title, description, url, urltoimage, publishedat, batch_id, fetched_at,
+                  count(*) AS n FROM headlines GROUP BY ALL),
+p AS (SELECT g.*, g.source IN (SELECT source FROM outlets WHERE source IS NOT NULL) AS known FROM g),
+x AS (
+  SELECT source, 'null_url' AS problem, n FROM p WHERE url IS NULL
+  UNION ALL SELECT source, 'null_text', n FROM p WHERE title IS NULL OR description IS NULL
+  UNION ALL SELECT source, 'bad_date', n FROM p
+    WHERE TRY_CAST(NULLIF(regexp_extract(publishedat, '^(\d{4}-\d{1,2}-\d{1,2})(\D|$)', 1), '') AS DATE) IS NULL
+  UNION ALL SELECT source, 'unknown_source', n FROM p WHERE NOT known
+  UNION ALL SELECT source, 'exact_repeat', n - 1 FROM p WHERE n > 1)
+SELECT source, problem, CAST(sum(n) AS BIGINT) AS n_rows FROM x GROUP BY ALL
+"""

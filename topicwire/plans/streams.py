@@ -31,3 +31,24 @@ def stream_upsert_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_upserted(spark, f"{root}/store").select(
         "source", "url", "author", "title", "description", "urltoimage", "publishedat", "batch_id",
         "fetched_at", "response_id")
+
+
+# DuckDB statements stating what the jobs above return, over the tables as views of the same names.
+
+#: Every article of every landed response, each exactly once.
+INGEST_FEED_STREAM_SQL = """
+WITH u AS (SELECT response_id, batch_id, fetched_at, source, unnest(articles) AS a,
+                  unnest(range(len(articles))) AS position FROM feed_responses)
+SELECT response_id, CAST(position AS INTEGER) AS position, batch_id, fetched_at, source, a.author AS author,
+  a.title AS title, a.description AS description, a.url AS url, a.urlToImage AS urltoimage,
+  a.publishedAt AS publishedat
+FROM u
+"""
+
+#: The latest landed version of every (source, url) with a url.
+STREAM_UPSERT_HEADLINES_SQL = f"""
+SELECT source, url, author, title, description, urltoimage, publishedat, batch_id, fetched_at, response_id
+FROM ({INGEST_FEED_STREAM_SQL}) WHERE url IS NOT NULL AND source IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY source, url ORDER BY batch_id DESC, fetched_at DESC, response_id DESC,
+                           position DESC) = 1
+"""
