@@ -28,8 +28,12 @@ UPSERT_COLUMNS = ["source", "url", "author", "title", "description", "urltoimage
 
 def landed_stream(spark: SparkSession, landing: str, fmt: str = "parquet", pattern: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Feed responses landing under ``landing`` as a stream, with the declared schema."""
-    reader = spark.readStream.schema(FEED_RESPONSE).format(fmt)
+    """Feed responses landing anywhere below ``landing`` as a stream, with the declared schema.
+
+    Landings may sit in sub-folders (one per collection run, say); files are
+    looked up recursively and ``pattern`` picks them by file name.
+    """
+    reader = spark.readStream.schema(FEED_RESPONSE).format(fmt).option("recursiveFileLookup", "true")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
