@@ -29,7 +29,7 @@ def planted(spark):
 def fitted(spark):
     docs = planted(spark)
     tm = fit_topics(docs, ["source", "url"], k=3, seed=42, partitions=1)
-    return docs, tm, infer_topics(tm, docs, ["source", "url"]).collect()
+    return docs, tm, infer_topics(tm, docs).collect()
 
 
 def test_planted_topics_are_recovered(fitted, spark):
@@ -64,7 +64,7 @@ def test_topic_terms_are_distributions(fitted):
 def test_same_seed_repeats(spark, fitted):
     docs, _, rows = fitted
     tm = fit_topics(docs, ["source", "url"], k=3, seed=42, partitions=1)
-    again = {r.url: r.weights for r in infer_topics(tm, docs, ["source", "url"]).collect()}
+    again = {r.url: r.weights for r in infer_topics(tm, docs).collect()}
     for r in rows:
         # Messages merge in shuffle-fetch order inside the distributed EM fit, so a refit
         # repeats to floating-point accuracy amplified over the iterations, not bit for bit.
@@ -90,5 +90,5 @@ def test_category_models_sum_to_one(spark, sf001):
 
 def test_dominant_topic_of_fitted_documents(spark, fitted):
     docs, tm, _ = fitted
-    d = infer_topics(tm, docs, ["source", "url"]).select("url", dominant_topic("weights").alias("d"))
+    d = infer_topics(tm, docs).select("url", dominant_topic("weights").alias("d"))
     assert d.where(F.col("url") == "empty").first().d is None

@@ -57,13 +57,16 @@ def normalize(text: Column | str) -> Column:
 def remove_stop_words(tokens: Column | str, stop_words: list[str]) -> Column:
     """Drops tokens found in ``stop_words``; order and repeats of the rest stay.
 
-    A long literal list is turned by the optimizer into a hash-set lookup,
-    so the cost per token does not grow with the list.
+    The list is written into one SQL expression, which the optimizer turns
+    into a hash-set lookup, so the cost per token does not grow with it.
     """
     words = sorted(set(stop_words))
     if not words:
         return _col(tokens)
-    return F.filter(_col(tokens), lambda t: ~t.isin(words))
+    if not isinstance(tokens, str):
+        return F.filter(tokens, lambda t: ~t.isin(words))
+    listed = ", ".join("'" + w.replace("\\", "\\\\").replace("'", "\\'") + "'" for w in words)
+    return F.expr(f"filter(`{tokens}`, t -> NOT t IN ({listed}))")
 
 
 def min_token_length(tokens: Column | str, n: int = 4) -> Column:

@@ -94,14 +94,17 @@ def daily_counts(df: DataFrame, date: str = "published_date") -> DataFrame:
 def approx_distinct_terms(df: DataFrame, tokens: str = "tokens", rsd: float = 0.01) -> DataFrame:
     """Rows and an estimate of distinct tokens per outlet (HyperLogLog++, ``rsd`` error).
 
-    The sketches merge across tasks, so a large outlet costs one sketch per
-    task rather than a shuffle of its tokens.
+    One pass: each row is exploded with its positions (an empty list gives
+    one row without a term), rows are counted at position 0 and the terms go
+    into a sketch. Sketches merge across tasks, so a large outlet costs one
+    sketch per task rather than a shuffle of its tokens.
     """
-    rows = df.groupBy("source").agg(F.count(F.lit(1)).alias("n_rows"))
-    terms = df.select("source", F.explode(tokens).alias("term")).groupBy("source") \
-        .agg(F.approx_count_distinct("term", rsd).alias("distinct_terms"))
-    return rows.join(terms, "source", "left") \
-        .select("source", "n_rows", F.coalesce("distinct_terms", F.lit(0)).cast("bigint").alias("distinct_terms"))
+    exploded = df.select("source", F.posexplode_outer(tokens).alias("pos", "term"))
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    return exploded.groupBy("source").agg(
+        F.count_if(first).cast("bigint").alias("n_rows"),
+        F.approx_count_distinct("term", rsd).cast("bigint").alias("distinct_terms"),
+    )
 
 
 def source_set(named: dict[str, DataFrame], column: str = "source") -> DataFrame:

@@ -31,12 +31,23 @@ def _sql_str(s: str) -> str:
 
 
 def collect_reference_words(df: DataFrame, column: str, limit: int = MAX_REFERENCE_ENTRIES) -> list[str]:
-    """Distinct non-null values of a reference list, after checking its size."""
-    values = df.select(column).where(F.col(column).isNotNull()).distinct()
-    n = values.count()
-    if n > limit:
-        raise ValueError(f"reference list {column!r} has {n} entries, more than the limit {limit}")
-    return sorted(r[0] for r in values.collect())
+    """Distinct non-null values of a reference list, read in one job after a size check.
+
+    At most ``limit + 1`` rows ever reach the driver; a longer list is refused.
+    """
+    rows = df.select(column).where(F.col(column).isNotNull()).limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"reference list {column!r} has more than {limit} entries")
+    return sorted({r[0] for r in rows})
+
+
+def in_list_sql(value_sql: str, words) -> str:
+    """``value IN (...)`` over a word list as SQL text.
+
+    Parsed once as one expression; the optimizer turns the list into a hash
+    set, so the cost per value does not grow with the list.
+    """
+    return f"{value_sql} IN ({', '.join(_sql_str(w) for w in words)})"
 
 
 @dataclass(frozen=True)
@@ -56,12 +67,14 @@ class Lemmatizer:
     def from_tables(cls, lexicon: DataFrame, exceptions: DataFrame, tie_break: str = "codepoint",
                     limit: int = MAX_REFERENCE_ENTRIES) -> "Lemmatizer":
         lemmas = collect_reference_words(lexicon, "lemma", limit)
-        pairs = exceptions.where(F.col("form").isNotNull() & F.col("lemma").isNotNull()) \
-            .groupBy("form").agg(F.array_sort(F.collect_set("lemma")).alias("lemmas"))
-        n = pairs.count()
-        if n > limit:
-            raise ValueError(f"irregular-form list has {n} forms, more than the limit {limit}")
-        exc = tuple(sorted((r.form, tuple(r.lemmas)) for r in pairs.collect()))
+        rows = exceptions.where(F.col("form").isNotNull() & F.col("lemma").isNotNull()) \
+            .select("form", "lemma").limit(limit + 1).collect()
+        if len(rows) > limit:
+            raise ValueError(f"irregular-form list has more than {limit} entries")
+        by_form: dict[str, set[str]] = {}
+        for r in rows:
+            by_form.setdefault(r.form, set()).add(r.lemma)
+        exc = tuple(sorted((f, tuple(sorted(ls))) for f, ls in by_form.items()))
         return cls(tuple(lemmas), exc, tie_break)
 
     def _candidates_sql(self, t: str) -> str:
@@ -79,16 +92,25 @@ class Lemmatizer:
                 f"THEN concat(array({t}), try_element_at(map({table}), {t})) ELSE {by_rule} END")
 
     def sql(self, tokens_sql: str) -> str:
-        """The lemma array as a SQL expression over an ``array<string>`` expression."""
+        """The lemma array as a SQL expression over an ``array<string>`` expression.
+
+        A token that is not an irregular form and that no suffix rule
+        applies to has itself as its only candidate, so it is its own lemma;
+        only the other tokens build and test candidates.
+        """
         if not self.lemmas:
             return tokens_sql
-        known = ", ".join(_sql_str(w) for w in self.lemmas)
         shorter = "char_length(c) < char_length(acc)"
         if self.tie_break == "codepoint":
             shorter = f"({shorter} OR (char_length(c) = char_length(acc) AND c < acc))"
-        best = (f"aggregate(filter({self._candidates_sql('t')}, c -> c IN ({known})), "
+        best = (f"aggregate(filter({self._candidates_sql('t')}, c -> {in_list_sql('c', self.lemmas)}), "
                 f"CAST(NULL AS STRING), (acc, c) -> CASE WHEN acc IS NULL OR {shorter} THEN c ELSE acc END)")
-        return f"transform({tokens_sql}, t -> coalesce({best}, t))"
+        endings = sorted({old[-1] if old.endswith("s") else old for old, _ in NOUN_SUFFIX_RULES})
+        may_change = " OR ".join(f"endswith(t, {_sql_str(e)})" for e in endings)
+        if self.exceptions:
+            forms = ", ".join(_sql_str(f) for f, _ in self.exceptions)
+            may_change = f"{may_change} OR t IN ({forms})"
+        return f"transform({tokens_sql}, t -> CASE WHEN {may_change} THEN coalesce({best}, t) ELSE t END)"
 
     def column(self, tokens: str) -> Column:
         """The lemma array of the ``array<string>`` column named ``tokens``."""

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import IDF, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import checkpoint_root
 from .features import VOCABULARY_SIZE, term_counts, vocabulary
@@ -22,17 +22,25 @@ from .features import VOCABULARY_SIZE, term_counts, vocabulary
 N_TOPICS = 10
 MAX_ITER = 20
 DEFAULT_SEED = 42
+#: Documents per partition of a fit; fewer partitions than that only add per-task overhead.
+DOCS_PER_PARTITION = 2_000
 
 
 @dataclass
 class TopicModel:
-    """A fitted model with the vocabulary it was fitted on."""
+    """A fitted model with the vocabulary it was fitted on and its laid-out corpus."""
 
     model: LDAModel
     terms: list[str]
     vectorizer: CountVectorizerModel
     idf: object
     k: int
+    corpus: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drops any cached copy of the corpus once every result that needs it is materialised."""
+        if self.corpus is not None:
+            self.corpus.unpersist()
 
 
 def featurize(corpus: DataFrame, terms: list[str], tokens: str = "tokens"):
@@ -46,17 +54,29 @@ def featurize(corpus: DataFrame, terms: list[str], tokens: str = "tokens"):
 def fit_topics(corpus: DataFrame, key: Sequence[str], tokens: str = "tokens", k: int = N_TOPICS,
                optimizer: str = "em", max_iter: int = MAX_ITER, seed: int = DEFAULT_SEED,
                size: int = VOCABULARY_SIZE, features: str = "tfidf",
-               partitions: int | None = None) -> TopicModel:
+               partitions: int | None = None, keep: Sequence[str] = (),
+               docs_per_partition: int = DOCS_PER_PARTITION) -> TopicModel:
     """Fits LDA on the corpus's TF-IDF (default) or raw count vectors.
 
-    The vocabulary is ranked by total count, ties by term, and capped at
-    ``size``; it is the one list collected to the driver, as MLlib needs it.
+    The corpus (``key``, ``tokens`` and the ``keep`` columns) is laid out
+    once -- a fixed partition count, sorted within partitions, so the fit
+    repeats, and no more partitions than ``docs_per_partition`` asks for --
+    and checkpointed to the shared folder, which the vocabulary,
+    the IDF fit, training and inference then read; a lost executor costs a
+    re-read, not a re-run of the cleaning. The vocabulary is ranked by total count, ties by term, and
+    capped at ``size``; it is the one list collected to the driver, as
+    MLlib needs it.
     """
     checkpoint_root(corpus.sparkSession)
-    vocab = vocabulary(term_counts(corpus, key, tokens), size)
-    terms = [r.term for r in vocab.orderBy("term_id").select("term").collect()]
     n = partitions or int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = corpus.select(*key, tokens).repartition(n, *key).sortWithinPartitions(*key)
+    laid_out = corpus.select(*key, tokens, *keep).repartition(n, *key).sortWithinPartitions(*key).checkpoint()
+    if partitions is None:
+        wanted = max(1, min(n, -(-laid_out.count() // docs_per_partition)))
+        if wanted < n:
+            # Coalescing concatenates whole partitions in order, so the layout stays fixed.
+            laid_out = laid_out.coalesce(wanted)
+    vocab = vocabulary(term_counts(laid_out, key, tokens), size)
+    terms = [r.term for r in vocab.orderBy("term_id").select("term").collect()]
     cv, idf_model = featurize(laid_out, terms, tokens)
     vectors = idf_model.transform(cv.transform(laid_out))
     col = "features" if features == "tfidf" else "counts"
@@ -67,24 +87,27 @@ def fit_topics(corpus: DataFrame, key: Sequence[str], tokens: str = "tokens", k:
         model = lda.fit(train)
     finally:
         train.unpersist()
-    return TopicModel(model, terms, cv, idf_model, k)
+    return TopicModel(model, terms, cv, idf_model, k, laid_out)
 
 
-def infer_topics(tm: TopicModel, corpus: DataFrame, key: Sequence[str], tokens: str = "tokens",
+def infer_topics(tm: TopicModel, corpus: DataFrame | None = None, tokens: str = "tokens",
                  features: str = "tfidf") -> DataFrame:
-    """Topic weights of each document: ``key``, ``weights`` (array of k doubles).
+    """Topic weights (``weights``, an array of k doubles) beside every other corpus column.
 
-    A document without a vocabulary term gets all-zero weights.
+    Without ``corpus`` the model's own cached corpus is scored. A document
+    without a vocabulary term gets all-zero weights.
     """
-    vectors = tm.idf.transform(tm.vectorizer.transform(corpus.select(*key, tokens)))
+    docs = corpus if corpus is not None else tm.corpus
+    others = [c for c in docs.columns if c != tokens]
+    vectors = tm.idf.transform(tm.vectorizer.transform(docs))
     col = "features" if features == "tfidf" else "counts"
-    scored = tm.model.transform(vectors.select(*key, F.col(col).alias("features")))
-    return scored.select(*key, vector_to_array("topicDistribution").alias("weights"))
+    scored = tm.model.transform(vectors.select(*others, F.col(col).alias("features")))
+    return scored.select(*others, vector_to_array("topicDistribution").alias("weights"))
 
 
 def topic_term_weights(tm: TopicModel) -> DataFrame:
     """Every topic's weight on every vocabulary term: ``topic``, ``term_id``, ``term``, ``weight``."""
-    spark = tm.model.describeTopics(1).sparkSession
+    spark = SparkSession.active()
     described = tm.model.describeTopics(len(tm.terms))
     vocab = spark.createDataFrame([(i, t) for i, t in enumerate(tm.terms)], "term_id int, term string")
     long = described.select(F.col("topic").cast("int").alias("topic"),
@@ -96,7 +119,7 @@ def topic_term_weights(tm: TopicModel) -> DataFrame:
 
 def top_terms(tm: TopicModel, n: int = 10) -> DataFrame:
     """The ``n`` heaviest terms of each topic: ``topic_id``, ``pairs`` of (word, score), heaviest first."""
-    spark = tm.model.describeTopics(1).sparkSession
+    spark = SparkSession.active()
     vocab = spark.createDataFrame([(i, t) for i, t in enumerate(tm.terms)], "term_id int, word string")
     described = tm.model.describeTopics(n)
     long = described.select(F.col("topic").cast("int").alias("topic_id"),

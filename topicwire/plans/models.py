@@ -71,6 +71,7 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 def lda_fit(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each topic's distribution over the vocabulary, fitted by EM on TF-IDF features."""
     tm = fit_topics(corpus(spark, data_dir), KEY, seed=seed)
+    tm.release()
     return topic_term_weights(tm)
 
 
@@ -78,19 +79,24 @@ def _weights_long(weights: DataFrame, keep: Sequence[str]) -> DataFrame:
     return topic_weights_long(weights, keep, weights="weights", parsed=True)
 
 
+def _scored(tm, features: str = "tfidf") -> DataFrame:
+    """The model's corpus scored and checkpointed, then the corpus released."""
+    try:
+        return infer_topics(tm, features=features).checkpoint()
+    finally:
+        tm.release()
+
+
 def lda_infer(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Topic weights of every corpus document under the fitted model."""
-    docs = corpus(spark, data_dir)
-    tm = fit_topics(docs, KEY, seed=seed)
-    return _weights_long(infer_topics(tm, docs, KEY), KEY).select("source", "url", "topic", "weight")
+    tm = fit_topics(corpus(spark, data_dir), KEY, seed=seed)
+    return _weights_long(_scored(tm), KEY).select("source", "url", "topic", "weight")
 
 
 def lda_online_fit(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Topic weights of every document from an online-variational fit on raw counts."""
-    docs = corpus(spark, data_dir)
-    tm = fit_topics(docs, KEY, optimizer="online", seed=seed, features="counts")
-    return _weights_long(infer_topics(tm, docs, KEY, features="counts"), KEY) \
-        .select("source", "url", "topic", "weight")
+    tm = fit_topics(corpus(spark, data_dir), KEY, optimizer="online", seed=seed, features="counts")
+    return _weights_long(_scored(tm, "counts"), KEY).select("source", "url", "topic", "weight")
 
 
 def fit_category(docs: DataFrame, out_dir: str | None = None, single_file: bool = False,
@@ -101,11 +107,15 @@ def fit_category(docs: DataFrame, out_dir: str | None = None, single_file: bool
     (id, printed weights, raw timestamp, outlet) and ``topic_terms`` (topic,
     its ten heaviest printed pairs), both headerless.
     """
-    tm = fit_topics(docs, KEY, seed=seed, k=k)
-    weights = infer_topics(tm, docs, KEY).join(docs.select(*KEY, "doc_id", "publishedat"), KEY)
-    if out_dir is not None:
-        write_doc_topics(weights, f"{out_dir}/doc_topics", single_file=single_file, partition_by=())
-        write_topic_terms(top_terms(tm), f"{out_dir}/topic_terms", single_file=single_file, partition_by=())
+    tm = fit_topics(docs, KEY, seed=seed, k=k, keep=["doc_id", "publishedat"])
+    try:
+        weights = infer_topics(tm).checkpoint()
+        if out_dir is not None:
+            write_doc_topics(weights, f"{out_dir}/doc_topics", single_file=single_file, partition_by=())
+            write_topic_terms(top_terms(tm), f"{out_dir}/topic_terms", single_file=single_file,
+                              partition_by=())
+    finally:
+        tm.release()
     return weights
 
 
@@ -143,12 +153,12 @@ def category_topic_models(spark: SparkSession, data_dir: str, seed: int = DEFAUL
     docs = corpus(spark, data_dir)
     pairs = categories(spark, data_dir)
     names = sorted(r.category for r in pairs.select("category").distinct().collect())
-    labelled = docs.join(pairs, "source")
+    # Clean once: the labelled corpus is written to the shared folder and each fit reads its part.
+    labelled = docs.join(pairs, "source").checkpoint()
 
     def one(name: str) -> DataFrame:
         mine = labelled.where(F.col("category") == name).drop("category")
-        w = fit_category(mine, seed=seed).withColumn("category", F.lit(name))
-        return w.checkpoint()
+        return fit_category(mine, seed=seed).withColumn("category", F.lit(name))
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(names)))) as pool:
         results = list(pool.map(one, names))
