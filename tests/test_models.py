@@ -92,3 +92,16 @@ def test_dominant_topic_of_fitted_documents(spark, fitted):
     docs, tm, _ = fitted
     d = infer_topics(tm, docs).select("url", dominant_topic("weights").alias("d"))
     assert d.where(F.col("url") == "empty").first().d is None
+
+
+def test_category_topic_terms_are_ranked(spark, sf001):
+    rows = models.category_topic_terms(spark, sf001).collect()
+    lists = {}
+    for r in rows:
+        lists.setdefault((r.category, r.topic_id), []).append(r)
+    assert lists and all(len(v) == 10 for v in lists.values())
+    for v in lists.values():
+        v.sort(key=lambda r: r.rank)
+        assert [r.rank for r in v] == list(range(10))
+        scores = [r.score for r in v]
+        assert scores == sorted(scores, reverse=True) and 0 < sum(scores) <= 1 + 1e-9

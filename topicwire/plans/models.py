@@ -142,36 +142,64 @@ def topic_terms_export(spark: SparkSession, path: str) -> DataFrame:
     return read_topic_terms(spark, path, partition_by=())
 
 
-def category_topic_models(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
-                          parallel: int = 8) -> DataFrame:
-    """A separate model per outlet category; each document's weights per category and topic.
+def _per_category(spark: SparkSession, data_dir: str, task, parallel: int = 8) -> list[DataFrame]:
+    """Runs ``task(category, docs)`` for every outlet category, concurrently.
 
-    The categories are fitted concurrently: each fit is a distributed job of
-    its own, and running them side by side keeps the cluster busy between
-    the many small jobs of an EM iteration.
+    The corpus is cleaned once: the documents labelled with their categories
+    are written to the shared folder and each task reads its own part. Each
+    fit is a distributed job of its own; running them side by side keeps
+    the cluster busy between the many small jobs of an EM iteration.
     """
-    docs = corpus(spark, data_dir)
     pairs = categories(spark, data_dir)
     names = sorted(r.category for r in pairs.select("category").distinct().collect())
-    # Clean once: the labelled corpus is written to the shared folder and each fit reads its part.
-    labelled = docs.join(pairs, "source").checkpoint()
+    labelled = corpus(spark, data_dir).join(pairs, "source").checkpoint()
 
     def one(name: str) -> DataFrame:
-        mine = labelled.where(F.col("category") == name).drop("category")
-        return fit_category(mine, seed=seed).withColumn("category", F.lit(name))
+        return task(name, labelled.where(F.col("category") == name).drop("category"))
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(names)))) as pool:
-        results = list(pool.map(one, names))
-    if not results:
-        return spark.createDataFrame([], "category string, doc_id bigint, source string, publishedat string, "
-                                         "topic int, weight double")
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
+        return list(pool.map(one, names))
+
+
+def _union(parts: list[DataFrame], empty_schema: str, spark: SparkSession) -> DataFrame:
+    if not parts:
+        return spark.createDataFrame([], empty_schema)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def category_topic_models(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A separate model per outlet category; each document's weights per category and topic."""
+    parts = _per_category(spark, data_dir,
+                          lambda name, docs: fit_category(docs, seed=seed).withColumn("category", F.lit(name)))
+    out = _union(parts, "category string, doc_id bigint, source string, publishedat string, "
+                        "weights array<double>", spark)
     return _weights_long(out, ["category", "doc_id", "source", "publishedat"]) \
         .select("category", "doc_id", "source", "publishedat", "topic", "weight")
 
 
+def category_topic_terms(spark: SparkSession, data_dir: str, n: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The ``n`` heaviest words of every topic of every category's model, ranked from 0.
+
+    Scores are the topic's term weights (they sum to 1 over the whole
+    vocabulary, not over the ``n`` words).
+    """
+    def terms(name: str, docs: DataFrame) -> DataFrame:
+        tm = fit_topics(docs, KEY, seed=seed)
+        try:
+            return top_terms(tm, n).select(F.lit(name).alias("category"), "topic_id",
+                                           F.posexplode("pairs").alias("rank", "p")).checkpoint()
+        finally:
+            tm.release()
+
+    out = _union(_per_category(spark, data_dir, terms), "category string, topic_id int, rank int, "
+                 "p struct<word:string,score:double>", spark)
+    return out.select("category", F.col("topic_id").cast("int"), F.col("rank").cast("int"),
+                      F.col("p.word").alias("word"), F.col("p.score").alias("score"))
+
+
 def headline_topic_trend(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """End to end: per-category models, then summed topic weight per category, day and outlet in November."""
     long = category_topic_models(spark, data_dir, seed).withColumn("published_date", parse_date("publishedat")) \
