@@ -105,3 +105,11 @@ def test_category_topic_terms_are_ranked(spark, sf001):
         assert [r.rank for r in v] == list(range(10))
         scores = [r.score for r in v]
         assert scores == sorted(scores, reverse=True) and 0 < sum(scores) <= 1 + 1e-9
+
+
+def test_document_ids_are_unique_and_layout_free(spark, sf001):
+    from topicwire.plans import articles
+    ids = articles.document_id(spark, sf001)
+    assert ids.select("doc_id").distinct().count() == ids.count()
+    again = {(r.source, r.url): r.doc_id for r in articles.document_id(spark, sf001).repartition(3).collect()}
+    assert all(again[(r.source, r.url)] == r.doc_id for r in ids.collect())

@@ -68,8 +68,8 @@ def top_sources(long: DataFrame, n: int = 1, by: Sequence[str] = ("category", "t
     """
     totals = long.where(F.col(member).isNotNull()).groupBy(*by, member).agg(F.sum("weight").alias("weight"))
     w = Window.partitionBy(*by).orderBy(F.col("weight").desc(), F.col(member).asc())
-    return totals.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n) \
-        .select(*by, "rank", member, "weight")
+    return totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n) \
+        .select(*by, F.col("rank").cast("int").alias("rank"), member, "weight")
 
 
 def dominant_topic_share(df: DataFrame, weights: str = "weights",

@@ -48,8 +48,8 @@ def vocabulary(counts: DataFrame, size: int = VOCABULARY_SIZE, min_df: int = 1,
         ranked = top.withColumn("term_id", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int"))
     else:
         w = Window.partitionBy(*by).orderBy(*order)
-        ranked = terms.withColumn("term_id", (F.row_number().over(w) - 1).cast("int")) \
-            .where(F.col("term_id") < size)
+        ranked = terms.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") <= size) \
+            .withColumn("term_id", (F.col("__rank") - 1).cast("int"))
     return ranked.select(*by, "term_id", "term", "tf", "df")
 
 

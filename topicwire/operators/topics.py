@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import IDF, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from ..session import checkpoint_root
 from .features import VOCABULARY_SIZE, term_counts, vocabulary
@@ -36,6 +36,7 @@ class TopicModel:
     idf: object
     k: int
     corpus: DataFrame | None = None
+    vocab: DataFrame | None = None
 
     def release(self) -> None:
         """Drops any cached copy of the corpus once every result that needs it is materialised."""
@@ -75,7 +76,7 @@ def fit_topics(corpus: DataFrame, key: Sequence[str], tokens: str = "tokens", k:
         if wanted < n:
             # Coalescing concatenates whole partitions in order, so the layout stays fixed.
             laid_out = laid_out.coalesce(wanted)
-    vocab = vocabulary(term_counts(laid_out, key, tokens), size)
+    vocab = vocabulary(term_counts(laid_out, key, tokens), size).select("term_id", "term")
     terms = [r.term for r in vocab.orderBy("term_id").select("term").collect()]
     cv, idf_model = featurize(laid_out, terms, tokens)
     vectors = idf_model.transform(cv.transform(laid_out))
@@ -87,7 +88,7 @@ def fit_topics(corpus: DataFrame, key: Sequence[str], tokens: str = "tokens", k:
         model = lda.fit(train)
     finally:
         train.unpersist()
-    return TopicModel(model, terms, cv, idf_model, k, laid_out)
+    return TopicModel(model, terms, cv, idf_model, k, laid_out, vocab)
 
 
 def infer_topics(tm: TopicModel, corpus: DataFrame | None = None, tokens: str = "tokens",
@@ -107,9 +108,8 @@ def infer_topics(tm: TopicModel, corpus: DataFrame | None = None, tokens: str =
 
 def topic_term_weights(tm: TopicModel) -> DataFrame:
     """Every topic's weight on every vocabulary term: ``topic``, ``term_id``, ``term``, ``weight``."""
-    spark = SparkSession.active()
     described = tm.model.describeTopics(len(tm.terms))
-    vocab = spark.createDataFrame([(i, t) for i, t in enumerate(tm.terms)], "term_id int, term string")
+    vocab = tm.vocab
     long = described.select(F.col("topic").cast("int").alias("topic"),
                             F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("rank", "tw")) \
         .select("topic", F.col("tw.termIndices").cast("int").alias("term_id"),
@@ -119,8 +119,7 @@ def topic_term_weights(tm: TopicModel) -> DataFrame:
 
 def top_terms(tm: TopicModel, n: int = 10) -> DataFrame:
     """The ``n`` heaviest terms of each topic: ``topic_id``, ``pairs`` of (word, score), heaviest first."""
-    spark = SparkSession.active()
-    vocab = spark.createDataFrame([(i, t) for i, t in enumerate(tm.terms)], "term_id int, word string")
+    vocab = tm.vocab.withColumnRenamed("term", "word")
     described = tm.model.describeTopics(n)
     long = described.select(F.col("topic").cast("int").alias("topic_id"),
                             F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("rank", "tw")) \

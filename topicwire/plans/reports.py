@@ -150,8 +150,8 @@ def topic_top_terms(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
     pairs = explode_terms(spark, data_dir)
     w = Window.partitionBy("category", "topic_id").orderBy(F.col("score").desc(), F.col("word").asc(),
                                                           F.col("rank").asc())
-    return pairs.withColumn("new_rank", F.row_number().over(w).cast("int")).where(F.col("new_rank") <= n) \
-        .select("category", "topic_id", F.col("new_rank").alias("rank"), "word", "score")
+    return pairs.withColumn("new_rank", F.row_number().over(w)).where(F.col("new_rank") <= n) \
+        .select("category", "topic_id", F.col("new_rank").cast("int").alias("rank"), "word", "score")
 
 
 def wide_report(spark: SparkSession, data_dir: str) -> DataFrame:
