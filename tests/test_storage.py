@@ -115,3 +115,25 @@ def test_doc_topics_csv_round_trip(spark):
     parsed = {r.doc_id: r.w for r in back.select("doc_id", F.from_json("probs", "array<double>").alias("w")).collect()}
     for cat, i, w, p, s in rows:
         assert parsed[i] == w and got[i][1:] == (p, s)
+
+
+def test_doc_topics_export_keeps_every_weight(spark, sf001):
+    from topicwire.plans import storage
+    from topicwire.plans.common import exports
+    back = storage.doc_topics_csv_write(spark, sf001)
+    key = ["category", "doc_id", "publishedat", "source"]
+    a = sorted((tuple(r[:4]), tuple(r[4] or ())) for r in back.select(*key, F.from_json("probs", "array<double>")).collect())
+    b = sorted((tuple(r[:4]), tuple(r[4] or ())) for r in exports(spark, sf001).select(*key, F.from_json("probs", "array<double>")).collect())
+    assert a == b
+
+
+def test_model_export_writes_several_files(spark, sf001):
+    from topicwire.plans import models
+    from topicwire.plans.common import corpus, headlines, category_sources
+    from topicwire.operators.select import source_filter
+    docs = corpus(spark, sf001, source_filter(headlines(spark, sf001), category_sources(spark, sf001, "technology")))
+    out = os.path.join(tempfile.mkdtemp(), "model")
+    models.fit_category(docs, out, single_file=False)
+    parts = [f for f in os.listdir(f"{out}/doc_topics") if f.startswith("part-")]
+    assert len(parts) > 1
+    assert ex.read_doc_topics(spark, f"{out}/doc_topics", partition_by=()).count() == docs.count()

@@ -1,7 +1,6 @@
 """Printed weights and topic-term pairs: parsing, printing and round trips."""
 
 from hypothesis import HealthCheck, given, settings, strategies as st
-from pyspark.sql import functions as F
 
 from topicwire.functions.dates import parse_date
 from topicwire.functions.weights import dominant_topic, format_weights, parse_term_pairs, parse_weights, \

@@ -25,9 +25,14 @@ TEXT_CSV = {
 READ_CSV = {**TEXT_CSV, "multiLine": "true", "mode": "FAILFAST"}
 
 
-def _writer(df: DataFrame, partition_by: Sequence[str], single_file: bool, header: bool):
+def _writer(df: DataFrame, partition_by: Sequence[str], single_file: bool, header: bool,
+            spread_by: Sequence[str] = ()):
     if single_file:
         df = df.repartition(*partition_by) if partition_by else df.repartition(1)
+    elif spread_by:
+        # Spread the write over the cluster, however few partitions the input has.
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartition(n, *partition_by, *spread_by)
     w = df.write.mode("errorifexists").options(**TEXT_CSV).option("header", str(header).lower())
     return w.partitionBy(*partition_by) if partition_by else w
 
@@ -40,7 +45,7 @@ def write_doc_topics(df: DataFrame, path: str, weights: str = "weights", single_
                      partition_by: Sequence[str] = ("category",)) -> None:
     """Headerless document-topic export: id, printed weights, raw timestamp, outlet."""
     out = df.select(*partition_by, "doc_id", format_weights(weights).alias("probs"), "publishedat", "source")
-    _writer(out, partition_by, single_file, header=False).csv(path)
+    _writer(out, partition_by, single_file, header=False, spread_by=["doc_id"]).csv(path)
 
 
 def read_doc_topics(spark: SparkSession, path: str, partition_by: Sequence[str] = ("category",)) -> DataFrame:
@@ -53,7 +58,7 @@ def write_topic_terms(df: DataFrame, path: str, pairs: str = "pairs", single_fil
                       partition_by: Sequence[str] = ("category",)) -> None:
     """Headerless topic-term export: topic id and printed (word, weight) pairs."""
     out = df.select(*partition_by, F.col("topic_id").cast("int"), print_pairs(pairs).alias("term_weights"))
-    _writer(out, partition_by, single_file, header=False).csv(path)
+    _writer(out, partition_by, single_file, header=False, spread_by=["topic_id"]).csv(path)
 
 
 def read_topic_terms(spark: SparkSession, path: str, partition_by: Sequence[str] = ("category",)) -> DataFrame:
