@@ -137,3 +137,15 @@ def test_model_export_writes_several_files(spark, sf001):
     parts = [f for f in os.listdir(f"{out}/doc_topics") if f.startswith("part-")]
     assert len(parts) > 1
     assert ex.read_doc_topics(spark, f"{out}/doc_topics", partition_by=()).count() == docs.count()
+
+
+def test_compacted_store_reads_the_same(spark):
+    rows = [_article("s", "u1", 1, "a"), _article("s", "u1", 2, "b"), _article("t", "u2", 1)]
+    store = KeyedArticleStore(spark, os.path.join(tempfile.mkdtemp(), "store"))
+    store.merge(spark.createDataFrame(rows, HEADLINES))
+    compacted = store.compact(os.path.join(tempfile.mkdtemp(), "compacted"))
+    assert sorted(map(tuple, compacted.latest().collect()), key=str) == \
+        sorted(map(tuple, store.latest().collect()), key=str)
+    assert compacted.store.read().count() == 2
+    compacted.merge(spark.createDataFrame([_article("s", "u1", 3, "c")], HEADLINES))
+    assert {r.title for r in compacted.latest().collect()} == {"c", "t"}

@@ -70,6 +70,17 @@ class KeyedArticleStore:
         """One row per key: the version greatest in ``order`` (nulls lowest); exact repeats are one row."""
         return latest_versions(self.store.read(schema), self.key, self.order)
 
+    def compact(self, new_path: str) -> "KeyedArticleStore":
+        """Writes only the latest version of every key to ``new_path`` and returns that store.
+
+        Reads resolve over every stored version, so a long-lived store is
+        compacted from time to time. The old store is left untouched, so
+        readers still using it are unaffected.
+        """
+        compacted = KeyedArticleStore(self.store.spark, new_path, self.key, self.order, self.store.columns)
+        compacted.store.append(self.latest())
+        return compacted
+
 
 def latest_versions(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keeps, for every key, the row greatest in ``order`` and then in all other columns."""
