@@ -124,3 +124,9 @@ def test_distinct_term_estimate_within_five_percent(spark, sf001):
         assert r.n_rows == rows[r.source]
         d = exact[r.source][1]
         assert abs(r.distinct_terms - d) <= 0.05 * d
+
+
+def test_document_text_partial_option(spark):
+    df = spark.createDataFrame([("T", None), ("T", "D"), (None, None)], "title string, description string")
+    got = df.select(tx.document_text().alias("a"), tx.document_text(keep_partial=True).alias("b")).collect()
+    assert [(r.a, r.b) for r in got] == [(None, "T"), ("T D", "T D"), (None, "")]

@@ -20,8 +20,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def document_text(title: Column | str = "title", description: Column | str = "description") -> Column:
-    """Title, one space, description; null when either part is null."""
+def document_text(title: Column | str = "title", description: Column | str = "description",
+                  keep_partial: bool = False) -> Column:
+    """Title, one space, description; null when either part is null.
+
+    With ``keep_partial`` a missing part is skipped instead, so an article
+    with a title and no description keeps its title.
+    """
+    if keep_partial:
+        return F.concat_ws(" ", _col(title), _col(description))
     return F.concat(_col(title), F.lit(" "), _col(description))
 
 

@@ -44,7 +44,12 @@ def category_vocabulary(spark: SparkSession, data_dir: str, size: int = VOCABULA
 
 
 def _corpus_counts(spark: SparkSession, data_dir: str):
-    docs = corpus(spark, data_dir)
+    """The cleaned corpus, its in-vocabulary term counts and the vocabulary.
+
+    The corpus is cleaned once and checkpointed; the document count, the
+    vocabulary and the counts are all read from that.
+    """
+    docs = corpus(spark, data_dir).select(*KEY, "tokens").checkpoint()
     counts = counts_of(docs, KEY)
     vocab = vocab_of(counts, VOCABULARY_SIZE)
     return docs, counts_in_vocabulary(counts, vocab), vocab
