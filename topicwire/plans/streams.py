@@ -1,25 +1,23 @@
 """Streaming jobs over a landing folder of feed responses.
 
-The data folder itself serves as the landing folder: its feed-response
-files are picked by name. Each job runs twice with one checkpoint, the
-second run standing for a restart, which must add nothing.
+The feed-response table of the data folder serves as the landing place
+(a file or a folder of files). Each job runs twice with one checkpoint,
+the second run standing for a restart, which must add nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import work_path
+from ..session import table_path, work_path
 from ..streaming.ingest import ingest_feed_stream as ingest, read_ingested, read_upserted, stream_upsert
 
-FEED_FILES = "feed_responses*.parquet"
-
 
 def ingest_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed responses streamed into a new article table, then a restart; the table read back."""
     root = work_path(spark, "stream-ingest")
     for _ in range(2):
-        ingest(spark, data_dir, f"{root}/articles", f"{root}/checkpoint", pattern=FEED_FILES)
+        ingest(spark, table_path(data_dir, "feed_responses"), f"{root}/articles", f"{root}/checkpoint")
     return read_ingested(spark, f"{root}/articles")
 
 
@@ -27,7 +25,7 @@ def stream_upsert_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed responses streamed into a keyed store, then a restart; the latest version per key."""
     root = work_path(spark, "stream-upsert")
     for _ in range(2):
-        stream_upsert(spark, data_dir, f"{root}/store", f"{root}/checkpoint", pattern=FEED_FILES)
+        stream_upsert(spark, table_path(data_dir, "feed_responses"), f"{root}/store", f"{root}/checkpoint")
     return read_upserted(spark, f"{root}/store").select(
         "source", "url", "author", "title", "description", "urltoimage", "publishedat", "batch_id",
         "fetched_at", "response_id")
