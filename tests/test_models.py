@@ -113,3 +113,20 @@ def test_document_ids_are_unique_and_layout_free(spark, sf001):
     assert ids.select("doc_id").distinct().count() == ids.count()
     again = {(r.source, r.url): r.doc_id for r in articles.document_id(spark, sf001).repartition(3).collect()}
     assert all(again[(r.source, r.url)] == r.doc_id for r in ids.collect())
+
+
+def test_headline_trend_sums_to_documents(spark, sf001):
+    from topicwire.plans.common import corpus, categories
+    trend = models.headline_topic_trend(spark, sf001)
+    sums = trend.groupBy("category", "published_date", "source").agg(F.sum("weight").alias("s"),
+                                                                       F.count(F.lit(1)).alias("n"))
+    docs = corpus(spark, sf001).join(categories(spark, sf001), "source") \
+        .where(F.month("published_date") == 11)
+    kept = docs.groupBy("category", "published_date", "source").agg(
+        F.count(F.lit(1)).alias("docs"), F.count_if(F.col("n_tokens") > 0).alias("with_terms"))
+    rows = sums.join(kept, ["category", "published_date", "source"], "full").collect()
+    assert rows
+    for r in rows:
+        assert r.n == 10 and r.docs is not None
+        # Every kept document has a vocabulary term here, since each category's vocabulary holds all its terms.
+        assert abs(r.s - r.with_terms) <= 1e-9 * max(1, r.with_terms)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 #: Default vocabulary cap (the size MLlib's CountVectorizer uses by default).
 VOCABULARY_SIZE = 262_144
+#: Largest vocabulary sent whole to every task; larger ones are joined by shuffle.
+MAX_BROADCAST_TERMS = 1_048_576
 
 
 def document_id(source: str = "source", url: str = "url"):
@@ -62,10 +64,12 @@ def idf(vocab: DataFrame, n_docs: int) -> DataFrame:
 def counts_in_vocabulary(counts: DataFrame, vocab: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """Attaches ``term_id`` to term counts, dropping terms outside the vocabulary.
 
-    The vocabulary holds at most ``size`` terms, so it is broadcast.
+    The vocabulary holds at most ``size`` terms, so up to
+    ``MAX_BROADCAST_TERMS`` it is broadcast; a larger cap leaves the choice to
+    adaptive execution, which measures it first.
     """
     v = vocab.select("term", "term_id")
-    return counts.join(F.broadcast(v) if size <= VOCABULARY_SIZE * 4 else v, "term", "inner")
+    return counts.join(F.broadcast(v) if size <= MAX_BROADCAST_TERMS else v, "term", "inner")
 
 
 def tfidf(counts: DataFrame, weights: DataFrame) -> DataFrame:
