@@ -12,7 +12,7 @@ from topicwire.plans.common import cleaner
 from topicwire.sources.store import LATEST_ORDER
 
 LATEST = f"""
-SELECT source, url, title, description FROM headlines WHERE url IS NOT NULL
+SELECT source, url, title, description, publishedat FROM headlines WHERE url IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY source, url ORDER BY {", ".join(
     c + " DESC NULLS LAST" for c in LATEST_ORDER)}) = 1
 """
@@ -22,7 +22,7 @@ QUALIFY row_number() OVER (PARTITION BY source, url ORDER BY {", ".join(
 def py_corpus(spark, sf001):
     lemmas, exc, stops = _reference_lists(cleaner(spark, sf001))
     _, rows = duck_rows(sf001, LATEST)
-    return {(s, u): py_clean(t, d, lemmas, exc, stops) for s, u, t, d in rows}
+    return {(s, u): py_clean(t, d, lemmas, exc, stops) for s, u, t, d, _ in rows}
 
 
 def _vocab(docs):
@@ -69,3 +69,15 @@ def test_category_vocabulary(spark, sf001, py_corpus):
         members = {s for c, s in pairs if c == cat}
         expected, _ = _vocab({k: v for k, v in py_corpus.items() if k[0] in members})
         assert sorted(got.get(cat, [])) == expected
+
+
+def test_clean_corpus(spark, sf001, py_corpus):
+    from topicwire.plans import storage
+    got = {(r.source, r.url): (r.tokens, r.cleaned_text, r.n_tokens, r.published_date)
+           for r in storage.clean_corpus(spark, sf001).collect()}
+    assert got.keys() == py_corpus.keys()
+    _, dates = duck_rows(sf001, f"SELECT source, url, TRY_CAST(NULLIF(regexp_extract(publishedat, "
+                                f"'^(\\d{{4}}-\\d{{1,2}}-\\d{{1,2}})(\\D|$)', 1), '') AS DATE) FROM ({LATEST})")
+    for s, u, d in dates:
+        tokens, text, n, day = got[(s, u)]
+        assert tokens == py_corpus[(s, u)] and text == " ".join(tokens) and n == len(tokens) and day == d
