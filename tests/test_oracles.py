@@ -8,6 +8,7 @@ from topicwire.plans import articles, reports, storage, streams
 CASES = [
     (reports.topic_trend_report, reports.TOPIC_TREND_REPORT_SQL),
     (reports.topic_trend, reports.TOPIC_TREND_SQL),
+    (reports.topic_share_by_outlet, reports.TOPIC_SHARE_BY_OUTLET_SQL),
     (reports.forward_fill, reports.FORWARD_FILL_SQL),
     (reports.row_index, reports.ROW_INDEX_SQL),
     (reports.weights_read, reports.PARSE_WEIGHTS_SQL),

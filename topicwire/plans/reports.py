@@ -170,6 +170,25 @@ def row_index_full_join(spark: SparkSession, data_dir: str, category: str = "tec
     return layout_join(report, words).select("row_index", "doc_id", "published_date", "source", "word", "score")
 
 
+def topic_share_by_outlet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic's share of an outlet's summed weight per category and calendar month.
+
+    Summed weights grow with an outlet's volume; shares make outlets of very
+    different size comparable on the trend charts. Gaps are filled as for
+    the trend report; rows without a date or outlet are left out. The share
+    is null for a month whose weights are all zero.
+    """
+    from pyspark.sql import Window
+    filled = filled_exports(spark, data_dir).withColumn("published_date", parse_date("publishedat")) \
+        .where(F.col("published_date").isNotNull() & F.col("source").isNotNull()) \
+        .withColumn("year", F.year("published_date")).withColumn("month", F.month("published_date"))
+    long = topic_weights_long(filled, ["category", "year", "month", "source"])
+    sums = agg.topic_trend(long, by=["category", "year", "month", "source"])
+    total = F.sum("weight").over(Window.partitionBy("category", "year", "month", "source"))
+    return sums.withColumn("share", F.when(total > 0, F.col("weight") / total)) \
+        .select("category", "year", "month", "source", "topic", "weight", "share")
+
+
 # DuckDB statements stating what the jobs above return, over the tables as views of the same names.
 
 #: The written calendar date at the start of ``publishedat``.
@@ -327,3 +346,15 @@ w AS (SELECT CAST(rank AS BIGINT) AS rank, word, score FROM ({EXPLODE_TERMS_SQL}
 SELECT coalesce(r.row_index, w.rank) AS row_index, doc_id, published_date, source, word, score
 FROM r FULL OUTER JOIN w ON r.row_index = w.rank
 """
+
+TOPIC_SHARE_BY_OUTLET_SQL = f"""
+WITH dated AS (SELECT category, source, TRY_CAST(probs AS DOUBLE[]) AS w, {WRITTEN_DATE_SQL} AS d
+               FROM ({FILLED_EXPORTS_SQL})),
+long AS (SELECT category, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, source,
+                unnest(range(len(w))) AS topic, unnest(w) AS weight
+         FROM dated WHERE d IS NOT NULL AND source IS NOT NULL),
+sums AS (SELECT category, year, month, source, CAST(topic AS INTEGER) AS topic, sum(weight) AS weight
+         FROM long GROUP BY ALL)
+SELECT *, CASE WHEN sum(weight) OVER g > 0 THEN weight / sum(weight) OVER g END AS share
+FROM sums WINDOW g AS (PARTITION BY category, year, month, source)
+"""
