@@ -101,7 +101,7 @@ def read_report(spark: SparkSession, path: str, types: dict[str, str],
     names = list(types)
     known = "|".join(re.escape(n) for n in names)
     header_line = f"^({known})(,({known}))*$"
-    headers = spark.read.text(path).select(F.input_file_name().alias("file"), "value") \
+    headers = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value") \
         .where(F.col("value").rlike(header_line)).distinct().collect()
     groups: dict[str, list[str]] = {}
     for row in headers:
