@@ -130,3 +130,18 @@ def test_document_text_partial_option(spark):
     df = spark.createDataFrame([("T", None), ("T", "D"), (None, None)], "title string, description string")
     got = df.select(tx.document_text().alias("a"), tx.document_text(keep_partial=True).alias("b")).collect()
     assert [(r.a, r.b) for r in got] == [(None, "T"), ("T D", "T D"), (None, "")]
+
+
+@pytest.mark.parametrize("tie", ["codepoint", "first"])
+def test_join_lemmatizer_matches_in_plan(spark, folder, tie):
+    from topicwire.operators.lexicon import JoinLemmatizer, lemmatizer_from_tables
+    from topicwire.plans.common import table
+    lex, exc = table(spark, folder, "lexicon"), table(spark, folder, "lemma_exceptions")
+    joined = lemmatizer_from_tables(lex, exc, tie, limit=100)
+    assert isinstance(joined, JoinLemmatizer)
+    toks = articles.tokenize(spark, folder)
+    a = sorted((r.url or "", r.batch_id, tuple(r.tokens), tuple(r.lemmas))
+               for r in joined.apply(toks, "tokens", "lemmas").collect())
+    b = sorted((r.url or "", r.batch_id, tuple(r.tokens), tuple(r.lemmas))
+               for r in cleaner(spark, folder, tie).lemmatizer.apply(toks, "tokens", "lemmas").collect())
+    assert a == b

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions import text as tx
-from .lexicon import Lemmatizer, collect_reference_words
+from .lexicon import JoinLemmatizer, Lemmatizer, collect_reference_words, lemmatizer_from_tables
 
 MIN_TOKEN_LENGTH = 4
 
@@ -21,7 +21,7 @@ MIN_TOKEN_LENGTH = 4
 class Cleaner:
     """Reference lists for cleaning: the lemmatiser and the stop-word set."""
 
-    lemmatizer: Lemmatizer
+    lemmatizer: Lemmatizer | JoinLemmatizer
     stop_words: tuple[str, ...]
     min_length: int = MIN_TOKEN_LENGTH
 
@@ -32,7 +32,7 @@ class Cleaner:
         """Builds a cleaner; ``lists`` picks stop-word lists by name (default: all)."""
         if lists is not None:
             stop_words = stop_words.where(F.col("list_name").isin(lists))
-        return cls(Lemmatizer.from_tables(lexicon, exceptions, tie_break),
+        return cls(lemmatizer_from_tables(lexicon, exceptions, tie_break),
                    tuple(collect_reference_words(stop_words, "word")), min_length)
 
 
@@ -41,16 +41,16 @@ def with_tokens(df: DataFrame, text: str = "text", out: str = "tokens") -> DataF
     return df.withColumn(out, tx.tokenize(tx.normalize(text)))
 
 
-def with_lemmas(df: DataFrame, lemmatizer: Lemmatizer, tokens: str = "tokens",
+def with_lemmas(df: DataFrame, lemmatizer: Lemmatizer | JoinLemmatizer, tokens: str = "tokens",
                 out: str = "lemmas") -> DataFrame:
-    return df.withColumn(out, lemmatizer.column(tokens))
+    return lemmatizer.apply(df, tokens, out)
 
 
 def clean_tokens(df: DataFrame, cleaner: Cleaner, text: str = "text", out: str = "tokens") -> DataFrame:
     """Adds the cleaned token list ``out`` and ``cleaned_text`` (never null) for ``text``."""
     tmp = "__raw_tokens"
     staged = df.withColumn(tmp, tx.tokenize(tx.normalize(text)))
-    staged = staged.withColumn(tmp, cleaner.lemmatizer.column(tmp))
+    staged = cleaner.lemmatizer.apply(staged, tmp, tmp)
     staged = staged.withColumn(
         tmp, tx.min_token_length(tx.remove_stop_words(tmp, list(cleaner.stop_words)), cleaner.min_length))
     return staged.withColumn(out, F.col(tmp)).withColumn("cleaned_text", tx.join_tokens(tmp)).drop(tmp)

@@ -5,9 +5,12 @@ irregular-form table lists for it or, when it has none, every suffix
 rewrite that applies to it. The winner is the shortest candidate found in
 the lexicon; with none found the token stays.
 
-Both tables are reference lists of bounded size. They are read once, their
-size is checked, and they become hash-set lookups inside a single array
-expression, so lemmatising needs no shuffle and no Python worker.
+Up to ``MAX_IN_PLAN_ENTRIES`` lemmas (a full dictionary's noun index
+fits), both tables are read once and become hash-set lookups inside a
+single array expression, so lemmatising needs no shuffle and no Python
+worker (``Lemmatizer``). A larger lexicon is never brought to the driver:
+``JoinLemmatizer`` resolves each distinct token by joins and maps the
+tokens back by a join, at the price of shuffles.
 """
 
 from __future__ import annotations
@@ -22,8 +25,9 @@ NOUN_SUFFIX_RULES = [
     ("ches", "ch"), ("shes", "sh"), ("men", "man"), ("ies", "y"),
 ]
 
-#: Largest reference list turned into an in-expression hash set.
-MAX_REFERENCE_ENTRIES = 2_000_000
+#: Largest reference list written into a plan as a hash set; planning time grows with the list.
+MAX_IN_PLAN_ENTRIES = 250_000
+MAX_REFERENCE_ENTRIES = MAX_IN_PLAN_ENTRIES
 
 
 def _sql_str(s: str) -> str:
@@ -41,6 +45,15 @@ def collect_reference_words(df: DataFrame, column: str, limit: int = MAX_REFEREN
     return sorted({r[0] for r in rows})
 
 
+def rule_candidates_sql(t: str) -> str:
+    """The token and each suffix rewrite that applies to it (null where a rule does not apply)."""
+    rules = ", ".join(
+        f"CASE WHEN endswith({t}, {_sql_str(old)}) "
+        f"THEN concat(substr({t}, 1, char_length({t}) - {len(old)}), {_sql_str(new)}) END"
+        for old, new in NOUN_SUFFIX_RULES)
+    return f"array({t}, {rules})"
+
+
 def in_list_sql(value_sql: str, words) -> str:
     """``value IN (...)`` over a word list as SQL text.
 
@@ -78,11 +91,7 @@ class Lemmatizer:
         return cls(tuple(lemmas), exc, tie_break)
 
     def _candidates_sql(self, t: str) -> str:
-        rules = ", ".join(
-            f"CASE WHEN endswith({t}, {_sql_str(old)}) "
-            f"THEN concat(substr({t}, 1, char_length({t}) - {len(old)}), {_sql_str(new)}) END"
-            for old, new in NOUN_SUFFIX_RULES)
-        by_rule = f"array({t}, {rules})"
+        by_rule = rule_candidates_sql(t)
         if not self.exceptions:
             return by_rule
         forms = ", ".join(_sql_str(f) for f, _ in self.exceptions)
@@ -115,3 +124,61 @@ class Lemmatizer:
     def column(self, tokens: str) -> Column:
         """The lemma array of the ``array<string>`` column named ``tokens``."""
         return F.expr(self.sql(f"`{tokens}`"))
+
+    def apply(self, df: DataFrame, tokens: str, out: str) -> DataFrame:
+        """``df`` with ``out``, the lemma array of the ``tokens`` column."""
+        return df.withColumn(out, self.column(tokens))
+
+
+@dataclass(frozen=True)
+class JoinLemmatizer:
+    """Lemmas for a lexicon too large to write into a plan, resolved with joins.
+
+    Each distinct token is resolved once: its candidates are joined to the
+    lexicon and the shortest found one is kept. The tokens of every row are
+    then mapped by a join on the token, where adaptive execution splits a
+    hot token's partition, and regrouped per row in position order. The rows
+    are checkpointed with their ids first, so every branch sees the same ids.
+    """
+
+    lexicon: DataFrame
+    exceptions: DataFrame
+    tie_break: str = "codepoint"
+
+    def token_lemmas(self, tokens: DataFrame) -> DataFrame:
+        """``token``, ``lemma`` for the distinct tokens given that have a known candidate."""
+        exc = self.exceptions.where(F.col("form").isNotNull() & F.col("lemma").isNotNull()) \
+            .groupBy("form").agg(F.array_sort(F.collect_set("lemma")).alias("exc"))
+        known = self.lexicon.select(F.col("lemma").alias("cand")).where(F.col("cand").isNotNull()).distinct()
+        with_exc = tokens.join(exc, tokens["token"] == exc["form"], "left")
+        cands = F.when(F.col("exc").isNotNull(), F.concat(F.array("token"), F.col("exc"))) \
+            .otherwise(F.expr(rule_candidates_sql("token")))
+        exploded = with_exc.select("token", F.posexplode(cands).alias("ci", "cand")).where(F.col("cand").isNotNull())
+        found = exploded.join(known, "cand", "left_semi")
+        order = [F.char_length("cand"), F.col("cand")] if self.tie_break == "codepoint" \
+            else [F.char_length("cand"), F.col("ci")]
+        return found.groupBy("token").agg(F.min(F.struct(*order, F.col("cand").alias("best"))).alias("m")) \
+            .select("token", F.col("m.best").alias("lemma"))
+
+    def apply(self, df: DataFrame, tokens: str, out: str) -> DataFrame:
+        rid = "__row_id"
+        rows = df.withColumn(rid, F.monotonically_increasing_id()).checkpoint()
+        exploded = rows.select(rid, F.posexplode_outer(tokens).alias("pos", "token"))
+        lemmas = self.token_lemmas(exploded.select("token").where(F.col("token").isNotNull()).distinct())
+        mapped = exploded.join(lemmas, "token", "left") \
+            .select(rid, "pos", F.coalesce("lemma", "token").alias("lemma"))
+        grouped = mapped.groupBy(rid).agg(F.array_sort(F.collect_list(
+            F.when(F.col("pos").isNotNull(), F.struct("pos", "lemma")))).alias("__items"))
+        # Every row has a group: an empty token list explodes to one row without a position.
+        joined = rows.join(grouped, rid, "left") \
+            .withColumn(out, F.transform("__items", lambda x: x["lemma"])).drop(rid, "__items")
+        return joined.select(*df.columns, *([out] if out not in df.columns else []))
+
+
+def lemmatizer_from_tables(lexicon: DataFrame, exceptions: DataFrame, tie_break: str = "codepoint",
+                           limit: int = MAX_IN_PLAN_ENTRIES):
+    """A ``Lemmatizer`` when the lexicon fits in a plan, else a ``JoinLemmatizer``."""
+    try:
+        return Lemmatizer.from_tables(lexicon, exceptions, tie_break, limit)
+    except ValueError:
+        return JoinLemmatizer(lexicon, exceptions, tie_break)

@@ -59,7 +59,7 @@ def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
 def _lemmas(spark: SparkSession, data_dir: str, tie_break: str = "codepoint") -> DataFrame:
     c = cleaner(spark, data_dir, tie_break)
     toks = _texts(spark, data_dir).select(*ROW, tx.tokenize(tx.normalize("text")).alias("tokens"))
-    return toks.select(*ROW, c.lemmatizer.column("tokens").alias("lemmas"))
+    return c.lemmatizer.apply(toks, "tokens", "lemmas").select(*ROW, "lemmas")
 
 
 def lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
