@@ -43,3 +43,18 @@ def test_parse_date_forms(spark):
     df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "t string")
     got = {r.t: (str(r.d) if r.d else None) for r in df.select("t", parse_date("t").alias("d")).collect()}
     assert got == {**cases, None: None}
+
+
+def test_selection_as_list_or_table(spark):
+    import datetime as dt
+    from topicwire.operators.joins import selection_filter
+    rows = [(dt.date(2017, 11, 4), "a", 1.0), (dt.date(2016, 11, 4), "a", 2.0), (dt.date(2017, 11, 5), "a", 3.0),
+            (dt.date(2017, 11, 4), "b", 4.0)]
+    df = spark.createDataFrame(rows, "published_date date, source string, weight double")
+    pts = [(11, 4, "a"), (11, 4, "a")]
+    by_list = sorted(r.weight for r in selection_filter(df, pts).collect())
+    by_table = sorted(r.weight for r in selection_filter(
+        df, spark.createDataFrame(pts, "month int, day int, source string")).collect())
+    assert by_list == by_table == [1.0, 2.0]
+    assert selection_filter(df, []).count() == 4
+    assert selection_filter(df, spark.createDataFrame([], "month int, day int, source string")).count() == 4

@@ -10,14 +10,27 @@ from pyspark.sql import DataFrame, functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def selection_filter(df: DataFrame, selection: Sequence[tuple[int, int, str]],
+def selection_filter(df: DataFrame, selection: Sequence[tuple[int, int, str]] | DataFrame,
                      date: str = "published_date", member: str = "source") -> DataFrame:
-    """Rows whose (month, day, member) equals a selected point, any year; no selection keeps all."""
-    points = sorted(set(selection))
-    if not points:
+    """Rows whose (month, day, member) equals a selected point, any year; no selection keeps all.
+
+    ``selection`` is a short list of points, or a table with columns
+    ``month``, ``day`` and ``source``; a table is applied as a left-semi
+    join, which adaptive execution broadcasts once its size is known.
+    """
+    if isinstance(selection, DataFrame):
+        points = selection.select(F.col("month").alias("__m"), F.col("day").alias("__d"),
+                                  F.col("source").alias("__s")).distinct()
+        if points.isEmpty():
+            return df
+        cond = (F.month(date) == points["__m"]) & (F.dayofmonth(date) == points["__d"]) \
+            & (F.col(member) == points["__s"])
+        return df.join(points, cond, "left_semi")
+    listed = sorted(set(selection))
+    if not listed:
         return df
     cond = F.lit(False)
-    for month, day, src in points:
+    for month, day, src in listed:
         cond = cond | ((F.month(date) == month) & (F.dayofmonth(date) == day) & (F.col(member) == src))
     return df.where(cond)
 
