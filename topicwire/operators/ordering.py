@@ -55,9 +55,8 @@ def forward_fill(df: DataFrame, columns: Sequence[str], order_by: Sequence[Colum
         F.row_number().over(w).alias(_RN),
     )
     # One row per (range, group): the range's last known values and its size.
-    order_key = F.struct(*[F.col(_RN)])
     summary = local.groupBy(_SEG, *partition_by).agg(
-        *[F.max_by(f"__local_{c}", order_key).alias(f"__last_{c}") for c in columns],
+        *[F.max_by(f"__local_{c}", _RN).alias(f"__last_{c}") for c in columns],
         F.count(F.lit(1)).alias("__n"),
     )
     before = Window.partitionBy(*partition_by).orderBy(_SEG) \
