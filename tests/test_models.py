@@ -130,3 +130,16 @@ def test_headline_trend_sums_to_documents(spark, sf001):
         assert r.n == 10 and r.docs is not None
         # Every kept document has a vocabulary term here, since each category's vocabulary holds all its terms.
         assert abs(r.s - r.with_terms) <= 1e-9 * max(1, r.with_terms)
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 4, 5, 50])
+def test_vocabulary_cut_keeps_exact_ranks(spark, size):
+    rows = [("a", ["x", "x", "y", "z", "w"]), ("b", ["y", "z", "v", "u"]), ("c", ["x", "t"]), ("d", [])]
+    docs = spark.createDataFrame(rows, "url string, tokens array<string>")
+    got = [(r.term_id, r.term) for r in vocabulary(term_counts(docs, ["url"]), size=size).orderBy("term_id").collect()]
+    tf = {}
+    for _, toks in rows:
+        for t in toks:
+            tf[t] = tf.get(t, 0) + 1
+    expected = sorted(tf, key=lambda t: (-tf[t], t))[:size]
+    assert got == list(enumerate(expected))

@@ -24,6 +24,7 @@ def test_trend_report_has_no_single_partition_window(spark, sf001):
     assert "rangepartitioning" in plan
 
 
-def test_vocabulary_uses_top_n(spark, sf001):
+def test_vocabulary_ranks_only_terms_that_can_make_the_cut(spark, sf001):
     plan = _plan(models.vocabulary(spark, sf001))
-    assert "TakeOrderedAndProject" in plan
+    assert "TakeOrderedAndProject" not in plan
+    assert "__min_tf" in plan

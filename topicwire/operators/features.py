@@ -37,21 +37,28 @@ def vocabulary(counts: DataFrame, size: int = VOCABULARY_SIZE, min_df: int = 1,
     """Terms ranked by total count, then term; ``term_id`` is the 0-based rank below ``size``.
 
     ``tf`` counts occurrences, ``df`` documents. With ``by`` there is one
-    ranking per group; the rank limit then runs inside each task before the
-    window's shuffle, so no group sends more than ``size`` rows per task.
+    ranking per group. Before ranking, each group is cut to the terms that
+    can still rank below ``size``: a histogram of the counts (one row per
+    distinct count) gives the lowest count whose terms are not all pushed
+    past ``size`` by more frequent ones. The final window then sorts about
+    ``size`` terms per group, never the group's whole vocabulary.
     """
     terms = counts.groupBy(*by, "term").agg(F.sum("count").cast("bigint").alias("tf"),
                                             F.count(F.lit(1)).cast("bigint").alias("df"))
     if min_df > 1:
         terms = terms.where(F.col("df") >= min_df)
-    order = [F.col("tf").desc(), F.col("term").asc()]
+    groups = list(by) or ["__all"]
     if not by:
-        top = terms.orderBy(*order).limit(size)
-        ranked = top.withColumn("term_id", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int"))
-    else:
-        w = Window.partitionBy(*by).orderBy(*order)
-        ranked = terms.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") <= size) \
-            .withColumn("term_id", (F.col("__rank") - 1).cast("int"))
+        terms = terms.withColumn("__all", F.lit(0))
+    hist = terms.groupBy(*groups, "tf").agg(F.count(F.lit(1)).alias("__k"))
+    more_frequent = F.sum("__k").over(Window.partitionBy(*groups).orderBy(F.col("tf").desc())
+                                      .rowsBetween(Window.unboundedPreceding, -1))
+    cut = hist.withColumn("__above", F.coalesce(more_frequent, F.lit(0))) \
+        .where(F.col("__above") < size).groupBy(*groups).agg(F.min("tf").alias("__min_tf"))
+    kept = terms.join(cut, groups).where(F.col("tf") >= F.col("__min_tf"))
+    w = Window.partitionBy(*groups).orderBy(F.col("tf").desc(), F.col("term").asc())
+    ranked = kept.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") <= size) \
+        .withColumn("term_id", (F.col("__rank") - 1).cast("int"))
     return ranked.select(*by, "term_id", "term", "tf", "df")
 
 
