@@ -87,7 +87,14 @@ def exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "doc_topic_exports")
 
 
-def filled_exports(spark: SparkSession, data_dir: str, row_index: str | None = None) -> DataFrame:
-    """The document-topic export with null timestamps and outlets filled from the row above."""
-    return forward_fill(exports(spark, data_dir), ["publishedat", "source"], export_order(), ["category"],
-                        with_row_index=row_index)
+def filled_exports(spark: SparkSession, data_dir: str, row_index: str | None = None,
+                   category: str | None = None) -> DataFrame:
+    """The document-topic export with null timestamps and outlets filled from the row above.
+
+    Gaps fill within a category only, so a given ``category`` is selected
+    first and the other categories are never read past the scan.
+    """
+    df = exports(spark, data_dir)
+    if category is not None:
+        df = df.where(F.col("category") == category)
+    return forward_fill(df, ["publishedat", "source"], export_order(), ["category"], with_row_index=row_index)

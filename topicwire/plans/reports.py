@@ -154,9 +154,9 @@ def topic_top_terms(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
         .select("category", "topic_id", F.col("new_rank").cast("int").alias("rank"), "word", "score")
 
 
-def wide_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def wide_report(spark: SparkSession, data_dir: str, category: str | None = None) -> DataFrame:
     """The wide report: filled gaps, calendar dates, one column per topic and a row index."""
-    filled = filled_exports(spark, data_dir, row_index="row_index")
+    filled = filled_exports(spark, data_dir, row_index="row_index", category=category)
     wide = spread(filled.withColumn("published_date", parse_date("publishedat")))
     return wide.select("category", "row_index", "doc_id", "probs", "published_date", "source", *TOPIC_COLUMNS)
 
@@ -164,8 +164,7 @@ def wide_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_index_full_join(spark: SparkSession, data_dir: str, category: str = "technology",
                         topic: int = 9) -> DataFrame:
     """The workbook layout: report rows beside one topic's words by row position, full outer."""
-    report = wide_report(spark, data_dir).where(F.col("category") == category) \
-        .select("row_index", "doc_id", "published_date", "source")
+    report = wide_report(spark, data_dir, category).select("row_index", "doc_id", "published_date", "source")
     words = explode_terms(spark, data_dir).where((F.col("category") == category) & (F.col("topic_id") == topic))
     return layout_join(report, words).select("row_index", "doc_id", "published_date", "source", "word", "score")
 
