@@ -149,3 +149,19 @@ def test_compacted_store_reads_the_same(spark):
     assert compacted.store.read().count() == 2
     compacted.merge(spark.createDataFrame([_article("s", "u1", 3, "c")], HEADLINES))
     assert {r.title for r in compacted.latest().collect()} == {"c", "t"}
+
+
+def test_streams_over_several_micro_batches(spark):
+    root = tempfile.mkdtemp()
+    landing = os.path.join(root, "landing")
+    # An older run lands last; it must not replace the newer version of u1.
+    _responses(spark, [_response(1, 5, "s", [_item("u1", "new")])]).coalesce(1).write.parquet(f"{landing}/a")
+    _responses(spark, [_response(2, 6, "s", [_item("u2")])]).coalesce(1).write.parquet(f"{landing}/b")
+    _responses(spark, [_response(3, 2, "s", [_item("u1", "old"), _item(None)])]).coalesce(1) \
+        .write.parquet(f"{landing}/c")
+    ingest_feed_stream(spark, landing, f"{root}/table", f"{root}/c1", max_files_per_trigger=1)
+    rows = read_ingested(spark, f"{root}/table").select("response_id", "position").collect()
+    assert sorted(map(tuple, rows)) == [(1, 0), (2, 0), (3, 0), (3, 1)]
+    stream_upsert(spark, landing, f"{root}/store", f"{root}/c2", max_files_per_trigger=1)
+    got = {r.url: (r.title, r.response_id) for r in read_upserted(spark, f"{root}/store").collect()}
+    assert got == {"u1": ("new", 1), "u2": ("t", 2)}

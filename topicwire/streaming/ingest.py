@@ -42,9 +42,14 @@ def landed_stream(spark: SparkSession, landing: str, fmt: str = "parquet", patte
 
 
 def ingest_feed_stream(spark: SparkSession, landing: str, article_table: str, checkpoint: str,
-                       fmt: str = "parquet", pattern: str | None = None) -> None:
-    """Appends the articles of newly landed responses to ``article_table``, partitioned by outlet."""
-    rows = flatten_feed(landed_stream(spark, landing, fmt, pattern))
+                       fmt: str = "parquet", pattern: str | None = None,
+                       max_files_per_trigger: int | None = None) -> None:
+    """Appends the articles of newly landed responses to ``article_table``, partitioned by outlet.
+
+    ``max_files_per_trigger`` bounds each micro-batch; a run still processes
+    everything landed before it started.
+    """
+    rows = flatten_feed(landed_stream(spark, landing, fmt, pattern, max_files_per_trigger))
     query = (rows.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint).partitionBy("source")
              .trigger(availableNow=True).start(article_table))
@@ -57,7 +62,8 @@ def read_ingested(spark: SparkSession, article_table: str) -> DataFrame:
 
 
 def stream_upsert(spark: SparkSession, landing: str, store_path: str, checkpoint: str,
-                  fmt: str = "parquet", pattern: str | None = None) -> None:
+                  fmt: str = "parquet", pattern: str | None = None,
+                  max_files_per_trigger: int | None = None) -> None:
     """Merges the articles of newly landed responses into a keyed store on (source, url).
 
     Each micro-batch is reduced to its latest version per key before it is
@@ -70,7 +76,7 @@ def stream_upsert(spark: SparkSession, landing: str, store_path: str, checkpoint
         keyed = rows.where(rows.source.isNotNull() & rows.url.isNotNull())
         store.store.append(latest_versions(keyed, store.key, store.order))
 
-    rows = flatten_feed(landed_stream(spark, landing, fmt, pattern))
+    rows = flatten_feed(landed_stream(spark, landing, fmt, pattern, max_files_per_trigger))
     query = (rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
