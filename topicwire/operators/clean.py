@@ -36,16 +36,6 @@ class Cleaner:
                    tuple(collect_reference_words(stop_words, "word")), min_length)
 
 
-def with_tokens(df: DataFrame, text: str = "text", out: str = "tokens") -> DataFrame:
-    """Adds the raw tokens of ``text``: separators, digits and case removed, then split."""
-    return df.withColumn(out, tx.tokenize(tx.normalize(text)))
-
-
-def with_lemmas(df: DataFrame, lemmatizer: Lemmatizer | JoinLemmatizer, tokens: str = "tokens",
-                out: str = "lemmas") -> DataFrame:
-    return lemmatizer.apply(df, tokens, out)
-
-
 def clean_tokens(df: DataFrame, cleaner: Cleaner, text: str = "text", out: str = "tokens") -> DataFrame:
     """Adds the cleaned token list ``out`` and ``cleaned_text`` (never null) for ``text``."""
     tmp = "__raw_tokens"

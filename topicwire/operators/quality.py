@@ -12,9 +12,6 @@ from pyspark.sql import DataFrame, functions as F
 
 from ..functions.dates import parse_date
 
-PROBLEMS = ["null_url", "null_text", "bad_date", "unknown_source", "exact_repeat"]
-
-
 def check_articles(articles: DataFrame, outlets: DataFrame) -> DataFrame:
     """Distinct rows with their copy count ``n`` and the problems every copy has.
 

@@ -20,7 +20,7 @@ from ..operators.reshape import topic_weights_long
 from ..operators.select import source_filter
 from ..operators.topics import DEFAULT_SEED, N_TOPICS, fit_topics, infer_topics, top_terms, topic_term_weights
 from ..session import work_path
-from ..sources.exports import read_doc_topics, read_topic_terms, write_doc_topics, write_topic_terms
+from ..sources.exports import read_doc_topics, write_doc_topics, write_topic_terms
 from .common import categories, category_sources, corpus, headlines
 
 KEY = ["source", "url"]
@@ -142,11 +142,6 @@ def technology_topic_export(spark: SparkSession, data_dir: str, seed: int = DEFA
     return topic_model_export(spark, data_dir, "technology", single_file=False, seed=seed)
 
 
-def topic_terms_export(spark: SparkSession, path: str) -> DataFrame:
-    """A topic-term export folder read back."""
-    return read_topic_terms(spark, path, partition_by=())
-
-
 def _per_category(spark: SparkSession, data_dir: str, task, parallel: int = 8) -> list[DataFrame]:
     """Runs ``task(category, docs)`` for every outlet category, concurrently.
 

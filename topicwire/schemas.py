@@ -41,14 +41,3 @@ TOPIC_TERMS_CSV = T.StructType([T.StructField("topic_id", T.IntegerType()), T.St
 
 N_TOPICS = 10
 TOPIC_COLUMNS = [f"topic{i}" for i in range(N_TOPICS)]
-
-#: The wide report: row index, document, printed weights, date, outlet, one column per topic.
-WIDE_REPORT = T.StructType(
-    [T.StructField("row_index", T.LongType()), T.StructField("doc_id", T.LongType()),
-     T.StructField("probs", S), T.StructField("published_date", T.DateType()), T.StructField("source", S)]
-    + [T.StructField(c, T.DoubleType()) for c in TOPIC_COLUMNS]
-)
-
-#: One topic's words as a report table.
-TOPIC_WORDS = T.StructType([T.StructField("rank", T.IntegerType()), T.StructField("word", S),
-                            T.StructField("score", T.DoubleType())])
