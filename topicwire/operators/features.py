@@ -41,7 +41,9 @@ def vocabulary(counts: DataFrame, size: int = VOCABULARY_SIZE, min_df: int = 1,
     can still rank below ``size``: a histogram of the counts (one row per
     distinct count) gives the lowest count whose terms are not all pushed
     past ``size`` by more frequent ones. The final window then sorts about
-    ``size`` terms per group, never the group's whole vocabulary.
+    ``size`` terms per group, never the group's whole vocabulary. The term
+    table (one row per distinct term and group) is checkpointed, so the
+    histogram and the ranking read it rather than recount the corpus.
     """
     terms = counts.groupBy(*by, "term").agg(F.sum("count").cast("bigint").alias("tf"),
                                             F.count(F.lit(1)).cast("bigint").alias("df"))
@@ -50,6 +52,7 @@ def vocabulary(counts: DataFrame, size: int = VOCABULARY_SIZE, min_df: int = 1,
     groups = list(by) or ["__all"]
     if not by:
         terms = terms.withColumn("__all", F.lit(0))
+    terms = terms.checkpoint()
     hist = terms.groupBy(*groups, "tf").agg(F.count(F.lit(1)).alias("__k"))
     more_frequent = F.sum("__k").over(Window.partitionBy(*groups).orderBy(F.col("tf").desc())
                                       .rowsBetween(Window.unboundedPreceding, -1))
