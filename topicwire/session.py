@@ -15,7 +15,9 @@ def build_session(master: str | None = None, app_name: str = "topicwire",
 
     Adaptive execution stays on so that joins against small reference tables
     become broadcasts only after their runtime size is known, shuffles are
-    coalesced and skewed join partitions are split.
+    coalesced and skewed join partitions are split. Jobs checkpoint
+    intermediate tables; Spark removes those checkpoint files once nothing
+    refers to them, so a long session does not fill the shared folder.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -28,6 +30,7 @@ def build_session(master: str | None = None, app_name: str = "topicwire",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
