@@ -49,3 +49,22 @@ def test_row_index_is_dense_and_ordered(spark, rows, segments):
         assert [r.row_index for r in rs] == list(range(len(rs)))
         keys = [((r.k), (r.v is not None, r.v or ""), (r.w is not None, r.w or "")) for r in rs]
         assert keys == sorted(keys)
+
+
+def test_empty_table(spark):
+    df = spark.createDataFrame([], "cat string, k int, v string, w string")
+    order = [F.col("k").asc_nulls_first()]
+    assert forward_fill(df, ["v", "w"], order, ["cat"], n_segments=4).count() == 0
+    assert row_index(df, order, ["cat"], n_segments=4).count() == 0
+
+
+def test_layout_join_without_words(spark):
+    from topicwire.operators.joins import row_index_full_join
+    report = spark.createDataFrame([(0, 7), (1, 8)], "row_index bigint, doc_id bigint")
+    words = spark.createDataFrame([], "rank int, word string, score double")
+    got = sorted((r.row_index, r.doc_id, r.word) for r in row_index_full_join(report, words).collect())
+    assert got == [(0, 7, None), (1, 8, None)]
+    few = spark.createDataFrame([(0,)], "row_index bigint").withColumn("doc_id", F.lit(1).cast("bigint"))
+    many = spark.createDataFrame([(i, f"w{i}", 0.1) for i in range(3)], "rank int, word string, score double")
+    got = sorted((r.row_index, r.doc_id, r.word) for r in row_index_full_join(few, many).collect())
+    assert got == [(0, 1, "w0"), (1, None, "w1"), (2, None, "w2")]
