@@ -165,3 +165,9 @@ def test_streams_over_several_micro_batches(spark):
     stream_upsert(spark, landing, f"{root}/store", f"{root}/c2", max_files_per_trigger=1)
     got = {r.url: (r.title, r.response_id) for r in read_upserted(spark, f"{root}/store").collect()}
     assert got == {"u1": ("new", 1), "u2": ("t", 2)}
+
+
+def test_empty_store_reads_as_empty(spark):
+    store = KeyedArticleStore(spark, os.path.join(tempfile.mkdtemp(), "never-written"))
+    assert store.latest().count() == 0
+    assert store.store.read().columns == HEADLINES.fieldNames()

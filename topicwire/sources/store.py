@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ..schemas import HEADLINES
@@ -44,8 +45,17 @@ class ArticleStore:
         return T.StructType([KNOWN_FIELDS[c] for c in self.columns])
 
     def read(self, schema: T.StructType | None = None) -> DataFrame:
-        """The whole table, columns in declared order; the outlet comes from the folder names."""
-        df = self.spark.read.schema(schema or self.schema()).parquet(self.path)
+        """The whole table, columns in declared order; the outlet comes from the folder names.
+
+        A store nothing was ever appended to reads as an empty table.
+        """
+        declared = schema or self.schema()
+        try:
+            df = self.spark.read.schema(declared).parquet(self.path)
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" not in str(e):
+                raise
+            df = self.spark.createDataFrame([], declared)
         return df.select(*self.columns)
 
 
