@@ -6,6 +6,8 @@ of its own, and returns what it wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.weights import parse_weights
@@ -21,6 +23,7 @@ from .common import corpus, exports, headlines, table
 from .reports import wide_report
 
 ARTICLE_COLUMNS = HEADLINES.fieldNames()
+log = logging.getLogger(__name__)
 
 
 def feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,11 +57,12 @@ def article_store_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A keyed store merged with all stored rows: the latest version of each (source, url).
 
-    Rows without a url are rejected; their number is reported by
-    ``KeyedArticleStore.merge``.
+    Rows without a url are rejected; ``KeyedArticleStore.merge`` returns
+    their number and the job logs it.
     """
     store = KeyedArticleStore(spark, work_path(spark, "keyed-articles"))
-    store.merge(headlines(spark, data_dir))
+    rejected = store.merge(headlines(spark, data_dir))
+    log.info("keyed article store %s: %d rows rejected for a null url", store.store.path, rejected)
     cols = ["source", "url", "author", "title", "description", "urltoimage", "publishedat", "batch_id",
             "fetched_at"]
     return store.latest().select(*cols)
