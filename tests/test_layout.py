@@ -27,3 +27,14 @@ def test_cleaning_does_not_depend_on_input_partitioning(spark, sf001):
     one = clean_tokens(base.coalesce(1), cleaner(spark, sf001)).select("url", "batch_id", "tokens").collect()
     many = clean_tokens(base.repartition(7), cleaner(spark, sf001)).select("url", "batch_id", "tokens").collect()
     assert_same_rows(many, one)
+
+
+def test_wide_report_with_dominant_topic(spark, sf001):
+    wide = reports.wide_report(spark, sf001, with_dominant=True)
+    assert wide.columns[:7] == ["category", "row_index", "doc_id", "probs", "published_date", "source",
+                                "dominant_topic"]
+    by_doc = {}
+    for r in reports.dominant_topic(spark, sf001).collect():
+        by_doc.setdefault((r.category, r.doc_id), set()).add(r.dominant_topic)
+    for r in wide.select("category", "doc_id", "dominant_topic").collect():
+        assert r.dominant_topic in by_doc[(r.category, r.doc_id)]

@@ -154,11 +154,18 @@ def topic_top_terms(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
         .select("category", "topic_id", F.col("new_rank").cast("int").alias("rank"), "word", "score")
 
 
-def wide_report(spark: SparkSession, data_dir: str, category: str | None = None) -> DataFrame:
-    """The wide report: filled gaps, calendar dates, one column per topic and a row index."""
+def wide_report(spark: SparkSession, data_dir: str, category: str | None = None,
+                with_dominant: bool = False) -> DataFrame:
+    """The wide report: filled gaps, calendar dates, one column per topic and a row index.
+
+    ``with_dominant`` adds ``dominant_topic`` after the outlet: the position
+    of the largest weight, for reports that colour documents by topic.
+    """
     filled = filled_exports(spark, data_dir, row_index="row_index", category=category)
     wide = spread(filled.withColumn("published_date", parse_date("publishedat")))
-    return wide.select("category", "row_index", "doc_id", "probs", "published_date", "source", *TOPIC_COLUMNS)
+    extra = [dominant(parse_weights("probs")).alias("dominant_topic")] if with_dominant else []
+    return wide.select("category", "row_index", "doc_id", "probs", "published_date", "source", *extra,
+                       *TOPIC_COLUMNS)
 
 
 def row_index_full_join(spark: SparkSession, data_dir: str, category: str = "technology",
