@@ -58,3 +58,36 @@ def test_selection_as_list_or_table(spark):
     assert by_list == by_table == [1.0, 2.0]
     assert selection_filter(df, []).count() == 4
     assert selection_filter(df, spark.createDataFrame([], "month int, day int, source string")).count() == 4
+
+
+def _py_written_date(text):
+    import datetime as dt
+    import re
+    if text is None:
+        return None
+    m = re.match(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?![0-9])", text)
+    if not m:
+        return None
+    try:
+        return dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
+    except ValueError:
+        return None
+
+
+DATEISH = st.builds(
+    lambda y, m, d, sep, tail: f"{y}{sep}{m}{sep}{d}{tail}",
+    st.integers(1000, 9999).map(str), st.integers(0, 13).map(lambda v: str(v).zfill(st_pad(v))),
+    st.integers(0, 32).map(str), st.sampled_from(["-", "-", "/", " "]),
+    st.sampled_from(["", "T10:00:00Z", " 9:02", "7", "+05:30", "x"]))
+
+
+def st_pad(v):
+    return 2 if v % 2 else 1
+
+
+@settings(max_examples=60, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(DATEISH, st.text(max_size=12)), min_size=1, max_size=20))
+def test_parse_date_matches_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.d for r in df.select(parse_date("t").alias("d")).collect()]
+    assert got == [_py_written_date(t) for t in texts]
