@@ -91,3 +91,12 @@ def test_parse_date_matches_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.d for r in df.select(parse_date("t").alias("d")).collect()]
     assert got == [_py_written_date(t) for t in texts]
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.floats(min_value=0, max_value=1, allow_nan=False, allow_subnormal=False), max_size=12),
+       st.booleans())
+def test_parse_python_printed_lists(spark, ws, spaced):
+    text = str(ws) if spaced else "[" + ",".join(repr(w) for w in ws) + "]"
+    df = spark.createDataFrame([(text,)], "p string")
+    assert df.select(parse_weights("p").alias("w")).first().w == ws
