@@ -115,12 +115,12 @@ def test_lemmatizer_without_exceptions(spark):
     assert df.select(lem.column("tokens").alias("l")).first().l == ["bus", "box", "woman", "city", "xyz"]
 
 
-def test_distinct_term_estimate_within_five_percent(spark, sf001):
-    df = articles._clean(spark, sf001)
+def test_distinct_term_estimate_within_five_percent(spark, folder):
+    df = articles._clean(spark, folder)
     exact = {r.source: (r.n, r.d) for r in df.select("source", F.explode_outer("tokens").alias("t"))
              .groupBy("source").agg(F.count_distinct("t").alias("d"), F.lit(0).alias("n")).collect()}
     rows = {r.source: r.n for r in df.groupBy("source").count().withColumnRenamed("count", "n").collect()}
-    for r in articles.approx_distinct_terms(spark, sf001).collect():
+    for r in articles.approx_distinct_terms(spark, folder).collect():
         assert r.n_rows == rows[r.source]
         d = exact[r.source][1]
         assert abs(r.distinct_terms - d) <= 0.05 * d
