@@ -81,8 +81,9 @@ def test_vocabulary_ties_and_idf(spark):
     assert weights["x"] == pytest.approx(0.28768207245178085) and weights["z"] == pytest.approx(0.6931471805599453)
 
 
-def test_category_models_sum_to_one(spark, sf001):
-    df = models.category_topic_models(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_category_models_sum_to_one(spark, request, folder):
+    df = models.category_topic_models(spark, request.getfixturevalue(folder))
     sums = df.groupBy("category", "doc_id").agg(F.sum("weight").alias("s"), F.min("weight").alias("m"),
                                                 F.count(F.lit(1)).alias("n")).collect()
     assert sums and all(r.n == 10 and r.m >= 0 and (abs(r.s - 1) < 1e-9 or r.s == 0) for r in sums)
