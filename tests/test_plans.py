@@ -28,3 +28,17 @@ def test_vocabulary_ranks_only_terms_that_can_make_the_cut(spark, sf001):
     plan = _plan(models.vocabulary(spark, sf001))
     assert "TakeOrderedAndProject" not in plan
     assert "__min_tf" in plan
+
+
+def _partial_before_exchange(plan: str) -> bool:
+    return "partial_" in plan and "Exchange" in plan
+
+
+def test_hot_keys_aggregate_before_the_shuffle(spark, sf001):
+    from topicwire.operators.quality import check_articles
+    from topicwire.plans import storage
+    from topicwire.plans.common import headlines, table
+    assert _partial_before_exchange(_plan(storage.article_upsert_latest(spark, sf001)))
+    checked = check_articles(headlines(spark, sf001), table(spark, sf001, "outlets"))
+    assert _partial_before_exchange(_plan(checked))
+    assert _partial_before_exchange(_plan(reports.topic_trend_report(spark, sf001)))
