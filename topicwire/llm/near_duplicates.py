@@ -18,6 +18,7 @@ from .tables import bind, shingle_hashes, stored, words
 RETAINED = 96  # hashes in a sketch
 PIVOT_ROUNDS = 3
 PARITY_WORDS = 8  # of 64 bits each
+LOWEST_RUNS = 12  # of a text's lists, to tell where a pair has met before
 
 
 def _runs(sketch: Column, whole: Column, length: int) -> Column:
@@ -87,12 +88,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
             met = grouped.join(open_lists.select("run", "pivot"), "run").where("id <> pivot").join(pivots, "pivot")
             pairs = met.where("component_id <> pivot_group").groupBy(F.col("id").alias("a")).agg(F.mode("pivot").alias("b"))
         else:
-            rest = grouped.join(open_lists.select("run"), "run").join(full.drop("h"), "id")
-            left, right = (rest.select("run", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "component_id", "n", *(f"p{k}" for k in range(PARITY_WORDS)))))
+            rest = grouped.join(open_lists.select("run"), "run")
+            lowest = rest.groupBy("id").agg(F.slice(F.array_sort(F.collect_set("run")), 1, LOWEST_RUNS).alias("lowest"))
+            rest = rest.join(full.drop("h").join(lowest, "id"), "id")
+            columns = ("id", "component_id", "n", "lowest", *(f"p{k}" for k in range(PARITY_WORDS)))
+            left, right = (rest.select("run", *(F.col(c).alias(f"{c}_{side}") for c in columns))
                            for side in "ab")
             differing = sum((F.bit_count(F.col(f"p{k}_a").bitwiseXOR(F.col(f"p{k}_b"))) for k in range(PARITY_WORDS)), F.lit(0))
             possible = (100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
-            pairs = left.join(right, (left["run"] == right["run"]) & (F.col("id_a") < F.col("id_b")) & (F.col("component_id_a") != F.col("component_id_b")) & possible)
+            apart = (F.col("id_a") < F.col("id_b")) & (F.col("component_id_a") != F.col("component_id_b"))
+            met_before = F.array_min(F.array_intersect("lowest_a", "lowest_b")) < left["run"]  # the pair comes from that list
+            pairs = left.join(right, (left["run"] == right["run"]) & apart & possible & ~F.coalesce(met_before, F.lit(False)))
             pairs = pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
         found = stored(confirmed(pairs), "confirmed")
         links = found if links is None else links.union(found)
