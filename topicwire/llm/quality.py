@@ -15,11 +15,11 @@ from .tables import WORD, bind, shingle_hashes, stored, words
 
 #: Measures with an adaptive limit, and the least spread that is taken for each.
 MEASURES = {
-    "symbols_per_word": (F.col("n_symbols") / F.col("n_words"), 0.1),
-    "repeated_share": (F.col("n_repeat_words") / F.col("n_words"), 0.1),
-    "repeated_lines_per_word": (F.col("n_dup_lines") / F.col("n_words"), 0.03),
-    "capitals_per_word": (F.col("n_capitals") / F.col("n_words"), 0.25),
-    "word_length": (F.col("word_chars") / F.col("n_words"), 1.0),
+    "symbols_per_word": ("n_symbols / n_words", 0.1),
+    "repeated_share": ("n_repeat_words / n_words", 0.1),
+    "repeated_lines_per_word": ("n_dup_lines / n_words", 0.03),
+    "capitals_per_word": ("n_capitals / n_words", 0.25),
+    "word_length": ("word_chars / n_words", 1.0),
 }
 SPREADS = 4.0  # a text may lie so many spreads above the upper quartile
 LEAST_ROWS = 200  # groups with fewer texts take their language's limits
@@ -71,7 +71,7 @@ def judged(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = stored(measured.drop("_text").withColumn("base_failed", failed), "quality")
 
-    usable = measured.where("n_words > 0").withColumns({name: value for name, (value, _) in MEASURES.items()})
+    usable = measured.where("n_words > 0").withColumns({name: F.expr(value) for name, (value, _) in MEASURES.items()})
     groups = usable.groupBy("_lang", "_source").agg(F.count("*").alias("_rows"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES))
     groups = stored(groups, "quality-sketches")
     by_lang = groups.groupBy("_lang").agg(*(F.kll_merge_agg_double(m).alias(f"{m}_lang") for m in MEASURES))
@@ -84,6 +84,6 @@ def judged(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
 
     limits = groups.select(F.col("_lang").alias("_l"), F.col("_source").alias("_s"), *map(limit, MEASURES))
     joined = measured.join(limits, F.col("_lang").eqNullSafe(F.col("_l")) & F.col("_source").eqNullSafe(F.col("_s")), "left")
-    within = reduce(Column.__and__, (value <= F.col(f"{name}_limit") for name, (value, _) in MEASURES.items()))
+    within = reduce(Column.__and__, (F.expr(value) <= F.col(f"{name}_limit") for name, (value, _) in MEASURES.items()))
     return joined.select(key, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "n_capitals",
                          F.when(F.col("base_failed"), False).otherwise(within).alias("kept"))
