@@ -21,7 +21,7 @@ def test_cleaning_runs_without_python(spark, sf001):
 def test_trend_report_has_no_single_partition_window(spark, sf001):
     plan = _plan(reports.topic_trend_report(spark, sf001))
     assert "SinglePartition" not in plan
-    assert "rangepartitioning" in plan
+    assert "hashpartitioning(__seg" in plan  # windows over stored ranges, never over a whole export
 
 
 def test_vocabulary_ranks_only_terms_that_can_make_the_cut(spark, sf001):

@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 #: One printed (word, score) pair: the word in single or double quotes, then the number.
-TERM_PAIR = r"""\(\s*(['"])(.*?)\1\s*,\s*([^)]*?)\s*\)"""
+TERM_PAIR = r"""(?s)\(\s*(['"])(.*?)\1\s*,\s*([^)]*?)\s*\)"""
+
+#: A bracketed list, and a decimal number with an optional exponent.
+LIST = r"(?s)^\s*\[(.*)\]\s*$"
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -23,8 +27,11 @@ def parse_weights(text: Column | str) -> Column:
     ``[]`` gives an empty array; null text, or text that is not a bracketed
     list of numbers, gives null.
     """
-    parsed = F.from_json(_col(text), "array<double>")
-    return F.when(~F.exists(parsed, lambda x: x.isNull()), parsed)
+    inside = F.trim(F.regexp_extract(_col(text), LIST, 1))
+    items = F.transform(F.split(inside, ","), lambda item: F.regexp_replace(item, r"^\s+|\s+$", ""))
+    parsed = F.when(inside == "", F.array().cast("array<double>")).when(
+        F.forall(items, lambda item: item.rlike(NUMBER)), F.transform(items, lambda item: item.try_cast("double")))
+    return F.when(_col(text).rlike(LIST), parsed)
 
 
 def format_weights(weights: Column | str) -> Column:
@@ -72,11 +79,9 @@ def zip_pairs(words: Column | str, scores: Column | str) -> Column:
 
 
 def _quoted(word: Column) -> Column:
-    """A word quoted the way Python prints a string in a tuple."""
+    """A word in quotes, itself unchanged: double quotes if it holds a single one and no double one."""
     use_double = F.contains(word, F.lit("'")) & ~F.contains(word, F.lit('"'))
-    escaped = F.regexp_replace(F.regexp_replace(word, r"\\", r"\\\\"), "'", r"\\'")
-    return F.when(use_double, F.concat(F.lit('"'), word, F.lit('"'))) \
-        .otherwise(F.concat(F.lit("'"), escaped, F.lit("'")))
+    return F.when(use_double, F.concat(F.lit('"'), word, F.lit('"'))).otherwise(F.concat(F.lit("'"), word, F.lit("'")))
 
 
 def print_pairs(pairs: Column | str) -> Column:

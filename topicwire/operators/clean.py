@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions import text as tx
-from .lexicon import JoinLemmatizer, Lemmatizer, collect_reference_words, lemmatizer_from_tables
+from .lexicon import MAX_REFERENCE_ENTRIES, JoinLemmatizer, JoinStopWords, Lemmatizer, collect_reference_words, lemmatizer_from_tables
 
 MIN_TOKEN_LENGTH = 4
 
@@ -22,18 +22,31 @@ class Cleaner:
     """Reference lists for cleaning: the lemmatiser and the stop-word set."""
 
     lemmatizer: Lemmatizer | JoinLemmatizer
-    stop_words: tuple[str, ...]
+    stop_words: tuple[str, ...] | JoinStopWords
     min_length: int = MIN_TOKEN_LENGTH
 
     @classmethod
     def from_tables(cls, lexicon: DataFrame, exceptions: DataFrame, stop_words: DataFrame,
                     lists: list[str] | None = None, min_length: int = MIN_TOKEN_LENGTH,
-                    tie_break: str = "codepoint") -> "Cleaner":
-        """Builds a cleaner; ``lists`` picks stop-word lists by name (default: all)."""
+                    tie_break: str = "codepoint", limit: int = MAX_REFERENCE_ENTRIES) -> "Cleaner":
+        """Builds a cleaner; ``lists`` picks stop-word lists by name (default: all).
+
+        More than ``limit`` stop words stay a table and are taken out with a join.
+        """
         if lists is not None:
             stop_words = stop_words.where(F.col("list_name").isin(lists))
-        return cls(lemmatizer_from_tables(lexicon, exceptions, tie_break),
-                   tuple(collect_reference_words(stop_words, "word")), min_length)
+        words = stop_words.select("word").where(F.col("word").isNotNull()).distinct()
+        try:
+            listed = tuple(collect_reference_words(words, "word", limit))
+        except ValueError:
+            listed = JoinStopWords(words.select(F.col("word").alias("token")))
+        return cls(lemmatizer_from_tables(lexicon, exceptions, tie_break), listed, min_length)
+
+    def without_stop_words(self, df: DataFrame, tokens: str, out: str) -> DataFrame:
+        """``df`` with ``out``, the tokens that are no stop words."""
+        if isinstance(self.stop_words, JoinStopWords):
+            return self.stop_words.apply(df, tokens, out)
+        return df.withColumn(out, tx.remove_stop_words(tokens, list(self.stop_words)))
 
 
 def clean_tokens(df: DataFrame, cleaner: Cleaner, text: str = "text", out: str = "tokens") -> DataFrame:
@@ -41,6 +54,6 @@ def clean_tokens(df: DataFrame, cleaner: Cleaner, text: str = "text", out: str =
     tmp = "__raw_tokens"
     staged = df.withColumn(tmp, tx.tokenize(tx.normalize(text)))
     staged = cleaner.lemmatizer.apply(staged, tmp, tmp)
-    staged = staged.withColumn(
-        tmp, tx.min_token_length(tx.remove_stop_words(tmp, list(cleaner.stop_words)), cleaner.min_length))
+    staged = cleaner.without_stop_words(staged, tmp, tmp)
+    staged = staged.withColumn(tmp, tx.min_token_length(tmp, cleaner.min_length))
     return staged.withColumn(out, F.col(tmp)).withColumn("cleaned_text", tx.join_tokens(tmp)).drop(tmp)

@@ -175,6 +175,23 @@ class JoinLemmatizer:
         return joined.select(*df.columns, *([out] if out not in df.columns else []))
 
 
+@dataclass(frozen=True)
+class JoinStopWords:
+    """Stop words too many to write into a plan, taken out with a join."""
+
+    words: DataFrame
+
+    def apply(self, df: DataFrame, tokens: str, out: str) -> DataFrame:
+        """``df`` with ``out``, the ``tokens`` that are no stop words, order and repeats kept."""
+        rid = "__row_id"
+        rows = df.withColumn(rid, F.monotonically_increasing_id()).checkpoint()
+        left = rows.select(rid, F.posexplode(tokens).alias("pos", "token")).join(self.words, "token", "left_anti")
+        left = left.groupBy(rid).agg(F.array_sort(F.collect_list(F.struct("pos", "token"))).alias("__items"))
+        kept = F.coalesce(F.transform("__items", lambda x: x["token"]), F.array().cast("array<string>"))
+        joined = rows.join(left, rid, "left").withColumn(out, F.when(F.col(tokens).isNotNull(), kept))
+        return joined.select(*df.columns, *([out] if out not in df.columns else []))
+
+
 def lemmatizer_from_tables(lexicon: DataFrame, exceptions: DataFrame, tie_break: str = "codepoint",
                            limit: int = MAX_IN_PLAN_ENTRIES):
     """A ``Lemmatizer`` when the lexicon fits in a plan, else a ``JoinLemmatizer``."""

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from ..session import checkpoint_root
+
 _SEG = "__seg"
 _UID = "__uid"
 _RN = "__rn"
@@ -29,7 +31,9 @@ def _segments(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Col
         n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = df.withColumn(_UID, F.monotonically_increasing_id())
     keys = [F.col(c).asc_nulls_first() for c in partition_by] + list(order_by) + [F.col(_UID).asc()]
-    return tagged.repartitionByRange(max(1, n), *keys).withColumn(_SEG, F.spark_partition_id())
+    ranges = tagged.repartitionByRange(max(1, n), *keys).withColumn(_SEG, F.spark_partition_id())
+    checkpoint_root(spark)
+    return ranges.checkpoint()  # range limits are sampled, so every branch must read the same ranges
 
 
 def _local_window(partition_by: Sequence[str], order_by: Sequence[Column]) -> Window:

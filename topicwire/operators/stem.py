@@ -35,8 +35,11 @@ def _is_consonant(w: str, i: int) -> bool:
     ch = w[i]
     if ch in "aeiou":
         return False
-    if ch == "y":
-        return i == 0 or not _is_consonant(w, i - 1)
+    if ch == "y":  # in a run of y, consonants and vowels take turns
+        start = i
+        while start and w[start - 1] == "y":
+            start -= 1
+        return (start == 0 or w[start - 1] in "aeiou") == ((i - start) % 2 == 0)
     return True
 
 

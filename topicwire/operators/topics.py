@@ -28,11 +28,15 @@ DOCS_PER_PARTITION = 2_000
 
 @dataclass
 class TopicModel:
-    """A fitted model with the vocabulary it was fitted on and its laid-out corpus."""
+    """A fitted model with the vocabulary it was fitted on and its laid-out corpus.
 
-    model: LDAModel
+    A corpus without any term has no model: its documents weigh 0 on every topic,
+    and its topics have no terms.
+    """
+
+    model: LDAModel | None
     terms: list[str]
-    vectorizer: CountVectorizerModel
+    vectorizer: CountVectorizerModel | None
     idf: object
     k: int
     corpus: DataFrame | None = None
@@ -78,6 +82,8 @@ def fit_topics(corpus: DataFrame, key: Sequence[str], tokens: str = "tokens", k:
             laid_out = laid_out.coalesce(wanted)
     vocab = vocabulary(term_counts(laid_out, key, tokens), size).select("term_id", "term")
     terms = [r.term for r in vocab.orderBy("term_id").select("term").collect()]
+    if not terms:
+        return TopicModel(None, [], None, None, k, laid_out, vocab)
     cv, idf_model = featurize(laid_out, terms, tokens)
     vectors = idf_model.transform(cv.transform(laid_out))
     col = "features" if features == "tfidf" else "counts"
@@ -100,15 +106,24 @@ def infer_topics(tm: TopicModel, corpus: DataFrame | None = None, tokens: str =
     """
     docs = corpus if corpus is not None else tm.corpus
     others = [c for c in docs.columns if c != tokens]
+    if tm.model is None:
+        return docs.select(*others, F.array_repeat(F.lit(0.0), tm.k).alias("weights"))
     vectors = tm.idf.transform(tm.vectorizer.transform(docs))
     col = "features" if features == "tfidf" else "counts"
     scored = tm.model.transform(vectors.select(*others, F.col(col).alias("features")))
     return scored.select(*others, vector_to_array("topicDistribution").alias("weights"))
 
 
+def _described(tm: TopicModel, n: int) -> DataFrame:
+    """The ``n`` heaviest term ids of each topic with their weights; no rows without a model."""
+    if tm.model is None:
+        return tm.corpus.sparkSession.createDataFrame([], "topic int, termIndices array<int>, termWeights array<double>")
+    return tm.model.describeTopics(n)
+
+
 def topic_term_weights(tm: TopicModel) -> DataFrame:
     """Every topic's weight on every vocabulary term: ``topic``, ``term_id``, ``term``, ``weight``."""
-    described = tm.model.describeTopics(len(tm.terms))
+    described = _described(tm, len(tm.terms))
     vocab = tm.vocab
     long = described.select(F.col("topic").cast("int").alias("topic"),
                             F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("rank", "tw")) \
@@ -120,7 +135,7 @@ def topic_term_weights(tm: TopicModel) -> DataFrame:
 def top_terms(tm: TopicModel, n: int = 10) -> DataFrame:
     """The ``n`` heaviest terms of each topic: ``topic_id``, ``pairs`` of (word, score), heaviest first."""
     vocab = tm.vocab.withColumnRenamed("term", "word")
-    described = tm.model.describeTopics(n)
+    described = _described(tm, n)
     long = described.select(F.col("topic").cast("int").alias("topic_id"),
                             F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("rank", "tw")) \
         .select("topic_id", "rank", F.col("tw.termIndices").cast("int").alias("term_id"),

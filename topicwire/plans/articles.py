@@ -79,8 +79,7 @@ def wordnet_lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lemmas without stop words (both lists), order and repeats kept."""
-    c = cleaner(spark, data_dir)
-    return _lemmas(spark, data_dir).select(*ROW, tx.remove_stop_words("lemmas", list(c.stop_words)).alias("tokens"))
+    return cleaner(spark, data_dir).without_stop_words(_lemmas(spark, data_dir), "lemmas", "tokens").select(*ROW, "tokens")
 
 
 def min_token_length(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..functions.dates import parse_date
@@ -14,9 +12,6 @@ from ..operators.ordering import forward_fill
 from ..sources.store import LATEST_ORDER, latest_versions
 from ..sources.tables import read_table
 
-_cleaners: dict[tuple[str, str, str], Cleaner] = {}
-_lock = threading.Lock()
-
 ARTICLE_KEY = ["source", "url"]
 
 
@@ -25,17 +20,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def cleaner(spark: SparkSession, data_dir: str, tie_break: str = "codepoint") -> Cleaner:
-    """The cleaning lists of ``data_dir``: lexicon, irregular forms and stop words (both lists).
-
-    They are read once per session and folder.
-    """
-    key = (spark.sparkContext.applicationId, data_dir, tie_break)
-    with _lock:
-        if key not in _cleaners:
-            _cleaners[key] = Cleaner.from_tables(
-                table(spark, data_dir, "lexicon"), table(spark, data_dir, "lemma_exceptions"),
-                table(spark, data_dir, "stop_words"), tie_break=tie_break)
-        return _cleaners[key]
+    """The cleaning lists of ``data_dir`` as they are now: lexicon, irregular forms and stop words (both lists)."""
+    return Cleaner.from_tables(table(spark, data_dir, "lexicon"), table(spark, data_dir, "lemma_exceptions"),
+                               table(spark, data_dir, "stop_words"), tie_break=tie_break)
 
 
 def headlines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from ..schemas import HEADLINES
 from ..session import table_path, work_path
 from ..sources import exports as ex
 from ..sources.feeds import collect_headlines as collect, flatten_feed, read_landed
-from ..sources.store import ArticleStore, KeyedArticleStore
+from ..sources.store import from_folder, to_folder, ArticleStore, KeyedArticleStore
 from ..sources.tables import article_scan as scan
 from .common import corpus, exports, headlines, table
 from .reports import wide_report
@@ -73,9 +73,10 @@ def clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_path(spark, "corpus")
     docs = corpus(spark, data_dir).select("source", "url", "batch_id", "publishedat", "published_date",
                                           "cleaned_text", "tokens", "n_tokens")
-    docs.write.mode("errorifexists").partitionBy("source").parquet(path)
+    docs.withColumn("source", to_folder("source")).hint("rebalance", "source") \
+        .write.mode("errorifexists").partitionBy("source").parquet(path)
     back = spark.read.schema(docs.schema).parquet(path)
-    return back.select(*docs.columns)
+    return back.select(*docs.columns).withColumn("source", from_folder("source"))
 
 
 def validate_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,8 @@ def validate_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_path(spark, "validated")
     checked = checked.checkpoint()
     quarantine_rows(checked).write.mode("errorifexists").parquet(f"{root}/quarantine")
-    clean_rows(checked).write.mode("errorifexists").partitionBy("source").parquet(f"{root}/checked")
+    clean_rows(checked).withColumn("source", to_folder("source")).hint("rebalance", "source") \
+        .write.mode("errorifexists").partitionBy("source").parquet(f"{root}/checked")
     return problem_counts(checked).select("source", "problem", "n_rows")
 
 

@@ -9,10 +9,9 @@ Exports are written as many files, one folder per category (and topic);
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from ..functions.weights import format_weights, print_pairs
 from ..schemas import ARTICLE_CSV, DOC_TOPICS_CSV, TOPIC_COLUMNS, TOPIC_TERMS_CSV
@@ -20,11 +19,23 @@ from ..schemas import ARTICLE_CSV, DOC_TOPICS_CSV, TOPIC_COLUMNS, TOPIC_TERMS_CS
 #: CSV options under which every string value reads back unchanged.
 TEXT_CSV = {
     "quote": '"', "escape": '"', "nullValue": "\\N", "encoding": "UTF-8",
-    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "lineSep": "\n",
 }
 READ_CSV = {**TEXT_CSV, "multiLine": "true", "mode": "FAILFAST"}
 
 
+def _marked(text: Column, back: bool = False) -> Column:
+    """A text that looks like the null mark gets one more backslash; ``back`` takes it off again."""
+    if back:
+        return F.when(text.rlike(r"^\\\\+N$"), F.substring(text, 2, 2147483647)).otherwise(text)
+    return F.when(text.rlike(r"^\\+N$"), F.concat(F.lit("\\"), text)).otherwise(text)
+
+
+def _texts(df: DataFrame, back: bool = False, besides: Sequence[str] = ()) -> DataFrame:
+    """``df`` with every text column marked, or unmarked, but those in ``besides``."""
+    return df.withColumns({c: _marked(F.col(c), back) for c, kind in df.dtypes if kind == "string" and c not in besides})
+
+
 def _writer(df: DataFrame, partition_by: Sequence[str], single_file: bool, header: bool,
             spread_by: Sequence[str] = ()):
     if single_file:
@@ -33,7 +44,7 @@ def _writer(df: DataFrame, partition_by: Sequence[str], single_file: bool, heade
         # Spread the write over the cluster, however few partitions the input has.
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         df = df.repartition(n, *partition_by, *spread_by)
-    w = df.write.mode("errorifexists").options(**TEXT_CSV).option("header", str(header).lower())
+    w = _texts(df, besides=partition_by).write.mode("errorifexists").options(**TEXT_CSV).option("header", str(header).lower())
     return w.partitionBy(*partition_by) if partition_by else w
 
 
@@ -51,7 +62,7 @@ def write_doc_topics(df: DataFrame, path: str, weights: str = "weights", single_
 def read_doc_topics(spark: SparkSession, path: str, partition_by: Sequence[str] = ("category",)) -> DataFrame:
     """Every file of a document-topic export folder, columns named and typed."""
     schema = _with_partitions(DOC_TOPICS_CSV, [(p, T.StringType()) for p in partition_by])
-    return spark.read.schema(schema).options(**READ_CSV).csv(path)
+    return _texts(spark.read.schema(schema).options(**READ_CSV).csv(path), back=True, besides=partition_by)
 
 
 def write_topic_terms(df: DataFrame, path: str, pairs: str = "pairs", single_file: bool = False,
@@ -64,7 +75,7 @@ def write_topic_terms(df: DataFrame, path: str, pairs: str = "pairs", single_fil
 def read_topic_terms(spark: SparkSession, path: str, partition_by: Sequence[str] = ("category",)) -> DataFrame:
     """Every file of a topic-term export folder: topic id and printed pairs."""
     schema = _with_partitions(TOPIC_TERMS_CSV, [(p, T.StringType()) for p in partition_by])
-    return spark.read.schema(schema).options(**READ_CSV).csv(path)
+    return _texts(spark.read.schema(schema).options(**READ_CSV).csv(path), back=True, besides=partition_by)
 
 
 def write_article_csv(df: DataFrame, path: str) -> None:
@@ -73,7 +84,7 @@ def write_article_csv(df: DataFrame, path: str) -> None:
 
 
 def read_article_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ARTICLE_CSV).options(**READ_CSV).csv(path)
+    return _texts(spark.read.schema(ARTICLE_CSV).options(**READ_CSV).csv(path), back=True)
 
 
 def write_report(df: DataFrame, path: str, partition_by: Sequence[str] = ("category",)) -> None:
@@ -92,33 +103,21 @@ def read_report(spark: SparkSession, path: str, types: dict[str, str],
                 partitions: dict[str, str] | None = None) -> DataFrame:
     """Report CSV files with a header, columns matched by name whatever their order, then cast.
 
-    Spark's CSV reader matches columns by position, so files are grouped by
-    their header line first: one distributed pass over the text finds the
-    header of each file (a line made only of known column names), then each
-    group of files is read with its own column order and all are unioned.
-    Partition folder names (``category=...``) are read as the given types.
+    The first record of each file is its header, and only that. Headers stay a
+    table, joined to the other records of their file, so any number of files can be
+    read. Partition folder names (``category=...``) are read as the given types; a
+    column that a file lacks is null there.
     """
-    names = list(types)
-    known = "|".join(re.escape(n) for n in names)
-    header_line = f"^({known})(,({known}))*$"
-    headers = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value") \
-        .where(F.col("value").rlike(header_line)).distinct().collect()
-    groups: dict[str, list[str]] = {}
-    for row in headers:
-        groups.setdefault(row.value, []).append(row.file)
     parts = partitions or {}
-    out = None
-    for header, files in sorted(groups.items()):
-        order = header.split(",")
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in order]
-                              + [T.StructField(p, T.StringType()) for p in parts])
-        df = spark.read.schema(schema).options(**READ_CSV).option("header", "true") \
-            .option("basePath", path).csv(sorted(files))
-        df = df.select(*[F.col(p).cast(t).alias(p) for p, t in parts.items()],
-                       *[(F.col(c) if c in order else F.lit(None)).cast(t).alias(c) for c, t in types.items()])
-        out = df if out is None else out.unionByName(df)
-    if out is None:
-        fields = [T.StructField(p, T.StringType()) for p in parts] + [T.StructField(c, T.StringType()) for c in types]
-        out = spark.createDataFrame([], T.StructType(fields)).select(
-            *[F.col(p).cast(t) for p, t in parts.items()], *[F.col(c).cast(t) for c, t in types.items()])
-    return out
+    places = [f"_c{k}" for k in range(len(types))]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*places, *parts]])
+    records = spark.read.schema(schema).options(**READ_CSV).option("mode", "PERMISSIVE").option("header", "false").csv(path) \
+        .select(*parts, F.array(*places).alias("_values"), F.col("_metadata.file_path").alias("_file"),
+                F.monotonically_increasing_id().alias("_at"))
+    headers = records.groupBy("_file").agg(F.min("_at").alias("_first"), F.min_by("_values", "_at").alias("_names"))
+    rows = records.join(headers, "_file").where(F.col("_at") > F.col("_first"))
+
+    def value(name: str) -> Column:
+        return _marked(F.get("_values", (F.array_position("_names", name) - 1).cast("int")), back=True)
+
+    return rows.select(*[F.col(p).cast(t).alias(p) for p, t in parts.items()], *[value(c).cast(t).alias(c) for c, t in types.items()])

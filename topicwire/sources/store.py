@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from ..schemas import HEADLINES
 
@@ -29,6 +29,19 @@ KNOWN_FIELDS = {f.name: f for f in HEADLINES.fields} | {
 LATEST_ORDER = ["batch_id", "fetched_at", "title", "description", "author", "publishedat", "urltoimage"]
 
 
+def to_folder(column: str) -> Column:
+    """A text as partition value: an empty one, which folders can't name, becomes ``~``.
+
+    Texts of tildes only get one more, so every value reads back unchanged.
+    """
+    return F.when(F.col(column).rlike("^~*$"), F.concat(column, F.lit("~"))).otherwise(F.col(column))
+
+
+def from_folder(column: str) -> Column:
+    """The text that ``to_folder`` was given."""
+    return F.when(F.col(column).rlike("^~+$"), F.expr(f"substr(`{column}`, 2)")).otherwise(F.col(column))
+
+
 class ArticleStore:
     """An append-only article table, partitioned by outlet."""
 
@@ -37,8 +50,13 @@ class ArticleStore:
         self.spark, self.path, self.columns, self.partition_by = spark, path, list(columns), partition_by
 
     def append(self, rows: DataFrame) -> None:
-        """Adds rows; rows already stored are never touched."""
-        rows.select(*self.columns).write.mode("append").partitionBy(self.partition_by).parquet(self.path)
+        """Adds rows; rows already stored are never touched.
+
+        Rows are dealt by outlet first, so small outlets get one file each and only a
+        large one is split.
+        """
+        rows = rows.select(*self.columns).withColumn(self.partition_by, to_folder(self.partition_by))
+        rows.hint("rebalance", self.partition_by).write.mode("append").partitionBy(self.partition_by).parquet(self.path)
 
     def schema(self) -> T.StructType:
         """Declared types of the stored columns, so folder names are never type-guessed."""
@@ -56,7 +74,7 @@ class ArticleStore:
             if "PATH_NOT_FOUND" not in str(e):
                 raise
             df = self.spark.createDataFrame([], declared)
-        return df.select(*self.columns)
+        return df.select(*self.columns).withColumn(self.partition_by, from_folder(self.partition_by))
 
 
 class KeyedArticleStore:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import FEED_RESPONSE
 from ..sources.feeds import FEED_ROW_COLUMNS, flatten_feed
-from ..sources.store import ArticleStore, KeyedArticleStore, latest_versions
+from ..sources.store import ArticleStore, KeyedArticleStore, latest_versions, to_folder
 
 #: Version order of the streaming keyed store: run, fetch time, then the response and position.
 STREAM_ORDER = ["batch_id", "fetched_at", "response_id", "position"]
@@ -31,9 +31,11 @@ def landed_stream(spark: SparkSession, landing: str, fmt: str = "parquet", patte
     """Feed responses landing anywhere below ``landing`` as a stream, with the declared schema.
 
     Landings may sit in sub-folders (one per collection run, say); files are
-    looked up recursively and ``pattern`` picks them by file name.
+    looked up recursively and ``pattern`` picks them by file name. A file's age
+    never matters: copies may keep an old modification time.
     """
-    reader = spark.readStream.schema(FEED_RESPONSE).format(fmt).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(FEED_RESPONSE).format(fmt).option("recursiveFileLookup", "true") \
+        .option("maxFileAge", "36500d")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
@@ -49,7 +51,8 @@ def ingest_feed_stream(spark: SparkSession, landing: str, article_table: str, ch
     ``max_files_per_trigger`` bounds each micro-batch; a run still processes
     everything landed before it started.
     """
-    rows = flatten_feed(landed_stream(spark, landing, fmt, pattern, max_files_per_trigger))
+    rows = flatten_feed(landed_stream(spark, landing, fmt, pattern, max_files_per_trigger)) \
+        .withColumn("source", to_folder("source"))
     query = (rows.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint).partitionBy("source")
              .trigger(availableNow=True).start(article_table))
