@@ -93,7 +93,7 @@ def document_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capaci
     """
     pieces = docs.select(F.col(key), token_pieces(docs, vocabulary, end_id, capacity, text).alias("_pieces"))
     first = F.octet_length(F.col("_pieces")[0]) / 4
-    pieces = pieces.select(key, first.cast("long").alias("_first"), F.posexplode("_pieces").alias("piece", "tokens"))
+    pieces = pieces.select(key, first.cast("long").alias("_first"), F.posexplode_outer("_pieces").alias("piece", "tokens"))
     start = F.when(F.col("piece") == 0, 0).otherwise(F.col("_first") + (F.col("piece") - 1) * capacity)
     return pieces.select(key, "piece", start.cast("long").alias("start"),
                          (F.octet_length("tokens") / 4).cast("long").alias("length"), "tokens")
