@@ -65,7 +65,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     sets = stored(sets, "equal-sets")
     run_length = max(1, percent // (100 - percent)) if percent < 100 else RETAINED
     runs = sketches.join(sets.select(F.col("first").alias("id")), "id", "left_semi") \
-        .select("id", F.explode(_runs(F.col("sketch"), F.col("n") <= RETAINED, run_length)).alias("run")).repartition("run")
+        .select("id", F.explode_outer(_runs(F.col("sketch"), F.col("n") <= RETAINED, run_length)).alias("run")).repartition("run")
     shared = runs.groupBy("run").agg(F.min("id").alias("_least"), F.max("id").alias("_most")).where("_least < _most")
     lists = stored(runs.join(shared.select("run"), "run"), "lists")
     listed = docs.join(lists.select("id").distinct(), "id", "left_semi")
