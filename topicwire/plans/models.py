@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.dates import parse_date
+from ..functions.weights import parse_weights
 from ..operators import aggregates as agg
 from ..operators.features import (VOCABULARY_SIZE, counts_in_vocabulary, idf as idf_of, term_counts as counts_of,
                                   tfidf as tfidf_of, vocabulary as vocab_of)
@@ -21,6 +22,7 @@ from ..operators.select import source_filter
 from ..operators.topics import DEFAULT_SEED, N_TOPICS, fit_topics, infer_topics, top_terms, topic_term_weights
 from ..session import work_path
 from ..sources.exports import read_doc_topics, write_doc_topics, write_topic_terms
+from ..sources.store import to_folder
 from .common import categories, category_sources, corpus, headlines
 
 KEY = ["source", "url"]
@@ -125,37 +127,43 @@ def fit_category(docs: DataFrame, out_dir: str | None = None, single_file: bool
 
 
 def topic_model_export(spark: SparkSession, data_dir: str, category: str = "science",
-                       single_file: bool = True, seed: int = DEFAULT_SEED) -> DataFrame:
-    """One category's model job: fit, write both exports, return the document-topic rows read back."""
+                       single_file: bool = False, seed: int = DEFAULT_SEED) -> DataFrame:
+    """One category's model job: fit, write both exports, return the document-topic rows read back.
+
+    Exports are many files; ``single_file`` asks for one, which a single task then writes.
+    """
     sources = category_sources(spark, data_dir, category)
     docs = corpus(spark, data_dir, source_filter(headlines(spark, data_dir), sources))
     out = work_path(spark, f"model-{category}")
     fit_category(docs, out, single_file, seed)
     back = read_doc_topics(spark, f"{out}/doc_topics", partition_by=())
-    from ..functions.weights import parse_weights
     return _weights_long(back.withColumn("weights", parse_weights("probs")), ["doc_id", "source", "publishedat"]) \
         .select("doc_id", "source", "publishedat", "topic", "weight")
 
 
 def technology_topic_export(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The model job for the technology outlets, exports written as many files."""
-    return topic_model_export(spark, data_dir, "technology", single_file=False, seed=seed)
+    """The model job for the technology outlets."""
+    return topic_model_export(spark, data_dir, "technology", seed=seed)
 
 
 def _per_category(spark: SparkSession, data_dir: str, task, parallel: int = 8) -> list[DataFrame]:
     """Runs ``task(category, docs)`` for every outlet category, concurrently.
 
-    The corpus is cleaned once: the documents labelled with their categories
-    are written to the shared folder and each task reads its own part. Each
+    The corpus is cleaned once: the documents are written to the shared
+    folder with one folder per category, and each task reads only its own. Each
     fit is a distributed job of its own; running them side by side keeps
     the cluster busy between the many small jobs of an EM iteration.
     """
-    pairs = categories(spark, data_dir)
-    names = sorted(r.category for r in pairs.select("category").distinct().collect())
-    labelled = corpus(spark, data_dir).join(pairs, "source").checkpoint()
+    pairs = categories(spark, data_dir).withColumn("_folder", to_folder("category"))
+    folders = {r.category: r._folder for r in pairs.select("category", "_folder").distinct().collect()}
+    labelled = corpus(spark, data_dir).join(pairs.drop("category"), "source")
+    path = work_path(spark, "category-corpus")
+    labelled.hint("rebalance", "_folder").write.partitionBy("_folder").parquet(path)
+    stored = spark.read.schema(labelled.schema).parquet(path)
+    names = sorted(folders)
 
     def one(name: str) -> DataFrame:
-        return task(name, labelled.where(F.col("category") == name).drop("category"))
+        return task(name, stored.where(F.col("_folder") == folders[name]).drop("_folder"))
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(names)))) as pool:
         return list(pool.map(one, names))
