@@ -101,8 +101,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
             pairs = left.join(right, (left["run"] == right["run"]) & apart & possible & ~F.coalesce(met_before, F.lit(False)))
             pairs = pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
         found = stored(confirmed(pairs), "confirmed")
-        links = found if links is None else links.union(found)
-        merged = connected(links)
+        if found.isEmpty():
+            continue
+        merged = connected(found if links is None else links.union(found))
+        links = merged.select(F.col("id").alias("a"), F.col("component_id").alias("b"))  # joins the same texts with fewer links
         groups = stored(full.select("id").join(merged, "id", "left").select("id", F.coalesce("component_id", "id").alias("component_id")), "groups")
 
     members = sketches.select("id", "n", "h1", "h2").join(sets, ["n", "h1", "h2"], "left")
