@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import table_path, work_path
-from . import language, merges, near_duplicates, packing, personal_data, quality, secrets, shards
+from . import language, licenses, merges, near_duplicates, packing, personal_data, quality, secrets, shards
 from .tokens import with_decoded, with_token_ids
 
 SEQUENCE_TOKENS = 1024
@@ -39,6 +39,17 @@ def detect_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.with_language(docs.select("doc_id", "text"), network).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses that each text names or quotes, so that texts can be used as their terms allow.
+
+    Columns: doc_id, n_licenses (places), licenses (different ones, by name), spans (license:start:end by start).
+    """
+    found = licenses.with_licenses(documents(spark, data_dir).select("doc_id", "text"), licenses="found")
+    spans = F.transform("found", lambda s: F.struct(s["license"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    return found.select("doc_id", F.size("found").cast("long").alias("n_licenses"),
+                        F.array_join(F.array_sort(F.array_distinct("found.license")), ",").alias("licenses"), _written(spans).alias("spans"))
+
+
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of every text, and whether it passes the fixed and the adaptive quality rules."""
     return quality.judged(documents(spark, data_dir))
