@@ -10,12 +10,12 @@ from .tables import stored
 def connected(links: DataFrame) -> DataFrame:
     """``id`` and ``component_id``, the smallest id reachable over the links ``a``-``b``.
 
-    Each round joins every id's larger neighbours to its smallest one, then its
-    smaller neighbours likewise. Both steps keep components as they are and halve
-    long chains, until every id hangs on the smallest of its component.
+    Only ids that reach a smaller one have a row. Each round joins every id's larger
+    neighbours to its smallest one, then its smaller neighbours likewise. Both steps
+    keep components as they are and halve long chains, until every id hangs on the
+    smallest of its component.
     """
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("to")).distinct()
-    links, before = stored(links, "links"), None
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("to"))
     while True:
         both = links.union(links.select("to", "id"))
         least = both.groupBy("id").agg(F.least(F.min("to"), F.col("id")).alias("_least"))
@@ -24,8 +24,7 @@ def connected(links: DataFrame) -> DataFrame:
         smaller = larger.join(least, "id").select(F.explode(F.array(F.struct("id", F.col("_least").alias("to")),
                                                                     F.struct(F.col("to").alias("id"), F.col("_least").alias("to")))).alias("_link"))
         links = stored(smaller.select("_link.*").where("id <> to").distinct(), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("id", "to").cast("decimal(38,0)"))).first()
-        if now == before:
-            return links.groupBy("id").agg(F.min("to").alias("component_id")).union(
-                links.select(F.col("to").alias("id"), F.col("to").alias("component_id")).distinct())
-        before = now
+        ends = links.select("id", F.lit(1).alias("_up")).union(links.select("to", F.lit(0)))
+        chained = ends.groupBy("id").agg(F.sum("_up").alias("_up"), F.count("*").alias("_all")).where("_up > 1 or _up = 1 and _all > 1")
+        if chained.isEmpty():  # every id has one link, to an id that has none
+            return links.withColumnRenamed("to", "component_id")
