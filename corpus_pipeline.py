@@ -14,15 +14,15 @@ from topicwire.llm import jobs, language, merges, near_duplicates, packing, qual
 from topicwire.llm.tables import stored
 from topicwire.session import work_path
 
-LEAST_SCORE = 0.5  # of the predicted language, for texts without a language label
+LEAST_SCORE = 0.5  # of the predicted language; from here on a prediction counts against a label
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops texts without letters, and unlabelled ones whose language is unclear."""
+    """Drops texts without letters, those whose language is unclear, and those in another language than their label."""
     network = language.fit_languages(docs, "doc_id")
     judged = language.with_language(docs, network)
-    clear = F.col("lang").isNotNull() | (F.col("score") >= LEAST_SCORE)
-    return judged.where((F.col("lang_pred") != language.UNDETERMINED) & clear).select(docs.columns)
+    as_labelled = F.coalesce(F.col("lang") == F.col("lang_pred"), F.lit(True))
+    return judged.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_SCORE) & as_labelled).select(docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -26,3 +26,19 @@ def test_clean_texts_stay_and_others_go(spark):
 
 def test_an_empty_table_gives_no_sequences(spark):
     assert packed_ids(spark, []) == set()
+
+
+def test_predictions_decide_for_labelled_texts_too(spark):
+    random.seed(9)
+    syllables = {"xx": ["ka", "to", "mi"], "yy": ["ble", "str", "ough"], "zz": ["één", "wij", "zu"]}
+
+    def written(lang, words=80):
+        return " ".join("".join(random.choices(syllables[lang], k=3)) for _ in range(words))
+
+    labelled = [(written(lang), lang) for _ in range(150) for lang in syllables]
+    wrong = [(written("yy"), "xx"), (written("zz"), "yy")]
+    unclear = [(" ".join(written(part, 300 // len(syllables[part][0])) for part in syllables), lang) for lang in ("xx", "yy", None)]
+    texts = labelled + [(written("xx"), None)] + wrong + unclear
+    docs = spark.createDataFrame([(n, t, lang, "s", len(t)) for n, (t, lang) in enumerate(texts)], SCHEMA)
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert kept == set(range(len(labelled) + 1))
