@@ -53,12 +53,43 @@ def test_alignment_is_in_order_and_close_to_the_best():
     ("Licensed under the Apache License, Version 1.1.", []),
     ("İ under the GNU General Public License, version 3.", [("GPL-3.0", 2, 49)]),
     ("The MIT license is short.", []),
+    ("under the terms of the GNU Lesser General Public License, version 3.0", [("LGPL-3.0", 0, 69)]),
+    ("subject to the terms of the Mozilla Public License, v. 2.0.", [("MPL-2.0", 0, 58)]),
+    ("under the terms of the Mozilla Public License, v. 1.1.", []),
+    ("# SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0\n", [("GPL-2.0", 2, 43)]),
+    ("/* SPDX-License-Identifier: (mit OR Zlib) */ under the MIT License", [("MIT", 3, 32), ("Zlib", 36, 40), ("MIT", 45, 66)]),
 ])
 def test_notices(text, expected):
     found = licenses.Scanner(licenses.standard_templates()).scan(text)
     assert [(s["license"], s["start"], s["end"]) for s in found] == expected
 
 
+GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}
+    Public License as published by the Free Software Foundation, either version {1} of the License, or (at your option)
+    any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+    even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} Public License
+    for more details."""
+
+
+@pytest.mark.parametrize("text, expected", [
+    (GNU_HEADER.format("General", 2), ["GPL-2.0"]),
+    (GNU_HEADER.format("General", "3.0"), ["GPL-3.0"]),
+    (GNU_HEADER.format("General", 4), []),
+    (GNU_HEADER.format("Affero General", 3), ["AGPL-3.0"]),
+    (GNU_HEADER.format("Affero General", 2), []),
+    (GNU_HEADER.format("Lesser General", 3), ["LGPL-3.0"]),
+    (GNU_HEADER.format("Lesser General", 2.1), ["LGPL-2.1"]),
+    (GNU_HEADER.format("House General", 3), []),
+    ("""This Source Code Form is subject to the terms of the Mozilla Public
+     * License, v. 2.0. If a copy of the MPL was not distributed with this
+     * file, You can obtain one at http://mozilla.org/MPL/2.0/.""", ["MPL-2.0"]),
+])
+def test_similar_file_headers_are_told_apart(text, expected):
+    found = licenses.Scanner(licenses.standard_templates()).scan(text)
+    assert [s["license"] for s in found] == expected
+    assert all(s["start"] == 0 and text[s["end"]:].strip("/.") == "" for s in found)
+
+
 def test_columns_of_odd_rows(spark):
     notice = "Released under the MIT License."
     texts = [None, "", " \n", "under", "under the " * 5000, "a" * 5000, notice, notice, "x " * 20000 + notice]

@@ -1,6 +1,9 @@
 """Wording of common licenses, by SPDX identifier. Lines that name the copyright holder are left out."""
 
-#: Names that follow "under" or "under the" in a notice.
+#: What stands before a license's name in a notice.
+BEFORE = ["under", "under the", "under the terms of the", "subject to the terms of the"]
+
+#: Names that follow it.
 NAMES = {
     "AGPL-3.0": ["GNU Affero General Public License version 3", "AGPL v3", "AGPLv3"],
     "Apache-2.0": ["Apache License Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
@@ -16,17 +19,30 @@ NAMES = {
     "GPL-2.0": ["GNU General Public License version 2", "GPL v2", "GPLv2"],
     "GPL-3.0": ["GNU General Public License version 3", "GPL v3", "GPLv3"],
     "ISC": ["ISC License"],
+    "LGPL-2.0": ["GNU Library General Public License version 2", "LGPL v2", "LGPLv2"],
     "LGPL-2.1": ["GNU Lesser General Public License version 2.1", "LGPL v2.1", "LGPLv2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License version 3", "LGPL v3", "LGPLv3"],
     "MIT": ["MIT License"],
     "MPL-2.0": ["Mozilla Public License version 2.0", "Mozilla Public License 2.0", "Mozilla Public License v. 2.0"],
 }
 
-_GPL_NOTICE = """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
+#: Words by which nearly equal texts differ. A copy has each phrase unchanged in at least one of its places.
+TELLING = {
+    "AGPL-3.0": ["GNU Affero", "3"],
+    "Apache-2.0": ["Apache", "2.0"],
+    "GPL-2.0": ["GNU General", "2"],
+    "GPL-3.0": ["GNU General", "3"],
+    "LGPL-2.0": ["GNU Library", "2"],
+    "LGPL-2.1": ["GNU Lesser", "2.1"],
+    "LGPL-3.0": ["GNU Lesser", "3"],
+    "MPL-2.0": ["Mozilla", "2.0"],
+}
+
+_GNU_NOTICE = """
+This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public
 License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any
-later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even
-the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for
+later version. This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even
+the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} Public License for
 more details."""
 
 _BSD_CONDITIONS = """
@@ -52,6 +68,7 @@ THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
 #: Whole texts, and the notices that go into source files.
 TEXTS = [
+    ("AGPL-3.0", _GNU_NOTICE.format(work="program", name="Affero General", version=3)),
     ("Apache-2.0", """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
 License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by
@@ -60,8 +77,8 @@ WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the
 governing permissions and limitations under the License."""),
     ("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
     ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_NAMES + _BSD_DISCLAIMER),
-    ("GPL-2.0", _GPL_NOTICE.format(version=2)),
-    ("GPL-3.0", _GPL_NOTICE.format(version=3)),
+    ("GPL-2.0", _GNU_NOTICE.format(work="program", name="General", version=2)),
+    ("GPL-3.0", _GNU_NOTICE.format(work="program", name="General", version=3)),
     ("ISC", """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
 provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS
@@ -69,6 +86,9 @@ IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDI
 MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL
 DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
 NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""),
+    ("LGPL-2.0", _GNU_NOTICE.format(work="library", name="Library General", version=2)),
+    ("LGPL-2.1", _GNU_NOTICE.format(work="library", name="Lesser General", version=2.1)),
+    ("LGPL-3.0", _GNU_NOTICE.format(work="program", name="Lesser General", version=3)),
     ("MIT", """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -79,4 +99,7 @@ this permission notice shall be included in all copies or substantial portions o
 MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT
 HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
 ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""),
+    ("MPL-2.0", """
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
 ]
