@@ -2,9 +2,10 @@
 
 The patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
 They take the longest match from the left and give up if it fails a check, so two
-numbers that follow each other can hide one another. The tagger learns from the
-patterns' finds in a sample and marks such spans one by one. All kinds hold a
-digit or an @, so its windows are laid around those characters. They overlap, and
+numbers that follow each other can hide one another. They also know only common
+written forms. The tagger learns from the patterns' finds in a sample, also
+rewritten in other forms, and marks spans one by one. Addresses in other scripts are
+read off around their @. All kinds hold a digit or an @, so its windows are laid around those characters. They overlap, and
 each span is taken from the window in which it lies most centrally.
 """
 
@@ -23,6 +24,7 @@ KINDS = ("email", "ip", "card", "phone")
 WINDOW = 96
 STEP = 48
 WINDOWS_AT_ONCE = 2048
+LONGEST = 320  # characters of an e-mail address
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -66,7 +68,7 @@ def base_spans(text: str) -> list[Span]:
 
 def _windows(text: str) -> Iterator[int]:
     """Starts of overlapping windows that cover every digit and @ with room on both sides."""
-    covered = -1
+    covered = -WINDOW
     for mark in _MARK.finditer(text):
         if mark.start() >= covered:
             start = max(0, mark.start() - STEP // 2) if covered < mark.start() - STEP else covered - STEP // 2
@@ -85,11 +87,31 @@ def _tags(spans: list[Span], start: int) -> np.ndarray:
     return tags
 
 
-def train_tagger(texts: list[str], steps: int = 400, seed: int = 3) -> Tagger | None:
+def _rewritten(kind: int, piece: str, random: np.random.Generator) -> str:
+    """A found span in another written form, mostly one that the patterns don't know; only for numbers."""
+    digits = re.sub("[^0-9]", "", piece)
+    if KINDS[kind] == "card":
+        return str(random.choice([" ", " ", "-", " - "])).join(digits[k:k + 4] for k in range(0, len(digits), 4))
+    if KINDS[kind] == "phone":
+        area, first, last = digits[-10:-7], digits[-7:-4], digits[-4:]
+        forms = ["({}) {}-{}", "({}) {} {}", "({}){}-{}", "{}-{}-{}", "{}.{}.{}", "{} {} {}", "0{}/{}{}", "0{} {}{}", "1-{}-{}-{}", "00{} {} {}"]
+        return str(random.choice(forms)).format(area, first, last)
+    return piece
+
+
+def _other_number(random: np.random.Generator) -> str:
+    """A date, time, amount or plain number, which is no personal data."""
+    a, b, c, d = (int(n) for n in random.integers(1, [2100, 13, 29, 10 ** 6]))
+    forms = [f"{a:04d}-{b:02d}-{c:02d}", f"{c:02d}.{b:02d}.{a:04d}", f"{b}/{c}/{a:04d}", f"{a:04d}-{b:02d}-{c:02d} {b:02d}:{c:02d}:{c:02d}",
+             f"{d:,}.{c:02d}", f"{d}", f"{a}{d}{d}", f"{b}.{c}", f"({a})", f"{a}-{a + b}", f"{b}, {c}, {a}"]
+    return str(random.choice(forms))
+
+
+def train_tagger(texts: list[str], steps: int = 800, seed: int = 3) -> Tagger | None:
     """Learns from the patterns' finds in ``texts``; None if there are none.
 
-    Half of the windows are put together from found spans that stand side by side,
-    the case which the patterns can't solve.
+    Half of the windows are put together from found spans that stand side by side or
+    are rewritten, the cases which the patterns can't solve, and from other numbers.
     """
     random = np.random.default_rng(seed)
     windows, tags, found, plain = [], [], [], []
@@ -110,9 +132,14 @@ def train_tagger(texts: list[str], steps: int = 400, seed: int = 3) -> Tagger |
         for _ in range(random.integers(1, 4)):
             if random.random() < 0.3:
                 kind = int(random.choice(usable))
+            if random.random() < 0.25:
+                text += _other_number(random) + " "
+                continue
             piece = by_kind[kind][random.integers(len(by_kind[kind]))]
+            if random.random() < 0.5:
+                piece = _rewritten(kind, piece, random)
             spans.append((kind, len(text), len(text) + len(piece)))
-            text += piece + " "
+            text += piece + str(random.choice([" ", " ", ", ", ". "]))
         windows.append((text + plain[random.integers(len(plain))])[:WINDOW])
         tags.append(_tags(spans, 0))
     tagger = Tagger(2 * len(KINDS) + 1)
@@ -162,15 +189,47 @@ def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
     return chosen
 
 
-_FORMS = (re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"), _IP, _CARD, _PHONE)
+_FORMS = (re.compile(r"[^\W_](?:[\w.%+-]*[\w%+-])?@[^\W_][\w-]*(?:\.[\w-]+)+"), _IP,
+          re.compile(r"[0-9](?:[\x20.-]{0,3}[0-9])++"), re.compile(r"\+?[0-9(][\x20()./0-9-]+[0-9]"))
+
+
+def whole_span(text: str, span: Span) -> Span | None:
+    """A tagged span, widened to whole words and numbers; None if its kind can't be written so."""
+    kind, start, end = span
+    inner, outer = ("._%+-", ".-") if KINDS[kind] == "email" else ("", "")
+    least, most = max(0, start - LONGEST), min(len(text), end + LONGEST)
+    while start > least and (text[start - 1].isalnum() or text[start - 1] in inner):
+        start -= 1
+    while end < most and (text[end].isalnum() or text[end] in outer and text[end + 1:end + 2].isalnum()):
+        end += 1
+    if KINDS[kind] == "phone":
+        start -= text[start:end].count("(") < text[start:end].count(")") and text[start - 1:start] == "("
+        start -= text[start - 1:start] == "+"
+    piece = text[start:end]
+    right = _FORMS[kind].fullmatch(piece) and piece.count("(") == piece.count(")") and valid(kind, piece)
+    return (kind, start, end) if right else None
+
+
+def added_spans(text: str, base: list[Span], tagged: list[Span]) -> list[Span]:
+    """Tagged spans, and addresses around any @, that are whole and new: apart from ``base``, or an address of which it has a part."""
+    tagged = sorted(tagged + [(0, at.start(), at.end()) for at in re.finditer("@", text)], key=lambda span: span[1])
+    added: list[Span] = []
+    for kind, start, end in filter(None, (whole_span(text, span) for span in tagged)):
+        met = [b for b in base if b[1] < end and start < b[2]]
+        wider = KINDS[kind] == "email" and all(k == kind and start <= s and e <= end and (s, e) != (start, end) for k, s, e in met) \
+            and not text[start:end].isascii()
+        if (not met or wider) and (not added or added[-1][2] <= start):
+            added.append((kind, start, end))
+    return added
 
 
 def with_personal_data(df: DataFrame, tagger: Tagger | None, text: str = "text") -> DataFrame:
     """Adds ``base`` and ``added``, lists of spans with kind, start and end in code points.
 
-    ``base`` are the patterns' spans by kind and start. ``added`` are the tagger's that
-    overlap none of them and have the form of their kind and pass its check. Null and
-    empty texts have neither. Columns with these names are replaced.
+    ``base`` are the patterns' spans by kind and start. ``added`` are addresses in any script and the
+    tagger's spans that can be of their kind and overlap none of them, except that an address with letters
+    beyond ASCII is added whole where ``base`` has a part of it. Null and empty texts
+    have neither. Columns with these names are replaced.
     """
     span = "array<struct<kind:string,start:int,end:int>>"
 
@@ -183,8 +242,7 @@ def with_personal_data(df: DataFrame, tagger: Tagger | None, text: str = "text")
             texts = texts.tolist()
             base = [base_spans(t) for t in texts]
             tagged = tagged_spans(tagger, texts) if tagger else [[] for _ in texts]
-            added = [[(k, s, e) for k, s, e in more if _FORMS[k].fullmatch(t, s, e) and valid(k, t[s:e])
-                      and all(e <= start or s >= end for _, start, end in own)] for t, own, more in zip(texts, base, tagged)]
+            added = list(map(added_spans, texts, base, tagged))
             yield pd.DataFrame({"base": list(map(named, base)), "added": list(map(named, added))})
 
     return df.withColumn("_found", find(F.coalesce(text, F.lit("")))).withColumns({c: F.col(f"_found.{c}") for c in ("base", "added")}).drop("_found")
