@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import table_path, work_path
-from . import language, licenses, merges, near_duplicates, packing, personal_data, quality, secrets, shards
+from . import fingerprint_trees, language, licenses, merges, near_duplicates, packing, personal_data, quality, secrets, shards
 from .tokens import with_decoded, with_token_ids
 
 SEQUENCE_TOKENS = 1024
@@ -60,6 +60,15 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(documents(spark, data_dir), shingle_words=2)
 
 
+def group_by_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of texts whose fingerprints of word triples differ in at most two bits.
+
+    Columns: doc_id, fingerprint (in hexadecimal digits), component_id (the smallest doc_id of the group).
+    """
+    groups = fingerprint_trees.fingerprint_groups(documents(spark, data_dir), shingle_words=3)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encodes every text, decodes the ids again, and returns counts and digests of both."""
     vocabulary = merges.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
