@@ -172,6 +172,6 @@ def fingerprint_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
     hashed = docs.select(F.col(key).cast("long").alias("id"), shingle_texts_hashed(lower_ascii(F.col(text)), shingle_words).alias("hashes"))
     prints = stored(hashed.mapInArrow(_fingerprints, "id long, fingerprint long"), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("id")), "distinct-fingerprints")
-    groups = connected(near_links(distinct, radius))
+    groups = connected(stored(near_links(distinct, radius), "near-links"))
     groups = stored(distinct.join(groups, "id", "left").select("fingerprint", F.coalesce("component_id", "id").alias("component_id")), "groups")
     return prints.join(groups, "fingerprint").select(F.col("id").alias(key), "fingerprint", "component_id")

@@ -2,17 +2,21 @@
 
 A batch of texts is cut into words. Words that the process has not met before are
 laid out one after the other, and an inverted index holds, for each merge, the
-positions where it applies. Merges then run in rank order over all those words
-together, and each one touches only its own positions and their neighbours. Words
-met before are looked up.
+positions of the pairs that it joins. Merges then run in rank order over all those words
+together. Each touches only its own positions, whose neighbours may then form new
+pairs for the index. Words met before are looked up.
 """
 
 from __future__ import annotations
 
 import base64
+import hashlib
 import json
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator
+from heapq import heappop, heappush
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -21,10 +25,11 @@ import regex
 #: How byte-level vocabularies of this family cut a text before merging.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Pieces kept for lookup by one process before it starts anew, and characters encoded at a time.
-KNOWN_PIECES = 500_000
-SLICE_CHARS = 2_000_000
-NO_MERGE = np.iinfo(np.int64).max
+KNOWN_BYTES = 120_000_000  # of pieces that one process keeps for lookup before it starts anew, about
+PIECE_BYTES = 200  # of each piece besides its text
+SLICE_CHARS = 6_000_000  # encoded at a time
+RANKS_AT_ONCE = 1_000  # whose positions the index holds apart; those of higher ranks wait together
+NO_MERGE = -1
 
 
 class Vocabulary(NamedTuple):
@@ -33,6 +38,15 @@ class Vocabulary(NamedTuple):
     tokens: list[bytes]
     special: dict[str, int]
 
+    def digest(self) -> str:
+        """A name that only equal vocabularies share."""
+        lines = [b"%d %s" % (len(token), token) for token in self.tokens] + [f"{k} {text}".encode() for text, k in self.special.items()]
+        return hashlib.sha256(b"\n".join(lines)).hexdigest()
+
+    def names(self) -> dict[int, bytes]:
+        """The bytes of every id."""
+        return dict(enumerate(self.tokens)) | {k: text.encode() for text, k in self.special.items()}
+
 
 def read_ranks(path: str) -> Vocabulary:
     """Reads a rank file: one base64 token and its rank per line. It has no special tokens."""
@@ -74,9 +88,9 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         tokens, self.special = vocabulary
-        self.names = dict(enumerate(tokens)) | {k: text.encode() for text, k in self.special.items()}
         ranks = {token: rank for rank, token in enumerate(tokens)}
-        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.word_end = len(tokens)  # marks a position without a token
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)] + [self.word_end])
         pairs = {}  # two tokens, as one number, to the token they join to
         for token, rank in ranks.items():
             for cut in range(1, len(token)):
@@ -84,19 +98,22 @@ class Encoder:
                 if left is not None and right is not None:
                     pairs[left << 32 | right] = rank
         self.pairs = np.array(sorted(pairs), np.int64)
-        self.joined = np.array([pairs[k] for k in self.pairs.tolist()], np.int64)
+        self.joins_to = np.array([pairs[k] for k in self.pairs.tolist()], np.int64)
         self.cut_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.split = regex.compile(SPLIT_PATTERN)
+        self.split, self.spaces = regex.compile(SPLIT_PATTERN), regex.compile(r"\s\s")
         self._forget()
 
     def _forget(self) -> None:
         self.new: list[str] = []
         self.plain, self.spaced = _Codes(self.new, ""), _Codes(self.new, " ")
-        self.ids, self.ends = array("I"), array("q", [0])
+        self.plain.update({text: code for code, text in enumerate(self.special)})
+        self.plain.start = self.spaced.start = len(self.special)
+        self.ids, self.ends = array("q", self.special.values()), array("q", range(len(self.special) + 1))
+        self.held = 0
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's ids end in it, with a leading 0."""
-        if len(self.ends) > KNOWN_PIECES:
+        if self.held > KNOWN_BYTES:
             self._forget()
         codes, counts = array("q"), []
         for text in texts:
@@ -104,22 +121,18 @@ class Encoder:
             self._look_up(text, codes)
             counts.append(len(codes) - before)
         self._learn()
-        codes, ids, ends = np.array(codes, np.int64), np.frombuffer(self.ids or b"", np.uint32), np.frombuffer(self.ends, np.int64)
-        starts, lengths = ends[codes], ends[codes + 1] - ends[codes]
-        filled = np.concatenate([[0], np.cumsum(lengths)])
-        where = np.repeat(starts - filled[:-1], lengths) + np.arange(filled[-1])
-        return ids[where], filled[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
+        return _gathered(np.frombuffer(self.ids, np.int64), np.frombuffer(self.ends, np.int64), np.array(codes, np.int64), counts)
 
     def _look_up(self, text: str, codes: array) -> None:
         """Appends the codes of a text's pieces.
 
-        A single space always begins a word of its own, so texts without
-        neighbouring spaces can be cut at spaces; the pattern does the others.
+        A space with no other white space beside it begins a word of its own, so texts
+        without neighbouring white space can be cut at spaces; the pattern does the others.
         """
         if self.cut_special and self.cut_special.search(text):
             for part in self.cut_special.split(text):
                 codes.extend(map(self.plain.__getitem__, [part] if part in self.special else self.split.findall(part)))
-        elif "  " in text:
+        elif self.spaces.search(text):
             codes.extend(map(self.plain.__getitem__, self.split.findall(text)))
         else:
             first, *rest = text.split(" ")
@@ -128,61 +141,78 @@ class Encoder:
 
     def _learn(self) -> None:
         """Encodes the pieces first met in this batch, in the order of their codes."""
-        cut = [[] if piece in self.special else self.split.findall(piece) for piece in self.new]
-        ids, ends = self._replay([word.encode() for words in cut for word in words])
-        last = np.cumsum([0, *map(len, cut)])
-        for piece, first, end in zip(self.new, ends[last[:-1]].tolist(), ends[last[1:]].tolist()):
-            self.ids.extend([self.special[piece]] if piece in self.special else ids[first:end])
-            self.ends.append(len(self.ids))
+        cut = list(map(self.split.findall, self.new))
+        words = defaultdict(count().__next__)
+        codes = np.array([words[word] for parts in cut for word in parts], np.int64)
+        ids, ends = self._replay([word.encode() for word in words])
+        ids, ends = _gathered(ids, ends, codes, list(map(len, cut)))
+        self.ends.frombytes((ends[1:] + len(self.ids)).tobytes())
+        self.ids.frombytes(ids.tobytes())
+        self.held += PIECE_BYTES * len(self.new) + 2 * sum(map(len, self.new))
         self.plain.start = self.spaced.start = len(self.ends) - 1
         self.new.clear()
 
-    def _replay(self, words: list[bytes]) -> tuple[list[int], np.ndarray]:
-        """The ids of all words, and where each word's ids end, from merges replayed in rank order.
-
-        ``join`` holds for every position the rank of the merge that its token
-        and the next one allow. In each step every word applies its next merge
-        at all places that have it, and only those places and their left
-        neighbours look up a new rank. Words without a merge left drop out.
-        """
-        tokens = self.bytes[np.frombuffer(b"".join(words), np.uint8)]
-        word = np.repeat(np.arange(len(words)), [len(w) for w in words])
-        join = np.full(len(tokens), NO_MERGE)
-        self._rank(tokens, word, join, np.arange(len(tokens)))
-        done = []
-        while len(tokens):
-            first = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
-            lowest = np.repeat(np.minimum.reduceat(join, first), np.diff(np.append(first, len(word))))
-            left = lowest < NO_MERGE
-            done.append((word[~left], tokens[~left]))
-            tokens, word, join, lowest = tokens[left], word[left], join[left], lowest[left]
-            at = np.flatnonzero(join == lowest)
-            if not len(at):
-                break
-            number = np.arange(len(at))  # in a run such as "aaaa" every other place merges, from the left
-            run = np.maximum.accumulate(np.where(np.concatenate([[True], np.diff(at) > 1]), number, 0))
-            at = at[(number - run) % 2 == 0]
-            tokens[at] = join[at]
-            kept = np.ones(len(tokens), bool)
-            kept[at + 1] = False
-            tokens, word, join, at = tokens[kept], word[kept], join[kept], (np.cumsum(kept) - 1)[at]
-            self._rank(tokens, word, join, np.concatenate([at, at[at > 0] - 1]))
-        word, tokens = (np.concatenate(part) for part in zip(*done)) if done else (np.empty(0, np.int64),) * 2
-        order = np.argsort(word, kind="stable")
-        return tokens[order].tolist(), np.concatenate([[0], np.cumsum(np.bincount(word, minlength=len(words)))])
-
-    def _rank(self, tokens: np.ndarray, word: np.ndarray, join: np.ndarray, at: np.ndarray) -> None:
-        """Looks up which merge the token at each place and its right neighbour allow."""
-        join[at] = NO_MERGE
-        at = at[at + 1 < len(tokens)]
-        at = at[word[at] == word[at + 1]]
-        pair = tokens[at] << 32 | tokens[at + 1]
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The merges that pairs of tokens allow; a merge's rank is the id of the token it makes."""
+        pair = left << 32 | right
         found = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        join[at] = np.where(self.pairs[found] == pair, self.joined[found], NO_MERGE)
+        return np.where(self.pairs[found] == pair, self.joins_to[found], NO_MERGE)
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The bytes that the ids stand for."""
-        return b"".join(map(self.names.__getitem__, ids.tolist()))
+    def _replay(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and where each word's ids end with a leading 0, from merges replayed in rank order over all words.
+
+        ``places`` is the inverted index: for each merge, where the pairs begin that it joins. A merge
+        takes its positions from there and looks at nothing but their neighbours, which may form
+        new pairs, also of lower rank. ``join`` tells whether an entry still holds.
+        """
+        ends = np.cumsum([0, *(len(word) + 1 for word in words)])
+        tokens, inside = np.full(ends[-1] + 1, self.word_end), np.ones(ends[-1] + 1, bool)
+        inside[ends] = False
+        tokens[inside] = self.bytes[np.frombuffer(b"".join(words), np.uint8)]
+        after, before = np.arange(1, len(tokens) + 1), np.arange(-1, len(tokens) - 1)
+        join = np.append(self._ranks(tokens[:-1], tokens[1:]), NO_MERGE)
+        later = [np.flatnonzero(join != NO_MERGE)]
+        for limit in range(RANKS_AT_ONCE, self.word_end + RANKS_AT_ONCE, RANKS_AT_ONCE):
+            waiting = np.concatenate(later)
+            now = waiting[(join[waiting] < limit) & (join[waiting] != NO_MERGE)]
+            later = [waiting[join[waiting] >= limit]]
+            now = now[np.argsort(join[now], kind="stable")]
+            ranks, first = np.unique(join[now], return_index=True)
+            places = defaultdict(list, {rank: [at] for rank, at in zip(ranks.tolist(), np.split(now, first[1:]))})
+            queue = list(places)
+            while queue:
+                rank = heappop(queue)
+                at = np.unique(np.concatenate(places.pop(rank)))
+                at = at[join[at] == rank]
+                if len(at) > 1:  # in a run such as "aaaa" every other place merges, from the left
+                    number = np.arange(len(at))
+                    run = np.maximum.accumulate(np.where(np.append(True, after[at[:-1]] != at[1:]), number, 0))
+                    at = at[(number - run) % 2 == 0]
+                second = after[at]
+                tokens[at], tokens[second], join[second] = rank, self.word_end, NO_MERGE
+                after[at] = after[second]
+                before[after[at]] = at  # a word's end always follows
+                touched = np.concatenate([at, before[at]])
+                join[touched] = found = self._ranks(tokens[touched], tokens[after[touched]])
+                later.append(touched[found >= limit])
+                soon = (found != NO_MERGE) & (found < limit)
+                for new, place in zip(found[soon].tolist(), touched[soon]):
+                    if new not in places:
+                        heappush(queue, new)
+                    places[new].append(place[None])
+        left = tokens != self.word_end
+        return tokens[left], np.cumsum(left)[ends]
+
+
+def _gathered(ids: np.ndarray, ends: np.ndarray, codes: np.ndarray, counts: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all ``codes`` one after the other, and where they end for each group of so many codes.
+
+    Code ``k`` stands for the ids from ``ends[k]`` to ``ends[k + 1]``.
+    """
+    lengths = ends[codes + 1] - ends[codes]
+    filled = np.concatenate([[0], np.cumsum(lengths)])
+    where = np.repeat(ends[codes] - filled[:-1], lengths) + np.arange(filled[-1])
+    return ids[where], filled[np.cumsum([0, *counts])]
 
 
 def slices(texts: list[str | None]) -> Iterator[list[str]]:

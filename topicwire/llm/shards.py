@@ -8,6 +8,7 @@ any position of a run can be found by arithmetic and read on from there.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -15,13 +16,14 @@ import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..session import work_path
 from .merges import SPLIT_PATTERN, Vocabulary
 from .tables import stored
 
 FEISTEL_ROUNDS = 4
+SLOT_RANGES = 4  # written one after the other
 
 
 def permuted(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
@@ -104,13 +106,27 @@ def id_type(vocabulary: Vocabulary) -> np.dtype:
     return np.dtype("<u2" if len(vocabulary.tokens) + len(vocabulary.special) <= 1 << 16 else "<u4")
 
 
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Removes each query's shuffle files as soon as it is done."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_shards(sequences: DataFrame, key: int, id_bytes: int, per_shard: int = 8192) -> Shards:
     """Writes every sequence at the slot that the permutation under ``key`` gives it.
 
     Shard ``s`` is the folder ``shard=s`` with one file of the slots from ``s * per_shard`` on.
     A record is the sequence's ids and one zero id, so record ``r`` starts at ``r``
     times the record length. Spark's own writer commits the files, on any storage it
-    knows. A task that is repeated writes the same bytes. No sequences, no shards.
+    knows. A task that is repeated writes the same bytes. Shards are written in a few
+    ranges, so that only a part of all sequences is in shuffle files at a time. No
+    sequences, no shards.
     """
     spark = sequences.sparkSession
     sequences = stored(sequences, "sequences", compression="zstd")
@@ -125,8 +141,24 @@ def write_shards(sequences: DataFrame, key: int, id_bytes: int, per_shard: int =
 
     placed = sequences.join(F.broadcast(parts), "part").withColumn("slot", slot(F.col("_before") + F.col("number")))
     placed = placed.withColumns({"shard": (F.col("slot") / per_shard).cast("int"), "record": (F.col("slot") % per_shard).cast("int")})
-    path = work_path(spark, "shards")
-    records = placed.select("shard", "record", F.col("tokens").cast("string").alias("value")) \
-        .repartitionById(max(1, -(-count // per_shard)), "shard").sortWithinPartitions("shard", "record")
-    records.select("shard", "value").write.partitionBy("shard").option("lineSep", "\0" * id_bytes).text(path)
+    path, all_shards = work_path(spark, "shards"), max(1, -(-count // per_shard))
+    edges = [all_shards * k // SLOT_RANGES for k in range(SLOT_RANGES + 1)]
+    with _shuffles_freed(spark):
+        for first, last in zip(edges, edges[1:]):
+            if first < last:
+                records = placed.where(F.col("shard").between(first, last - 1)).select("shard", "record", F.col("tokens").cast("string").alias("value"))
+                records = records.repartitionById(last - first, F.col("shard") - first).sortWithinPartitions("shard", "record")
+                records.select("shard", "value").write.mode("append").partitionBy("shard").option("lineSep", "\0" * id_bytes).text(path)
     return Shards(path, placed.select("slot", "shard", "record", "doc_ids", "n_tokens"))
+
+
+def read_slots(spark: SparkSession, path: str, length: int, id_bytes: int, first: int = 0, per_shard: int = 8192) -> DataFrame:
+    """``slot`` and ``tokens`` (the ids as bytes) of all records from slot ``first`` on, as a run that goes on there needs them.
+
+    Shards before that slot aren't read. Each shard is read as one file.
+    """
+    shards = spark.read.format("binaryFile").load(path).where(F.col("shard") >= first // per_shard)
+    size = length * id_bytes
+    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(size + id_bytes).cast("long"))
+    records = shards.select("shard", F.posexplode(F.transform(starts, lambda at: F.substring("content", at.cast("int") + 1, F.lit(size)))).alias("record", "tokens"))
+    return records.select((F.col("shard").cast("long") * per_shard + F.col("record")).alias("slot"), "tokens").where(F.col("slot") >= first)

@@ -16,25 +16,20 @@ _encoders: dict[str, Encoder] = {}
 
 
 def _encoder(name: str, vocabulary: Broadcast) -> Encoder:
-    """The encoder of this worker process; the pieces it knows serve all later tasks."""
+    """The encoder of this worker process; the pieces it knows serve all later tasks with the same vocabulary."""
     if name not in _encoders:
         _encoders.clear()
         _encoders[name] = Encoder(vocabulary.value)
     return _encoders[name]
 
 
-def _share(df: DataFrame, vocabulary: Vocabulary) -> tuple[str, Broadcast]:
-    shared = df.sparkSession.sparkContext.broadcast(vocabulary)
-    return f"{df.sparkSession.sparkContext.applicationId}-{id(shared)}-{len(vocabulary.tokens)}", shared
-
-
 def with_token_ids(df: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "ids") -> DataFrame:
     """Adds the token ids of every whole text as ``array<int>``; null and empty texts have none.
 
     A column already named as the result is replaced. Texts pass in slices of a
     bounded size, so memory follows the longest text and not the table.
     """
-    name, shared = _share(df, vocabulary)
+    name, shared = vocabulary.digest(), df.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -51,13 +46,13 @@ def with_token_ids(df: DataFrame, vocabulary: Vocabulary, text: str = "text", id
 
 def with_decoded(df: DataFrame, vocabulary: Vocabulary, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Adds the bytes that each row's token ids stand for; null ids give no bytes."""
-    name, shared = _share(df, vocabulary)
+    shared = df.sparkSession.sparkContext.broadcast(vocabulary.names())
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(name, shared)
+        names = shared.value
         for batch in batches:
-            yield pa.array([encoder.decode(row.values.to_numpy()) if row.is_valid else b"" for row in batch], pa.binary())
+            yield pa.array((b"".join(map(names.__getitem__, row.values.to_pylist())) if row.is_valid else b"" for row in batch), pa.binary())
 
     return df.withColumn(decoded, decode(ids))
 
