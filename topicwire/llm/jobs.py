@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import table_path, work_path
 from . import fingerprint_trees, language, licenses, merges, near_duplicates, packing, personal_data, quality, secrets, shards
-from .tokens import with_decoded, with_token_ids
+from .tokens import with_token_ids
 
 SEQUENCE_TOKENS = 1024
 PACKING_END_ID = 2
@@ -72,7 +72,7 @@ def group_by_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encodes every text, decodes the ids again, and returns counts and digests of both."""
     vocabulary = merges.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    coded = with_decoded(with_token_ids(documents(spark, data_dir).select("doc_id", "text"), vocabulary), vocabulary)
+    coded = with_token_ids(documents(spark, data_dir).select("doc_id", "text"), vocabulary, decoded="decoded")
     written = F.array_join(F.col("ids").cast("array<string>"), " ")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(written.cast("binary"), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -20,14 +20,15 @@ from itertools import count
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import regex
 
 #: How byte-level vocabularies of this family cut a text before merging.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-KNOWN_BYTES = 120_000_000  # of pieces that one process keeps for lookup before it starts anew, about
+KNOWN_BYTES = 60_000_000  # of pieces that one process keeps for lookup before it starts anew, about
 PIECE_BYTES = 200  # of each piece besides its text
-SLICE_CHARS = 6_000_000  # encoded at a time
+SLICE_CHARS = 4_000_000  # encoded at a time
 RANKS_AT_ONCE = 1_000  # whose positions the index holds apart; those of higher ranks wait together
 NO_MERGE = -1
 
@@ -182,9 +183,11 @@ class Encoder:
             queue = list(places)
             while queue:
                 rank = heappop(queue)
-                at = np.unique(np.concatenate(places.pop(rank)))
+                at = np.concatenate(places.pop(rank))
                 at = at[join[at] == rank]
                 if len(at) > 1:  # in a run such as "aaaa" every other place merges, from the left
+                    at.sort()
+                    at = at[np.append(True, at[1:] != at[:-1])]
                     number = np.arange(len(at))
                     run = np.maximum.accumulate(np.where(np.append(True, after[at[:-1]] != at[1:]), number, 0))
                     at = at[(number - run) % 2 == 0]
@@ -196,10 +199,10 @@ class Encoder:
                 join[touched] = found = self._ranks(tokens[touched], tokens[after[touched]])
                 later.append(touched[found >= limit])
                 soon = (found != NO_MERGE) & (found < limit)
-                for new, place in zip(found[soon].tolist(), touched[soon]):
+                for new, place in zip(found[soon].tolist(), np.split(touched[soon], np.arange(1, soon.sum())) if soon.any() else ()):
                     if new not in places:
                         heappush(queue, new)
-                    places[new].append(place[None])
+                    places[new].append(place)
         left = tokens != self.word_end
         return tokens[left], np.cumsum(left)[ends]
 
@@ -215,11 +218,11 @@ def _gathered(ids: np.ndarray, ends: np.ndarray, codes: np.ndarray, counts: list
     return ids[where], filled[np.cumsum([0, *counts])]
 
 
-def slices(texts: list[str | None]) -> Iterator[list[str]]:
-    """The texts in order, in lists of about a million characters; a null text counts as empty."""
+def slices(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in order, in lists of a few million characters; a null text counts as empty."""
     part, size = [], 0
     for text in texts:
-        part.append(text or "")
+        part.append(text.as_py() or "")
         size += len(part[-1]) + 1
         if size >= SLICE_CHARS:
             yield part

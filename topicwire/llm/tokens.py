@@ -23,25 +23,32 @@ def _encoder(name: str, vocabulary: Broadcast) -> Encoder:
     return _encoders[name]
 
 
-def with_token_ids(df: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "ids") -> DataFrame:
+def with_token_ids(df: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """Adds the token ids of every whole text as ``array<int>``; null and empty texts have none.
 
-    A column already named as the result is replaced. Texts pass in slices of a
+    With ``decoded``, a column of that name gets the bytes that the ids stand for, to check them in
+    the same pass. Columns already named as a result are replaced. Texts pass in slices of a
     bounded size, so memory follows the longest text and not the table.
     """
     name, shared = vocabulary.digest(), df.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(name, shared)
+        encoder, names = _encoder(name, shared), shared.value.names() if decoded else {}
         for batch in batches:
-            parts = []
-            for texts in slices(batch.to_pylist()):
+            parts, read = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.binary())]
+            for texts in slices(batch):
                 found, ends = encoder.encode(texts)
                 parts.append(pa.ListArray.from_arrays(ends.astype(np.int32), found.astype(np.int32)))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+                read.append(_decoded(parts[-1], names) if decoded else pa.nulls(len(texts), pa.binary()))
+            yield pa.StructArray.from_arrays([pa.concat_arrays(parts), pa.concat_arrays(read)], ["ids", "decoded"])
 
-    return df.withColumn(ids, encode(text))
+    coded = df.withColumn("_coded", encode(text)).withColumn(ids, F.col("_coded.ids"))
+    return (coded.withColumn(decoded, F.col("_coded.decoded")) if decoded else coded).drop("_coded")
+
+
+def _decoded(rows: pa.ListArray, names: dict[int, bytes]) -> pa.Array:
+    return pa.array((b"".join(map(names.__getitem__, row.values.to_pylist())) if row.is_valid else b"" for row in rows), pa.binary())
 
 
 def with_decoded(df: DataFrame, vocabulary: Vocabulary, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
@@ -52,7 +59,7 @@ def with_decoded(df: DataFrame, vocabulary: Vocabulary, ids: str = "ids", decode
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = shared.value
         for batch in batches:
-            yield pa.array((b"".join(map(names.__getitem__, row.values.to_pylist())) if row.is_valid else b"" for row in batch), pa.binary())
+            yield _decoded(batch, names)
 
     return df.withColumn(decoded, decode(ids))
 
