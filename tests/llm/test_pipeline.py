@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from topicwire.session import work_path
 
@@ -42,3 +44,15 @@ def test_predictions_decide_for_labelled_texts_too(spark):
     docs = spark.createDataFrame([(n, t, lang, "s", len(t)) for n, (t, lang) in enumerate(texts)], SCHEMA)
     kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()}
     assert kept == set(range(len(labelled) + 1))
+
+
+def test_unlabelled_and_rare_languages_stay_with_their_own_columns(spark):
+    random.seed(10)
+    common = [" ".join(random.choices(["kato", "mito", "tomi", "kaka"], k=40)) for _ in range(120)]
+    rare = [" ".join(random.choices(["strough", "bleough", "oughstr"], k=40)) for _ in range(5)]
+    rows = [(n, text, "xx" if n < 120 else "rare", 7.5, "own") for n, text in enumerate(common + rare)] + [(500, "12 !", "xx", 7.5, "own"), (501, None, None, 7.5, "own")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double, lang_pred string")
+    for labelled in (docs, docs.withColumn("lang", F.lit(None).cast("string"))):
+        kept = corpus_pipeline.known_language(spark, labelled, "")
+        assert kept.columns == docs.columns
+        assert {(r.doc_id, r.score, r.lang_pred) for r in kept.collect()} == {(n, 7.5, "own") for n in range(125)}
