@@ -15,14 +15,24 @@ from topicwire.llm.tables import stored
 from topicwire.session import work_path
 
 LEAST_SCORE = 0.5  # of the predicted language; from here on a prediction counts against a label
+COMMON_LABEL = 50  # texts with a label from which on predictions may overrule it
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops texts without letters, those whose language is unclear, and those in another language than their label."""
+    """Drops texts without letters, those whose language is unclear, and those in another language than their label.
+
+    A label with few texts is trusted, as the network has hardly seen its language. Without any
+    labels there is no network, and all texts with a letter stay.
+    """
     network = language.fit_languages(docs, "doc_id")
-    judged = language.with_language(docs, network)
-    as_labelled = F.coalesce(F.col("lang") == F.col("lang_pred"), F.lit(True))
-    return judged.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_SCORE) & as_labelled).select(docs.columns)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = language.with_language(docs.select(F.struct("*").alias("_doc"), "text", "lang"), network)
+    common = docs.groupBy("lang").agg(F.count("*").alias("_texts")).where(F.col("_texts") >= COMMON_LABEL)
+    judged = judged.join(common, "lang", "left")
+    agreed = (F.col("score") >= LEAST_SCORE) & F.coalesce(F.col("lang") == F.col("lang_pred"), F.lit(True))
+    trusted = F.col("lang").isNotNull() & F.col("_texts").isNull()
+    return judged.where((F.col("lang_pred") != language.UNDETERMINED) & (agreed | trusted)).select("_doc.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
