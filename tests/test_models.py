@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from topicwire.functions.weights import dominant_topic
 from topicwire.operators.features import idf, term_counts, vocabulary
-from topicwire.operators.topics import fit_topics, infer_topics, top_terms, topic_term_weights
+from topicwire.operators.topics import fit_topics, infer_topics, load_model, save_model, top_terms, topic_term_weights
 from topicwire.plans import models
 
 # Made-up word lists of three planted topics.
@@ -144,3 +144,19 @@ def test_vocabulary_cut_keeps_exact_ranks(spark, size):
             tf[t] = tf.get(t, 0) + 1
     expected = sorted(tf, key=lambda t: (-tf[t], t))[:size]
     assert got == list(enumerate(expected))
+
+
+def test_words_of_every_document_count_too(spark, tmp_path):
+    rows = [("s", f"u{k}", ["shared", *words]) for k, words in enumerate([[], ["goal"], ["goal", "coach"], ["chip"]])] + [("s", "none", [])]
+    for docs in (rows[:4], rows[:1], rows):
+        tm = fit_topics(spark.createDataFrame(docs, "source string, url string, tokens array<string>"), ["source", "url"], k=3, partitions=1)
+        terms = {w for *_, tokens in docs for w in tokens}
+        weights = topic_term_weights(tm).collect()
+        assert {(r.topic, r.term) for r in weights} == {(t, w) for t in range(3) for w in terms} and len(weights) == 3 * len(terms)
+        assert all(abs(sum(r.weight for r in weights if r.topic == t) - 1) < 1e-9 for t in range(3))
+        assert all(len(r.pairs) > 0 for r in top_terms(tm, 2).collect()) and top_terms(tm, 2).count() == 3
+        scored = {r.url: r.weights for r in infer_topics(tm).collect()}
+        assert all(abs(sum(scored[url]) - bool(tokens)) < 1e-9 for _, url, tokens in docs)
+        save_model(tm, f"{tmp_path}/{len(docs)}")
+        again = infer_topics(load_model(spark, f"{tmp_path}/{len(docs)}"), tm.corpus).collect()
+        assert all(r.weights == pytest.approx(scored[r.url]) for r in again)

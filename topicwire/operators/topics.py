@@ -8,13 +8,14 @@ the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import IDF, CountVectorizerModel
+from pyspark.ml.clustering import LDA, DistributedLDAModel, LDAModel, LocalLDAModel
+from pyspark.ml.feature import IDF, CountVectorizerModel, IDFModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import checkpoint_root
 from .features import VOCABULARY_SIZE, term_counts, vocabulary
@@ -101,8 +102,9 @@ def infer_topics(tm: TopicModel, corpus: DataFrame | None = None, tokens: str =
                  features: str = "tfidf") -> DataFrame:
     """Topic weights (``weights``, an array of k doubles) beside every other corpus column.
 
-    Without ``corpus`` the model's own cached corpus is scored. A document
-    without a vocabulary term gets all-zero weights.
+    Without ``corpus`` the model's own cached corpus is scored. A document without a
+    vocabulary term gets all-zero weights. One whose terms are all in every document of the
+    fit, so that none has a TF-IDF weight, belongs to each topic alike.
     """
     docs = corpus if corpus is not None else tm.corpus
     others = [c for c in docs.columns if c != tokens]
@@ -110,26 +112,58 @@ def infer_topics(tm: TopicModel, corpus: DataFrame | None = None, tokens: str =
         return docs.select(*others, F.array_repeat(F.lit(0.0), tm.k).alias("weights"))
     vectors = tm.idf.transform(tm.vectorizer.transform(docs))
     col = "features" if features == "tfidf" else "counts"
-    scored = tm.model.transform(vectors.select(*others, F.col(col).alias("features")))
-    return scored.select(*others, vector_to_array("topicDistribution").alias("weights"))
+    # An empty vector is written without any index; only documents without weights are looked at.
+    no_terms = F.col("counts").cast("string") == f"({len(tm.terms)},[],[])"
+    scored = tm.model.transform(vectors.select(*others, "counts", F.col(col).alias("features"))) \
+        .withColumn("weights", vector_to_array("topicDistribution"))
+    return scored.select(*others, F.when(F.exists("weights", lambda w: w > 0) | no_terms, F.col("weights"))
+                         .otherwise(F.array_repeat(F.lit(1.0 / tm.k), tm.k)).alias("weights"))
+
+
+def save_model(tm: TopicModel, path: str) -> None:
+    """Stores a fitted model below ``path``, which must be new, so that later runs score without a fit."""
+    model = tm.model.toLocal() if isinstance(tm.model, DistributedLDAModel) else tm.model
+    for name, part in (("vectorizer", tm.vectorizer), ("idf", tm.idf), ("topics", model)):
+        part.write().save(f"{path}/{name}")
+
+
+def load_model(spark: SparkSession, path: str) -> TopicModel:
+    """A model that ``save_model`` stored; it scores other documents as the fitted one does."""
+    cv, model = CountVectorizerModel.load(f"{path}/vectorizer"), LocalLDAModel.load(f"{path}/topics")
+    vocab = spark.createDataFrame(list(enumerate(cv.vocabulary)), "term_id int, term string")
+    return TopicModel(model, cv.vocabulary, cv, IDFModel.load(f"{path}/idf"), model.topicsMatrix().numCols, vocab=vocab)
 
 
 def _described(tm: TopicModel, n: int) -> DataFrame:
-    """The ``n`` heaviest term ids of each topic with their weights; no rows without a model."""
+    """The ``n`` heaviest term ids of each topic with their weights; no rows without terms.
+
+    If all terms are in every document, no term has a weight to learn from, and all count alike.
+    """
+    spark = tm.vocab.sparkSession
     if tm.model is None:
-        return tm.corpus.sparkSession.createDataFrame([], "topic int, termIndices array<int>, termWeights array<double>")
-    return tm.model.describeTopics(n)
+        return spark.createDataFrame([], "topic int, termIndices array<int>, termWeights array<double>")
+    described = tm.model.describeTopics(n)
+    if not described.where(F.size("termIndices") > 0).isEmpty():
+        return described
+    ids = F.sequence(F.lit(0), F.lit(min(n, len(tm.terms)) - 1))
+    return spark.range(tm.k).select(F.col("id").cast("int").alias("topic"), ids.alias("termIndices"),
+                                    F.transform(ids, lambda _: F.lit(1.0 / len(tm.terms))).alias("termWeights"))
 
 
 def topic_term_weights(tm: TopicModel) -> DataFrame:
-    """Every topic's weight on every vocabulary term: ``topic``, ``term_id``, ``term``, ``weight``."""
+    """Every topic's weight on every vocabulary term: ``topic``, ``term_id``, ``term``, ``weight``.
+
+    A term that is in every document carries no weight and gets 0.
+    """
     described = _described(tm, len(tm.terms))
     vocab = tm.vocab
     long = described.select(F.col("topic").cast("int").alias("topic"),
                             F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("rank", "tw")) \
         .select("topic", F.col("tw.termIndices").cast("int").alias("term_id"),
                 F.col("tw.termWeights").alias("weight"))
-    return long.join(F.broadcast(vocab), "term_id").select("topic", "term_id", "term", "weight")
+    every = vocab.select("term_id", "term", F.explode(F.sequence(F.lit(0), F.lit(tm.k - 1))).alias("topic"))
+    return every.join(long, ["topic", "term_id"], "left") \
+        .select("topic", "term_id", "term", F.coalesce("weight", F.lit(0.0)).alias("weight"))
 
 
 def top_terms(tm: TopicModel, n: int = 10) -> DataFrame:
@@ -144,3 +178,21 @@ def top_terms(tm: TopicModel, n: int = 10) -> DataFrame:
     return named.groupBy("topic_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "word", "score"))),
                     lambda p: F.struct(p["word"].alias("word"), p["score"].alias("score"))).alias("pairs"))
+
+
+def perplexity(tm: TopicModel, docs: DataFrame, tokens: str = "tokens", smoothing: float = 1e-3) -> tuple[int, int, float]:
+    """How well the model predicts ``docs``: documents and tokens with vocabulary terms, and the perplexity per token.
+
+    A term's probability in a document is the document's topic weights times the topics' weights for the
+    term. The share ``smoothing`` of it is spread evenly over the vocabulary, so that terms which
+    the topics give no weight stay possible. Without such tokens the perplexity is 1.
+    """
+    if tm.model is None:
+        return 0, 0, 1.0
+    weights = infer_topics(tm, docs.select(F.monotonically_increasing_id().alias("doc"), tokens, F.col(tokens).alias("held")))
+    by_term = topic_term_weights(tm).groupBy("term").agg(F.array_sort(F.collect_list(F.struct("topic", "weight")))["weight"].alias("of_term"))
+    counts = weights.select("doc", "weights", F.explode("held").alias("term")).join(by_term, "term")
+    product = F.aggregate(F.zip_with("weights", "of_term", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    likely = F.log((1 - smoothing) * product + smoothing / len(tm.terms))
+    found = counts.agg(F.countDistinct("doc").alias("docs"), F.count("*").alias("tokens"), F.avg(likely).alias("mean")).first()
+    return found.docs, found.tokens, math.exp(-(found["mean"] or 0.0))

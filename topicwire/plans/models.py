@@ -7,7 +7,7 @@ so topic numbers do not compare across categories.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -19,7 +19,7 @@ from ..operators.features import (VOCABULARY_SIZE, counts_in_vocabulary, idf as
                                   tfidf as tfidf_of, vocabulary as vocab_of)
 from ..operators.reshape import topic_weights_long
 from ..operators.select import source_filter
-from ..operators.topics import DEFAULT_SEED, N_TOPICS, fit_topics, infer_topics, top_terms, topic_term_weights
+from ..operators.topics import DEFAULT_SEED, N_TOPICS, fit_topics, infer_topics, save_model, top_terms, topic_term_weights
 from ..session import work_path
 from ..sources.exports import read_doc_topics, write_doc_topics, write_topic_terms
 from ..sources.store import to_folder
@@ -178,6 +178,11 @@ def _union(parts: list[DataFrame], empty_schema: str, spark: SparkSession) -> Da
     return out
 
 
+def for_each_category(spark: SparkSession, data_dir: str, task: Callable[[str, DataFrame], DataFrame], schema: str) -> DataFrame:
+    """The rows of ``task(category, docs)`` for all categories; ``schema`` is that of an empty catalogue."""
+    return _union(_per_category(spark, data_dir, task), schema, spark)
+
+
 def category_topic_models(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A separate model per outlet category; each document's weights per category and topic."""
     parts = _per_category(spark, data_dir,
@@ -208,6 +213,19 @@ def category_topic_terms(spark: SparkSession, data_dir: str, n: int = 10, seed:
                       F.col("p.word").alias("word"), F.col("p.score").alias("score"))
 
 
+def store_category_models(spark: SparkSession, data_dir: str, path: str, seed: int = DEFAULT_SEED) -> dict[str, str | None]:
+    """Fits each category's model, stores it below ``path`` and returns its folder; None for a category without terms."""
+    def fit(name: str, docs: DataFrame) -> tuple[str, str | None]:
+        tm = fit_topics(docs, KEY, seed=seed)
+        tm.release()
+        folder = f"{path}/{name.encode().hex()}" if tm.model else None
+        if folder:
+            save_model(tm, folder)
+        return name, folder
+
+    return dict(_per_category(spark, data_dir, fit))
+
+
 def headline_topic_trend(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """End to end: per-category models, then summed topic weight per category, day and outlet in November."""
     long = category_topic_models(spark, data_dir, seed).withColumn("published_date", parse_date("publishedat")) \

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..functions.weights import parse_weights
 from ..operators.quality import check_articles, clean_rows, problem_counts, quarantine_rows
 from ..operators.reshape import explode_terms as explode_pairs
-from ..schemas import HEADLINES
+from ..schemas import HEADLINES, TOPIC_COLUMNS
 from ..session import table_path, work_path
 from ..sources import exports as ex
 from ..sources.feeds import collect_headlines as collect, flatten_feed, read_landed
-from ..sources.store import from_folder, to_folder, ArticleStore, KeyedArticleStore
+from ..sources.store import from_folder, to_folder, ArticleStore, CompactingArticleStore, KeyedArticleStore
 from ..sources.tables import article_scan as scan
 from .common import corpus, exports, headlines, table
 from .reports import wide_report
@@ -68,6 +68,16 @@ def article_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.latest().select(*cols)
 
 
+def article_store_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every collection run merged into a keyed store, one after the other, which is then compacted and read back."""
+    store = CompactingArticleStore(spark, work_path(spark, "compacted-articles"))
+    rows = headlines(spark, data_dir)
+    for run in rows.select("batch_id").distinct().orderBy("batch_id").toLocalIterator():
+        store.merge(rows.where(F.col("batch_id") == run.batch_id))
+    store.compact()
+    return store.versions().select("source", "url", "author", "title", "description", "urltoimage", "publishedat", "batch_id", "fetched_at")
+
+
 def clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned corpus written as a table partitioned by outlet, read back."""
     path = work_path(spark, "corpus")
@@ -145,6 +155,14 @@ def wide_csv_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select("category", *ex.WIDE_TYPES)
 
 
+def wide_report_dominant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide report with each document's dominant topic after the outlet, written as CSV and read back by column name."""
+    path = work_path(spark, "wide-report-dominant")
+    ex.write_report(wide_report(spark, data_dir, with_dominant=True), path)
+    back = ex.read_report(spark, path, ex.WIDE_TYPES | {"dominant_topic": "int"}, {"category": "string"})
+    return back.select("category", "row_index", "doc_id", "probs", "published_date", "source", "dominant_topic", *TOPIC_COLUMNS)
+
+
 def per_topic_csv_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """One word-and-score CSV table per category and topic id, read back."""
     path = work_path(spark, "topic-words")

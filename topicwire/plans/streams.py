@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import table_path, work_path
 from ..streaming.ingest import ingest_feed_stream as ingest, read_ingested, read_upserted, stream_upsert
 
+from ..streaming.trend import TopicTrend
+from .common import categories, cleaner
+from .models import store_category_models
+
 
 def ingest_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed responses streamed into a new article table, then a restart; the table read back."""
@@ -31,6 +35,19 @@ def stream_upsert_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
         "fetched_at", "response_id")
 
 
+def live_topic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily topic trend of landed headlines, scored with models that were fitted once on the stored ones.
+
+    A second run with the same checkpoint stands for a restart, which must add nothing.
+    """
+    root = work_path(spark, "live-trend")
+    fitted = store_category_models(spark, data_dir, f"{root}/models")
+    trend = TopicTrend(spark, f"{root}/trend", fitted, categories(spark, data_dir), cleaner(spark, data_dir))
+    for _ in range(2):
+        trend.update(table_path(data_dir, "feed_responses"))
+    return trend.read()
+
+
 # DuckDB statements stating what the jobs above return, over the tables as views of the same names.
 
 #: Every article of every landed response, each exactly once.

@@ -10,6 +10,7 @@ batches out of order, gives the same result.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -67,13 +68,7 @@ class ArticleStore:
 
         A store nothing was ever appended to reads as an empty table.
         """
-        declared = schema or self.schema()
-        try:
-            df = self.spark.read.schema(declared).parquet(self.path)
-        except AnalysisException as e:
-            if "PATH_NOT_FOUND" not in str(e):
-                raise
-            df = self.spark.createDataFrame([], declared)
+        df = read_or_empty(self.spark, self.path, schema or self.schema())
         return df.select(*self.columns).withColumn(self.partition_by, from_folder(self.partition_by))
 
 
@@ -110,6 +105,62 @@ class KeyedArticleStore:
         return compacted
 
 
+class CompactingArticleStore:
+    """A keyed store that merges one collection run at a time and can replace its own files at once.
+
+    All versions lie in the folder that is current. ``compact`` writes the latest versions to a
+    new folder and then appends one row to a small log, from which on the new folder is the current one.
+    A compaction that stops before that row leaves the store as it was. Earlier folders stay
+    for readers that still use them; whoever runs the store removes them. One process
+    writes at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ("source", "url"), order: Sequence[str] = LATEST_ORDER,
+                 columns: Sequence[str] = ARTICLE_COLUMNS):
+        self.spark, self.path, self.key, self.order, self.columns = spark, path, list(key), list(order), list(columns)
+
+    def _switches(self) -> DataFrame:
+        return read_or_empty(self.spark, f"{self.path}/current", "number long, folder string")
+
+    def current(self) -> tuple[int, str]:
+        """How often the store was compacted, and the folder that holds its versions."""
+        last = self._switches().agg(F.max(F.struct("number", "folder")).alias("last")).first().last
+        number, folder = last or (0, "versions-0")
+        return number, f"{self.path}/{folder}"
+
+    def versions(self) -> DataFrame:
+        """All rows in the current folder."""
+        return read_or_empty(self.spark, self.current()[1], T.StructType([KNOWN_FIELDS[c] for c in self.columns]))
+
+    def merge(self, run: DataFrame) -> None:
+        """Adds one collection run; rows without a full key are left out. A repeated or late run changes nothing newer."""
+        run.dropna(subset=self.key).select(*self.columns).write.mode("append").parquet(self.current()[1])
+
+    def latest(self) -> DataFrame:
+        """One row per key: the version greatest in the store's order."""
+        return latest_versions(self.versions(), self.key, self.order)
+
+    def compact(self) -> None:
+        """Drops all superseded versions from the current files."""
+        number, folder = self.current()[0] + 1, f"versions-{uuid.uuid4().hex[:12]}"
+        self.latest().write.parquet(f"{self.path}/{folder}")
+        self._switch(number, folder)
+
+    def _switch(self, number: int, folder: str) -> None:
+        row = self.spark.createDataFrame([(number, folder)], "number long, folder string")
+        row.coalesce(1).write.mode("append").parquet(f"{self.path}/current")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A Parquet folder, or an empty table if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def latest_versions(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keeps, for every key, the row greatest in ``order`` and then in all other columns."""
     rest = [c for c in df.columns if c not in key and c not in order]
