@@ -26,9 +26,9 @@ import regex
 #: How byte-level vocabularies of this family cut a text before merging.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-KNOWN_BYTES = 60_000_000  # of pieces that one process keeps for lookup before it starts anew, about
+KNOWN_BYTES = 150_000_000  # of pieces that one process keeps for lookup before it starts anew, about
 PIECE_BYTES = 200  # of each piece besides its text
-SLICE_CHARS = 4_000_000  # encoded at a time
+SLICE_CHARS = 12_000_000  # encoded at a time
 RANKS_AT_ONCE = 1_000  # whose positions the index holds apart; those of higher ranks wait together
 NO_MERGE = -1
 
