@@ -27,12 +27,14 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     network = language.fit_languages(docs, "doc_id")
     if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = language.with_language(docs.select(F.struct("*").alias("_doc"), "text", "lang"), network)
-    common = docs.groupBy("lang").agg(F.count("*").alias("_texts")).where(F.col("_texts") >= COMMON_LABEL)
-    judged = judged.join(common, "lang", "left")
+    counted = docs.where(F.col("lang").isin(network.languages)).groupBy("lang").agg(F.count("*").alias("texts"))
+    common = [row.lang for row in counted.where(F.col("texts") >= COMMON_LABEL).collect()]
+    own = {name: f"_own_{name}" for name in ("lang_pred", "score") if name in docs.columns}
+    judged = language.with_language(docs.withColumnsRenamed(own), network)
     agreed = (F.col("score") >= LEAST_SCORE) & F.coalesce(F.col("lang") == F.col("lang_pred"), F.lit(True))
-    trusted = F.col("lang").isNotNull() & F.col("_texts").isNull()
-    return judged.where((F.col("lang_pred") != language.UNDETERMINED) & (agreed | trusted)).select("_doc.*")
+    trusted = F.coalesce(~F.col("lang").isin(common), F.lit(False))
+    kept = judged.where((F.col("lang_pred") != language.UNDETERMINED) & (agreed | trusted))
+    return kept.select(*(F.col(own.get(name, name)).alias(name) for name in docs.columns))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
