@@ -44,9 +44,10 @@ class Vocabulary(NamedTuple):
         lines = [b"%d %s" % (len(token), token) for token in self.tokens] + [f"{k} {text}".encode() for text, k in self.special.items()]
         return hashlib.sha256(b"\n".join(lines)).hexdigest()
 
-    def names(self) -> dict[int, bytes]:
-        """The bytes of every id."""
-        return dict(enumerate(self.tokens)) | {k: text.encode() for text, k in self.special.items()}
+    def names(self) -> pa.Array:
+        """The bytes of every id, in order of the ids; null for an id that isn't in use."""
+        named = dict(enumerate(self.tokens)) | {k: text.encode() for text, k in self.special.items()}
+        return pa.array([named.get(k) for k in range(max(named, default=-1) + 1)], pa.binary())
 
 
 def read_ranks(path: str) -> Vocabulary:

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, functions as F
@@ -34,7 +35,7 @@ def with_token_ids(df: DataFrame, vocabulary: Vocabulary, text: str = "text", id
 
     @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, names = _encoder(name, shared), shared.value.names() if decoded else {}
+        encoder, names = _encoder(name, shared), shared.value.names() if decoded else None
         for batch in batches:
             parts, read = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.binary())]
             for texts in slices(batch):
@@ -47,8 +48,18 @@ def with_token_ids(df: DataFrame, vocabulary: Vocabulary, text: str = "text", id
     return (coded.withColumn(decoded, F.col("_coded.decoded")) if decoded else coded).drop("_coded")
 
 
-def _decoded(rows: pa.ListArray, names: dict[int, bytes]) -> pa.Array:
-    return pa.array((b"".join(map(names.__getitem__, row.values.to_pylist())) if row.is_valid else b"" for row in rows), pa.binary())
+def _decoded(rows: pa.ListArray, names: pa.Array) -> pa.Array:
+    """The bytes that each row's ids stand for.
+
+    Once taken for all ids, the bytes lie one after the other, so a row only needs to know where its own end.
+    """
+    read = names.take(rows.flatten())
+    if read.null_count:
+        raise ValueError("ids that the vocabulary doesn't have")
+    _, starts, held = read.buffers()
+    counts = pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)
+    limits = np.frombuffer(starts, np.int32)[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)] if len(read) else np.zeros(len(rows) + 1, np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(limits.tobytes()), held or pa.py_buffer(b"")])
 
 
 def with_decoded(df: DataFrame, vocabulary: Vocabulary, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
