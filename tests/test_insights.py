@@ -125,3 +125,13 @@ def test_numbers_of_topics_are_compared_on_later_headlines(spark, odd):
         assert len({(r.n_train, r.n_heldout, r.n_tokens) for r in own}) == 1 and all(r.n_train and r.n_heldout and r.n_tokens for r in own)
         assert [r for r in own if r.best] == [min(own, key=lambda r: (r.perplexity, r.k))] and all(r.perplexity >= 1 for r in own)
     assert insights.topic_number_search(spark, odd, TIME.replace(year=2030), (2,)).count() == 0
+
+
+def test_topics_show_the_headlines_that_weigh_most(spark, odd):
+    rows = insights.topic_headlines(spark, odd, n=3).collect()
+    weights = models.category_topic_models(spark, odd).withColumnRenamed("topic", "topic_id").where("weight > 0") \
+        .groupBy("category", "topic_id").agg(F.array_sort(F.collect_list(-F.col("weight"))).alias("heaviest")).collect()
+    titles = {(r.source, r.url): r.title for r in storage.article_upsert_latest(spark, odd).collect()}
+    assert all(r.title == titles[r.source, r.url] for r in rows)
+    expected = [(r.category, r.topic_id, k, -w) for r in weights for k, w in enumerate(r.heaviest[:3], 1)]
+    assert_same_rows([(r.category, r.topic_id, r["rank"], r.weight) for r in rows], expected, rel=1e-5)

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import assert_matches_sql
-from topicwire.plans import articles, reports, storage, streams
+from topicwire.plans import articles, history, reports, storage, streams
 
 CASES = [
     (reports.topic_trend_report, reports.TOPIC_TREND_REPORT_SQL),
@@ -52,6 +52,8 @@ CASES = [
     (storage.doc_topics_csv_scan, storage.DOC_TOPICS_CSV_SCAN_SQL),
     (storage.topic_terms_csv_scan, storage.TOPIC_TERMS_CSV_SCAN_SQL),
     (storage.validate_headlines, storage.VALIDATE_HEADLINES_SQL),
+    (history.headline_revisions, history.HEADLINE_REVISIONS_SQL),
+    (history.collection_gaps, history.COLLECTION_GAPS_SQL),
     (streams.ingest_feed_stream, streams.INGEST_FEED_STREAM_SQL),
     (streams.stream_upsert_headlines, streams.STREAM_UPSERT_HEADLINES_SQL),
 ]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..operators import words
 from ..operators.matching import match_topics
-from ..operators.topics import DEFAULT_SEED, fit_topics, perplexity
+from ..operators.topics import DEFAULT_SEED, fit_topics, infer_topics, perplexity
 from ..session import checkpoint_root
 from .common import categories, corpus, headlines, latest_articles
 from .models import KEY, category_topic_terms, for_each_category
@@ -50,6 +50,26 @@ def topic_continuity(spark: SparkSession, data_dir: str, n: int = 10, seed: int
     return match_topics(new, lists(explode_terms(spark, data_dir))).select("category", "topic_id", "words", "earlier_topic_id", "shared_words")
 
 
+def topic_headlines(spark: SparkSession, data_dir: str, n: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The ``n`` headlines that belong most clearly to each topic of each category's model, so that people can name it.
+
+    Only documents with a vocabulary term count; ties go by source and url.
+    """
+    def heaviest(name: str, docs: DataFrame) -> DataFrame:
+        tm = fit_topics(docs, KEY, seed=seed)
+        try:
+            weights = infer_topics(tm).where(F.exists("weights", lambda w: w > 0))
+            order = Window.partitionBy("topic_id").orderBy(F.desc("weight"), *KEY)  # each task passes on its own first n
+            return weights.select(*KEY, F.posexplode("weights").alias("topic_id", "weight")).withColumn("rank", F.row_number().over(order)) \
+                .where(F.col("rank") <= n).select(F.lit(name).alias("category"), "topic_id", "rank", *KEY, "weight").checkpoint()
+        finally:
+            tm.release()
+
+    found = for_each_category(spark, data_dir, heaviest, "category string, topic_id int, rank int, source string, url string, weight double")
+    titles = latest_articles(headlines(spark, data_dir).join(found.select(*KEY), KEY, "left_semi")).select(*KEY, "title")
+    return found.join(titles, KEY).select("category", "topic_id", "rank", *KEY, "title", "weight")
+
+
 def topic_number_search(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc),
                         numbers: Sequence[int] = (5, 10, 20), seed: int = DEFAULT_SEED) -> DataFrame:
     """How well models with different numbers of topics predict the headlines fetched from ``cutoff`` on.
