@@ -127,11 +127,22 @@ def test_numbers_of_topics_are_compared_on_later_headlines(spark, odd):
     assert insights.topic_number_search(spark, odd, TIME.replace(year=2030), (2,)).count() == 0
 
 
-def test_topics_show_the_headlines_that_weigh_most(spark, odd):
+def test_topics_show_the_headlines_that_weigh_most(spark, odd, monkeypatch):
+    scored = []
+
+    def recorded(tm):
+        weights = infer_topics(tm).checkpoint()
+        scored.append(weights.collect())
+        return weights
+
+    monkeypatch.setattr(insights, "infer_topics", recorded)
     rows = insights.topic_headlines(spark, odd, n=3).collect()
-    weights = models.category_topic_models(spark, odd).withColumnRenamed("topic", "topic_id").where("weight > 0") \
-        .groupBy("category", "topic_id").agg(F.array_sort(F.collect_list(-F.col("weight"))).alias("heaviest")).collect()
+    expected = []
+    for docs in scored:
+        for topic in range(10):
+            heaviest = sorted((-d.weights[topic], d.source, d.url) for d in docs if any(d.weights))[:3]
+            expected += [(topic, k, source, url, -weight) for k, (weight, source, url) in enumerate(heaviest, 1)]
+    assert expected
+    assert_same_rows([(r.topic_id, r["rank"], r.source, r.url, r.weight) for r in rows], expected)
     titles = {(r.source, r.url): r.title for r in storage.article_upsert_latest(spark, odd).collect()}
     assert all(r.title == titles[r.source, r.url] for r in rows)
-    expected = [(r.category, r.topic_id, k, -w) for r in weights for k, w in enumerate(r.heaviest[:3], 1)]
-    assert_same_rows([(r.category, r.topic_id, r["rank"], r.weight) for r in rows], expected, rel=1e-5)
