@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from topicwire.llm import jobs, language, merges, near_duplicates, packing, quality, secrets
-from topicwire.llm.tables import stored
-from topicwire.session import work_path
+from topicwire.session import stored, work_path
 
 LEAST_SCORE = 0.5  # of the predicted language; from here on a prediction counts against a label
 COMMON_LABEL = 50  # texts with a label from which on predictions may overrule it
