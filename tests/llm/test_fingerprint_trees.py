@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from topicwire.llm import fingerprint_trees
-from topicwire.llm.components import connected
+from topicwire.operators.components import connected
 from topicwire.llm.fingerprint_trees import Forest, fingerprint_groups, merged, near_links
 
 

@@ -17,8 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from .components import connected
-from .tables import bind, lower_ascii, stored, words
+from ..operators.components import connected
+from ..session import stored
+from .tables import bind, lower_ascii, words
 
 BITS = 64
 TREE_NODES = 50_000  # fingerprints of one block value in one tree

@@ -16,8 +16,9 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from .components import connected
-from .tables import bind, shingle_hashes, stored, words
+from ..operators.components import connected
+from ..session import stored
+from .tables import bind, shingle_hashes, words
 
 RETAINED = 96  # hashes in a sketch
 PIVOT_ROUNDS = 3

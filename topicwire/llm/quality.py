@@ -11,7 +11,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from .tables import WORD, bind, shingle_hashes, stored, words
+from ..session import stored
+from .tables import WORD, bind, shingle_hashes, words
 
 #: Measures with an adaptive limit, and the least spread that is taken for each.
 MEASURES = {

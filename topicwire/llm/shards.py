@@ -18,9 +18,8 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ..session import work_path
+from ..session import stored, work_path
 from .merges import SPLIT_PATTERN, Vocabulary
-from .tables import stored
 
 FEISTEL_ROUNDS = 4
 SLOT_RANGES = 4  # written one after the other

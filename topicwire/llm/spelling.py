@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from .tables import lower_ascii, stored
+from ..session import stored
+from .tables import lower_ascii
 
 #: Words are runs of these letters; only A-Z are put in lower case.
 LETTERS = r"[A-Za-zÀ-ÿ]+"

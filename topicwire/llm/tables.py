@@ -6,22 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ..session import work_path
-
 #: Words are runs of anything but blanks, tabs and line ends.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
-    """Writes ``df`` as Parquet below the shared work folder and reads it back.
-
-    Later steps then start from those files, also after an executor is lost.
-    """
-    path = work_path(df.sparkSession, name)
-    df.write.options(**options).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often ``body`` names it."""
     return F.transform(F.array(value), body)[0]
