@@ -1,47 +1,52 @@
-"""Topic models: LDA fitted with MLlib, and its outputs as long tables.
+"""Topic models: LDA fits, and their outputs as long tables.
 
 Features are TF-IDF vectors over an explicitly ranked vocabulary. For a
 repeatable fit the corpus gets a fixed partition count and a fixed order
-within partitions before fitting; long EM fits checkpoint their graph to
-the session's shared checkpoint folder.
+within partitions before fitting.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA, DistributedLDAModel, LDAModel, LocalLDAModel
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import IDF, CountVectorizerModel, IDFModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import checkpoint_root
 from .features import VOCABULARY_SIZE, term_counts, vocabulary
+from .topic_fit import expected_shares, fit_by_em, weigh_documents
 
 N_TOPICS = 10
 MAX_ITER = 20
 DEFAULT_SEED = 42
+#: What every term counts for a topic beforehand, and 1.
+TOPIC_PRIOR = 1.1
 #: Documents per partition of a fit; fewer partitions than that only add per-task overhead.
-DOCS_PER_PARTITION = 2_000
+DOCS_PER_PARTITION = 20_000
 
 
 @dataclass
 class TopicModel:
     """A fitted model with the vocabulary it was fitted on and its laid-out corpus.
 
-    A corpus without any term has no model: its documents weigh 0 on every topic,
-    and its topics have no terms.
+    ``topics`` has each term's expected count in each topic, a row per term, and ``prior`` what a
+    document counts for each topic beforehand. A corpus without any term has no topics: its
+    documents weigh 0 on every topic, and its topics have no terms.
     """
 
-    model: LDAModel | None
+    spark: SparkSession
+    topics: np.ndarray | None
+    prior: float
     terms: list[str]
     vectorizer: CountVectorizerModel | None
-    idf: object
+    idf: IDFModel | None
     k: int
     corpus: DataFrame | None = None
-    vocab: DataFrame | None = None
 
     def release(self) -> None:
         """Drops any cached copy of the corpus once every result that needs it is materialised."""
@@ -84,18 +89,22 @@ def fit_topics(corpus: DataFrame, key: Sequence[str], tokens: str = "tokens", k:
     vocab = vocabulary(term_counts(laid_out, key, tokens), size).select("term_id", "term")
     terms = [r.term for r in vocab.orderBy("term_id").select("term").collect()]
     if not terms:
-        return TopicModel(None, [], None, None, k, laid_out, vocab)
+        return TopicModel(laid_out.sparkSession, None, 0.0, [], None, None, k, laid_out)
     cv, idf_model = featurize(laid_out, terms, tokens)
     vectors = idf_model.transform(cv.transform(laid_out))
     col = "features" if features == "tfidf" else "counts"
-    train = vectors.select(F.col(col).alias("features")).persist()
-    try:
-        lda = LDA(k=k, optimizer=optimizer, maxIter=max_iter, seed=seed, featuresCol="features",
-                  topicDistributionCol="topicDistribution", checkpointInterval=10)
-        model = lda.fit(train)
-    finally:
-        train.unpersist()
-    return TopicModel(model, terms, cv, idf_model, k, laid_out, vocab)
+    if optimizer == "em":
+        prior = 50 / k + 1
+        entries = F.unwrap_udt(col)
+        topics = fit_by_em(vectors.select(entries["indices"].alias("ids"), entries["values"].alias("weights")), len(terms), k, max_iter, seed, prior, TOPIC_PRIOR)
+    else:
+        train = vectors.select(F.col(col).alias("features")).persist()
+        try:
+            model = LDA(k=k, optimizer=optimizer, maxIter=max_iter, seed=seed).fit(train)
+        finally:
+            train.unpersist()
+        prior, topics = float(model.estimatedDocConcentration()[0]), model.topicsMatrix().toArray()
+    return TopicModel(laid_out.sparkSession, topics, prior, terms, cv, idf_model, k, laid_out)
 
 
 def infer_topics(tm: TopicModel, corpus: DataFrame | None = None, tokens: str = "tokens",
@@ -108,46 +117,54 @@ def infer_topics(tm: TopicModel, corpus: DataFrame | None = None, tokens: str =
     """
     docs = corpus if corpus is not None else tm.corpus
     others = [c for c in docs.columns if c != tokens]
-    if tm.model is None:
+    if tm.topics is None:
         return docs.select(*others, F.array_repeat(F.lit(0.0), tm.k).alias("weights"))
+    shares, prior, k = tm.spark.sparkContext.broadcast(expected_shares(tm.topics)), tm.prior, tm.k
+
+    def weigh(ids: pa.Array, values: pa.Array) -> pa.Array:
+        weights = weigh_documents(*_entries(ids, values), shares.value, prior)
+        return pa.ListArray.from_arrays(np.arange(len(ids) + 1, dtype="int32") * k, weights.ravel())
+
     vectors = tm.idf.transform(tm.vectorizer.transform(docs))
-    col = "features" if features == "tfidf" else "counts"
-    # An empty vector is written without any index; only documents without weights are looked at.
-    no_terms = F.col("counts").cast("string") == f"({len(tm.terms)},[],[])"
-    scored = tm.model.transform(vectors.select(*others, "counts", F.col(col).alias("features"))) \
-        .withColumn("weights", vector_to_array("topicDistribution"))
-    return scored.select(*others, F.when(F.exists("weights", lambda w: w > 0) | no_terms, F.col("weights"))
-                         .otherwise(F.array_repeat(F.lit(1.0 / tm.k), tm.k)).alias("weights"))
+    entries = F.unwrap_udt("features" if features == "tfidf" else "counts")
+    # Spark would weigh documents once more for a filter on the weights if it could move it.
+    weights = F.arrow_udf(weigh, "array<double>").asNondeterministic()(entries["indices"], entries["values"])
+    return vectors.select(*others, weights.alias("weights"))
+
+
+def _entries(ids: pa.Array, values: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The term ids and weights of all documents in a row, and each document's number of them."""
+    return ids.flatten().to_numpy(), values.flatten().to_numpy(), ids.value_lengths().to_numpy()
 
 
 def save_model(tm: TopicModel, path: str) -> None:
     """Stores a fitted model below ``path``, which must be new, so that later runs score without a fit."""
-    model = tm.model.toLocal() if isinstance(tm.model, DistributedLDAModel) else tm.model
-    for name, part in (("vectorizer", tm.vectorizer), ("idf", tm.idf), ("topics", model)):
+    for name, part in (("vectorizer", tm.vectorizer), ("idf", tm.idf)):
         part.write().save(f"{path}/{name}")
+    _by_term(tm, tm.topics).withColumn("prior", F.lit(tm.prior)).write.parquet(f"{path}/topics")
 
 
 def load_model(spark: SparkSession, path: str) -> TopicModel:
     """A model that ``save_model`` stored; it scores other documents as the fitted one does."""
-    cv, model = CountVectorizerModel.load(f"{path}/vectorizer"), LocalLDAModel.load(f"{path}/topics")
-    vocab = spark.createDataFrame(list(enumerate(cv.vocabulary)), "term_id int, term string")
-    return TopicModel(model, cv.vocabulary, cv, IDFModel.load(f"{path}/idf"), model.topicsMatrix().numCols, vocab=vocab)
+    cv, stored = CountVectorizerModel.load(f"{path}/vectorizer"), spark.read.parquet(f"{path}/topics").orderBy("term_id").toArrow()
+    topics = stored["weights"].combine_chunks().flatten().to_numpy().reshape(len(stored), -1)
+    return TopicModel(spark, topics, stored["prior"][0].as_py(), cv.vocabulary, cv, IDFModel.load(f"{path}/idf"), topics.shape[1])
+
+
+def _by_term(tm: TopicModel, table: np.ndarray) -> DataFrame:
+    """A row of ``table`` per vocabulary term: ``term_id``, ``term``, ``weights``."""
+    weights = pa.ListArray.from_arrays(np.arange(len(table) + 1, dtype="int32") * tm.k, table.ravel())
+    return tm.spark.createDataFrame(pa.table({"term_id": pa.array(range(len(table)), pa.int32()), "term": pa.array(tm.terms, pa.string()), "weights": weights}))
 
 
-def _described(tm: TopicModel, n: int) -> DataFrame:
-    """The ``n`` heaviest term ids of each topic with their weights; no rows without terms.
+def _term_shares(tm: TopicModel) -> np.ndarray:
+    """Each term's share of each topic.
 
     If all terms are in every document, no term has a weight to learn from, and all count alike.
     """
-    spark = tm.vocab.sparkSession
-    if tm.model is None:
-        return spark.createDataFrame([], "topic int, termIndices array<int>, termWeights array<double>")
-    described = tm.model.describeTopics(n)
-    if not described.where(F.size("termIndices") > 0).isEmpty():
-        return described
-    ids = F.sequence(F.lit(0), F.lit(min(n, len(tm.terms)) - 1))
-    return spark.range(tm.k).select(F.col("id").cast("int").alias("topic"), ids.alias("termIndices"),
-                                    F.transform(ids, lambda _: F.lit(1.0 / len(tm.terms))).alias("termWeights"))
+    if tm.topics is None:
+        return np.zeros((0, tm.k))
+    return tm.topics / tm.topics.sum(axis=0) if tm.topics.any() else np.full(tm.topics.shape, 1 / len(tm.terms))
 
 
 def topic_term_weights(tm: TopicModel) -> DataFrame:
@@ -155,29 +172,19 @@ def topic_term_weights(tm: TopicModel) -> DataFrame:
 
     A term that is in every document carries no weight and gets 0.
     """
-    described = _described(tm, len(tm.terms))
-    vocab = tm.vocab
-    long = described.select(F.col("topic").cast("int").alias("topic"),
-                            F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("rank", "tw")) \
-        .select("topic", F.col("tw.termIndices").cast("int").alias("term_id"),
-                F.col("tw.termWeights").alias("weight"))
-    every = vocab.select("term_id", "term", F.explode(F.sequence(F.lit(0), F.lit(tm.k - 1))).alias("topic"))
-    return every.join(long, ["topic", "term_id"], "left") \
-        .select("topic", "term_id", "term", F.coalesce("weight", F.lit(0.0)).alias("weight"))
+    return _by_term(tm, _term_shares(tm)).select(F.posexplode("weights").alias("topic", "weight"), "term_id", "term") \
+        .select("topic", "term_id", "term", "weight")
 
 
 def top_terms(tm: TopicModel, n: int = 10) -> DataFrame:
     """The ``n`` heaviest terms of each topic: ``topic_id``, ``pairs`` of (word, score), heaviest first."""
-    vocab = tm.vocab.withColumnRenamed("term", "word")
-    described = _described(tm, n)
-    long = described.select(F.col("topic").cast("int").alias("topic_id"),
-                            F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("rank", "tw")) \
-        .select("topic_id", "rank", F.col("tw.termIndices").cast("int").alias("term_id"),
-                F.col("tw.termWeights").alias("score"))
-    named = long.join(F.broadcast(vocab), "term_id", "left")
-    return named.groupBy("topic_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("rank", "word", "score"))),
-                    lambda p: F.struct(p["word"].alias("word"), p["score"].alias("score"))).alias("pairs"))
+    shares = _term_shares(tm)
+    used = np.flatnonzero(shares.any(axis=1))
+    rows = []
+    for topic in range(tm.k if len(used) else 0):
+        first = used[np.argsort(-shares[used, topic], kind="stable")[:n]]
+        rows.append((topic, [(tm.terms[t], float(shares[t, topic])) for t in first]))
+    return tm.spark.createDataFrame(rows, "topic_id int, pairs array<struct<word:string,score:double>>")
 
 
 def perplexity(tm: TopicModel, docs: DataFrame, tokens: str = "tokens", smoothing: float = 1e-3) -> tuple[int, int, float]:
@@ -187,12 +194,21 @@ def perplexity(tm: TopicModel, docs: DataFrame, tokens: str = "tokens", smoothin
     term. The share ``smoothing`` of it is spread evenly over the vocabulary, so that terms which
     the topics give no weight stay possible. Without such tokens the perplexity is 1.
     """
-    if tm.model is None:
+    if tm.topics is None:
         return 0, 0, 1.0
-    weights = infer_topics(tm, docs.select(F.monotonically_increasing_id().alias("doc"), tokens, F.col(tokens).alias("held")))
-    by_term = topic_term_weights(tm).groupBy("term").agg(F.array_sort(F.collect_list(F.struct("topic", "weight")))["weight"].alias("of_term"))
-    counts = weights.select("doc", "weights", F.explode("held").alias("term")).join(by_term, "term")
-    product = F.aggregate(F.zip_with("weights", "of_term", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-    likely = F.log((1 - smoothing) * product + smoothing / len(tm.terms))
-    found = counts.agg(F.countDistinct("doc").alias("docs"), F.count("*").alias("tokens"), F.avg(likely).alias("mean")).first()
-    return found.docs, found.tokens, math.exp(-(found["mean"] or 0.0))
+    context, prior = tm.spark.sparkContext, tm.prior
+    expected, shares = context.broadcast(expected_shares(tm.topics)), context.broadcast(_term_shares(tm))
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, values, lengths = _entries(batch.column(0), batch.column(1))
+            found = batch.column(2).flatten().to_numpy()
+            weights = np.repeat(weigh_documents(ids, values, lengths, expected.value, prior), lengths, axis=0)
+            likely = (1 - smoothing) * np.einsum("ij,ij->i", weights, shares.value[ids]) + smoothing / len(shares.value)
+            yield pa.RecordBatch.from_pydict({"docs": [np.count_nonzero(lengths)], "tokens": [int(found.sum())], "likely": [float(found @ np.log(likely))]})
+
+    vectors = tm.idf.transform(tm.vectorizer.transform(docs.select(F.col(tokens).alias(tm.vectorizer.getInputCol()))))
+    entries, counts = F.unwrap_udt("features"), F.unwrap_udt("counts")
+    found = vectors.select(entries["indices"].alias("ids"), entries["values"].alias("weights"), counts["values"].alias("counts")).mapInArrow(score, "docs long, tokens long, likely double") \
+        .agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("docs", "tokens", "likely"))).first()
+    return found.docs, found.tokens, math.exp(-found.likely / max(found.tokens, 1))

@@ -218,7 +218,7 @@ def store_category_models(spark: SparkSession, data_dir: str, path: str, seed: i
     def fit(name: str, docs: DataFrame) -> tuple[str, str | None]:
         tm = fit_topics(docs, KEY, seed=seed)
         tm.release()
-        folder = f"{path}/{name.encode().hex()}" if tm.model else None
+        folder = f"{path}/{name.encode().hex()}" if tm.terms else None
         if folder:
             save_model(tm, folder)
         return name, folder
