@@ -12,7 +12,7 @@ from topicwire.functions.weights import dominant_topic, parse_weights
 from topicwire.operators.clean import Cleaner
 from topicwire.operators.topics import fit_topics, infer_topics, save_model
 from topicwire.plans import insights, models, storage
-from topicwire.plans.common import categories
+from topicwire.plans.common import categories, headlines
 from topicwire.schemas import FEED_RESPONSE, HEADLINES
 from topicwire.sources.store import CompactingArticleStore
 from topicwire.streaming.trend import TopicTrend
@@ -105,6 +105,14 @@ def test_compaction_keeps_the_store_and_survives_interruptions(spark, tmp_path,
     assert_same_rows(compacted.latest().collect(), plain.latest().collect())
 
 
+def test_runs_merged_together_stay_apart_in_the_store(spark, odd, tmp_path):
+    store, rows = CompactingArticleStore(spark, f"{tmp_path}/store"), headlines(spark, odd).where("url is not null")
+    store.merge(rows)
+    runs = {f"run={r.batch_id}" for r in rows.select("batch_id").distinct().collect()}
+    assert {f.name for f in (tmp_path / "store" / "versions-0").iterdir() if f.is_dir()} == runs and len(runs) > 1
+    assert_same_rows(store.versions().collect(), rows.select(store.columns).collect())
+
+
 def test_compacted_headlines_equal_the_keyed_store(spark, odd):
     assert_same_rows(storage.article_store_compact(spark, odd).collect(), storage.article_upsert_latest(spark, odd).collect())
 

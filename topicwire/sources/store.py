@@ -106,7 +106,7 @@ class KeyedArticleStore:
 
 
 class CompactingArticleStore:
-    """A keyed store that merges one collection run at a time and can replace its own files at once.
+    """A keyed store that keeps each merged collection run by itself and can replace its own files at once.
 
     All versions lie in the folder that is current. ``compact`` writes the latest versions to a
     new folder and then appends one row to a small log, from which on the new folder is the current one.
@@ -130,11 +130,17 @@ class CompactingArticleStore:
 
     def versions(self) -> DataFrame:
         """All rows in the current folder."""
-        return read_or_empty(self.spark, self.current()[1], T.StructType([KNOWN_FIELDS[c] for c in self.columns]))
+        schema = T.StructType([KNOWN_FIELDS[c] for c in self.columns])
+        return read_or_empty(self.spark, self.current()[1], schema, recursiveFileLookup="true")
 
-    def merge(self, run: DataFrame) -> None:
-        """Adds one collection run; rows without a full key are left out. A repeated or late run changes nothing newer."""
-        run.dropna(subset=self.key).select(*self.columns).write.mode("append").parquet(self.current()[1])
+    def merge(self, runs: DataFrame) -> None:
+        """Adds collection runs; rows without a full key are left out. A repeated or late run changes nothing newer.
+
+        Each run gets files in a folder of its own, as if it were merged alone, but one job writes all
+        runs given: a job for each would take longer than its few rows.
+        """
+        runs.dropna(subset=[*self.key, "batch_id"]).select(*self.columns, F.col("batch_id").alias("run")).hint("rebalance", "run") \
+            .write.mode("append").partitionBy("run").parquet(self.current()[1])
 
     def latest(self) -> DataFrame:
         """One row per key: the version greatest in the store's order."""
@@ -151,10 +157,10 @@ class CompactingArticleStore:
         row.coalesce(1).write.mode("append").parquet(f"{self.path}/current")
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str, **options: str) -> DataFrame:
     """A Parquet folder, or an empty table if nothing was written there yet."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.options(**options).schema(schema).parquet(path)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" not in str(e):
             raise
