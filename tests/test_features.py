@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import duck_rows
 from tests.test_text import _reference_lists, py_clean
+from topicwire.operators.features import corpus_vocabulary
 from topicwire.plans import models
 from topicwire.plans.common import cleaner
 from topicwire.sources.store import LATEST_ORDER
@@ -81,3 +82,10 @@ def test_clean_corpus(spark, sf001, py_corpus):
     for s, u, d in dates:
         tokens, text, n, day = got[(s, u)]
         assert tokens == py_corpus[(s, u)] and text == " ".join(tokens) and n == len(tokens) and day == d
+
+
+def test_corpus_vocabulary_counts_terms_without_a_count_per_document(spark):
+    rows = [("p", ["a", "b", "a"]), ("p", ["b"]), ("p", []), ("q", ["a", "c"]), ("q", None)]
+    docs = spark.createDataFrame(rows, "kind string, tokens array<string>")
+    found = [tuple(r) for r in corpus_vocabulary(docs, size=2, by=["kind"]).orderBy("kind", "term_id").collect()]
+    assert found == [("p", 0, "a", 2, 1), ("p", 1, "b", 2, 2), ("q", 0, "a", 1, 1), ("q", 1, "c", 1, 1)]

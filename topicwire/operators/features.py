@@ -34,6 +34,27 @@ def term_counts(corpus: DataFrame, key: Sequence[str], tokens: str = "tokens") -
 
 def vocabulary(counts: DataFrame, size: int = VOCABULARY_SIZE, min_df: int = 1,
                by: Sequence[str] = ()) -> DataFrame:
+    """The ranked terms (see ``ranked_terms``) of a table of term counts per document."""
+    terms = counts.groupBy(*by, "term").agg(F.sum("count").cast("bigint").alias("tf"),
+                                            F.count(F.lit(1)).cast("bigint").alias("df"))
+    return ranked_terms(terms, size, min_df, by)
+
+
+def corpus_vocabulary(docs: DataFrame, size: int = VOCABULARY_SIZE, min_df: int = 1, by: Sequence[str] = (),
+                      tokens: str = "tokens") -> DataFrame:
+    """The ranked terms (see ``ranked_terms``) of a corpus with one row per document.
+
+    Each row tells its distinct terms apart, so tasks hold one count per term and
+    none per term and document.
+    """
+    every = F.transform(tokens, lambda t: F.struct(t.alias("term"), F.lit(1).alias("tf"), F.lit(0).alias("df")))
+    once = F.transform(F.array_distinct(tokens), lambda t: F.struct(t.alias("term"), F.lit(0).alias("tf"), F.lit(1).alias("df")))
+    terms = docs.select(*by, F.explode(F.concat(every, once)).alias("_t")).groupBy(*by, F.col("_t.term").alias("term")) \
+        .agg(F.sum("_t.tf").cast("bigint").alias("tf"), F.sum("_t.df").cast("bigint").alias("df"))
+    return ranked_terms(terms, size, min_df, by)
+
+
+def ranked_terms(terms: DataFrame, size: int = VOCABULARY_SIZE, min_df: int = 1, by: Sequence[str] = ()) -> DataFrame:
     """Terms ranked by total count, then term; ``term_id`` is the 0-based rank below ``size``.
 
     ``tf`` counts occurrences, ``df`` documents. With ``by`` there is one
@@ -45,8 +66,6 @@ def vocabulary(counts: DataFrame, size: int = VOCABULARY_SIZE, min_df: int = 1,
     table (one row per distinct term and group) is checkpointed, so the
     histogram and the ranking read it rather than recount the corpus.
     """
-    terms = counts.groupBy(*by, "term").agg(F.sum("count").cast("bigint").alias("tf"),
-                                            F.count(F.lit(1)).cast("bigint").alias("df"))
     if min_df > 1:
         terms = terms.where(F.col("df") >= min_df)
     groups = list(by) or ["__all"]

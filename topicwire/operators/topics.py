@@ -18,7 +18,7 @@ from pyspark.ml.feature import IDF, CountVectorizerModel, IDFModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import checkpoint_root
-from .features import VOCABULARY_SIZE, term_counts, vocabulary
+from .features import VOCABULARY_SIZE, corpus_vocabulary
 from .topic_fit import expected_shares, fit_by_em, weigh_documents
 
 N_TOPICS = 10
@@ -86,7 +86,7 @@ def fit_topics(corpus: DataFrame, key: Sequence[str], tokens: str = "tokens", k:
         if wanted < n:
             # Coalescing concatenates whole partitions in order, so the layout stays fixed.
             laid_out = laid_out.coalesce(wanted)
-    vocab = vocabulary(term_counts(laid_out, key, tokens), size).select("term_id", "term")
+    vocab = corpus_vocabulary(laid_out, size, tokens=tokens)
     terms = [r.term for r in vocab.orderBy("term_id").select("term").collect()]
     if not terms:
         return TopicModel(laid_out.sparkSession, None, 0.0, [], None, None, k, laid_out)

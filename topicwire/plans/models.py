@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..functions.dates import parse_date
 from ..functions.weights import parse_weights
 from ..operators import aggregates as agg
-from ..operators.features import (VOCABULARY_SIZE, counts_in_vocabulary, idf as idf_of, term_counts as counts_of,
+from ..operators.features import (VOCABULARY_SIZE, corpus_vocabulary, counts_in_vocabulary, idf as idf_of, term_counts as counts_of,
                                   tfidf as tfidf_of, vocabulary as vocab_of)
 from ..operators.reshape import topic_weights_long
 from ..operators.select import source_filter
@@ -30,7 +30,7 @@ KEY = ["source", "url"]
 
 def vocabulary(spark: SparkSession, data_dir: str, size: int = VOCABULARY_SIZE, min_df: int = 1) -> DataFrame:
     """Corpus terms ranked by total count, with document frequency, capped at ``size``."""
-    return vocab_of(counts_of(corpus(spark, data_dir), KEY), size, min_df)
+    return corpus_vocabulary(corpus(spark, data_dir), size, min_df)
 
 
 def vocabulary_min_df(spark: SparkSession, data_dir: str) -> DataFrame:
