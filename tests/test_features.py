@@ -89,3 +89,4 @@ def test_corpus_vocabulary_counts_terms_without_a_count_per_document(spark):
     docs = spark.createDataFrame(rows, "kind string, tokens array<string>")
     found = [tuple(r) for r in corpus_vocabulary(docs, size=2, by=["kind"]).orderBy("kind", "term_id").collect()]
     assert found == [("p", 0, "a", 2, 1), ("p", 1, "b", 2, 2), ("q", 0, "a", 1, 1), ("q", 1, "c", 1, 1)]
+    assert [r.term for r in corpus_vocabulary(docs, min_df=2).orderBy("term_id").collect()] == ["a", "b"]
