@@ -41,7 +41,7 @@ def vocabulary_min_df(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_vocabulary(spark: SparkSession, data_dir: str, size: int = VOCABULARY_SIZE) -> DataFrame:
     """One ranked vocabulary per outlet category."""
     docs = corpus(spark, data_dir).join(categories(spark, data_dir), "source")
-    return vocab_of(counts_of(docs, ["category", *KEY]), size, by=["category"]) \
+    return corpus_vocabulary(docs, size, by=["category"]) \
         .select("category", "term_id", "term", "tf", "df")
 
 
