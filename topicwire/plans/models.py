@@ -102,7 +102,7 @@ def lda_infer(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> D
 
 def lda_online_fit(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Topic weights of every document from an online-variational fit on raw counts."""
-    tm = fit_topics(corpus(spark, data_dir), KEY, optimizer="online", seed=seed, features="counts")
+    tm = fit_topics(corpus(spark, data_dir), KEY, optimizer="online", seed=seed, features="counts", docs_per_partition=2_000)
     return _weights_long(_scored(tm, "counts"), KEY).select("source", "url", "topic", "weight")
 
 
