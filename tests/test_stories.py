@@ -9,6 +9,7 @@ from tests.support import assert_same_rows
 from topicwire.operators import stories
 from topicwire.plans import history
 from topicwire.plans.common import corpus, headlines
+from topicwire.session import stored
 
 
 def groups(sets):
@@ -47,6 +48,38 @@ def test_stories_equal_a_comparison_of_all_pairs(spark, monkeypatch, paired):
             assert first.setdefault(row.story, row["at"]) == expected[row["at"]]
 
 
+def test_what_is_stored_follows_the_documents(spark, monkeypatch):
+    found = []
+
+    def counted(df, name):
+        out = stored(df, name)
+        found.append(out.count())
+        return out
+
+    monkeypatch.setattr(stories, "stored", counted)
+    random.seed(8)
+    words = [f"w{k}" for k in range(60)]
+    lists = [random.sample(words, 17) for _ in range(600)]  # few of them alike, but all of frequent words
+    lists += [words[:15] + random.sample(words[15:], 4) for _ in range(200)]  # one story
+    rows = stories.story_groups(spark.createDataFrame(list(enumerate(lists)), "at int, tokens array<string>")).collect()
+    assert len({r.story for r in rows if r["at"] >= 600}) == 1
+    assert sum(found) <= 2 * len(lists) + len(words)
+
+
+@pytest.mark.parametrize("part", [1, 7, 150])
+def test_lists_in_parts_find_the_same_stories(spark, monkeypatch, part):
+    monkeypatch.setattr(stories, "PAIRED_WORDS", 20)
+    monkeypatch.setattr(stories, "PART_SETS", part * 10)
+    monkeypatch.setattr(stories, "CELLS", part)
+    random.seed(9)
+    words = [f"w{k}" for k in range(30)]
+    lists = [random.sample(words, random.randint(1, 14)) for _ in range(250)]
+    expected, first = groups([set(x) for x in lists]), {}
+    rows = stories.story_groups(spark.createDataFrame(list(enumerate(lists)), "at int, tokens array<string>")).collect()
+    for row in sorted(rows, key=lambda r: r["at"]):
+        assert first.setdefault(row.story, row["at"]) == expected[row["at"]]
+
+
 def test_stories_of_stored_headlines(spark, odd):
     docs = [(r.source, r.url, set(r.tokens)) for r in corpus(spark, odd).collect()]
     seen = {}

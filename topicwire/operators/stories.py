@@ -2,80 +2,92 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, functions as F
 
 from ..session import stored
 from .components import connected
 
-#: Sets with more words are found by single rare words, as their pairs of words would be too many.
-PAIRED_WORDS = 40
+#: Words found in at most so many sets are put together, as a list for each would cost more than it saves.
+PAIRED_WORDS = 1_000
+#: Sets in a list of such words.
+PAIRED_SETS = 5_000
+#: Longer lists are dealt into parts, and each two parts meet in a task.
+PART_SETS = 50_000
+#: Pairs of sets that a task compares at a time.
+CELLS = 65_536
 
 
-def _similar(a: str, b: str) -> Column:
-    """Whether two sets of sizes ``n`` may share 60 % of their words, by their sizes and ``bits``.
+def _lists(sets: DataFrame) -> DataFrame:
+    """``list``, ``id``, ``n``, ``most`` and ``words``: lists of which two sets that share 60 % of their words have one in common.
 
-    Every bit that differs stands for a word of its own that only one set has, and at most a
-    quarter of both sizes together may be such words.
+    With words ordered by rarity, take the first word that both sets have. None of the words before it is
+    shared, so the place of that word in a set of ``n`` words limits the other set to ``most`` words. A set is only listed
+    under words that leave room for another one.
     """
-    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    return (5 * F.least(n, m) >= 3 * F.greatest(n, m)) & (4 * F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits"))) <= n + m)
-
-
-def _keys(sets: DataFrame) -> DataFrame:
-    """``key``, ``id``, ``n`` and ``bits``: keys of which two sets that share 60 % of their words have at least one in common.
-
-    With words ordered by rarity, the first two words that such sets share lie among the
-    rarest 40 % of each and two more. Pairs of them are the keys, so that lists stay short.
+    found = sets.select(F.explode("_words").alias("word")).groupBy("word").agg(F.count("*").alias("found"))
+    found = stored(found.orderBy("found", "word").withColumn("number", F.monotonically_increasing_id()), "words")
+    rare = found.where(F.col("found") <= PAIRED_WORDS).agg(F.coalesce(F.sum("found"), F.lit(0))).first()[0]
+    ordered = sets.select("id", F.explode("_words").alias("word")).join(found, "word").groupBy("id") \
+        .agg(F.array_sort(F.collect_list(F.struct("number", "found"))).alias("_order"))
+    n = F.size("_order")
+    listed = ordered.select("id", n.alias("n"), F.col("_order.number").alias("words"), F.posexplode(F.slice("_order", 1, n - F.ceil(n * 3 / 5).cast("int") + 1)).alias("place", "word")) \
+        .withColumn("most", F.floor((5 * F.col("n") - 8 * F.col("place")) / 3).cast("int")).where((5 * F.col("most") >= 3 * F.col("n")) & (F.col("word.found") > 1))
+    number = F.when(F.col("word.found") > PAIRED_WORDS, F.col("word.number")).otherwise(-1 - F.pmod(F.xxhash64("word.number"), F.lit(1 + rare // PAIRED_SETS)))
+    parts = F.when(F.col("word.found") > PAIRED_WORDS, F.ceil(F.col("word.found") / PART_SETS)).otherwise(1).cast("int")
+    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: (other != F.col("own")) | (F.col("parts") == 1))
+    listed = listed.withColumn("parts", parts).withColumn("own", own).withColumn("other", F.explode(others))
+    return listed.select(F.struct(number.alias("word"), F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")).alias("list"), "id", "n", "most", "words")
+
+
+def _links(sets: pa.Table) -> pa.Table:
+    """Pairs ``a``, ``b`` that join all sets of a list that are linked, directly or through others of the list.
+
+    Each word stands for a bit, and a set's bits tell whether it has an odd number of their words. At most a
+    quarter of the words of two linked sets together are in one of them only, so no more bits than that differ.
     """
-    counts = sets.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("found"))
-    ordered = sets.select("id", F.explode("words").alias("word")).join(counts, "word").groupBy("id") \
-        .agg(F.array_sort(F.collect_list(F.struct("found", "word")))["word"].alias("words"))
-    n = F.size("words")
-    bits = F.aggregate("words", F.lit(0).cast("long"), lambda held, w: held.bitwiseOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(w), F.lit(64)).cast("int"))))
-    spare = n - F.ceil(n * 3 / 5).cast("int")
-    ordered = ordered.select("id", n.alias("n"), bits.alias("bits"), F.slice("words", 1, spare + 1).alias("one"), F.slice("words", 1, spare + 2).alias("two"))
-    pairs = F.flatten(F.transform("two", lambda w, at: F.transform(F.slice("two", at + 2, F.size("two")), lambda v: F.xxhash64(w, v))))
-    paired = ordered.where(F.col("n") <= PAIRED_WORDS).select(F.explode(pairs).alias("key"), "id", "n", "bits", F.lit(False).alias("single"))
-    single = ordered.where(5 * F.col("n") > 3 * PAIRED_WORDS) \
-        .select(F.explode(F.transform("one", lambda w: F.xxhash64(w))).alias("key"), "id", "n", "bits", F.lit(True).alias("single"))
-    return paired.union(single)
-
-
-def _confirmed(candidates: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full sets share at least 60 % of their words."""
-    found = candidates.distinct().join(sets.select(F.col("id").alias("a"), F.col("words").alias("_a")), "a") \
-        .join(sets.select(F.col("id").alias("b"), F.col("words").alias("_b")), "b")
-    shared = F.size(F.array_intersect("_a", "_b"))
-    return found.where(5 * shared >= 3 * (F.size("_a") + F.size("_b") - shared)).select("a", "b")
+    sets = sets.sort_by([("n", "ascending"), ("most", "descending")])
+    ids, n, most = (sets[c].to_numpy() for c in ("id", "n", "most"))
+    start = np.cumsum(n, dtype="int64") - n
+    words = np.unique(sets["words"].combine_chunks().flatten().to_numpy(), return_inverse=True)[1]
+    bit = np.left_shift(np.uint64(1), (words % 64).astype("uint64"))
+    bits = np.stack([np.bitwise_xor.reduceat(np.where(words // 64 % 4 == k, bit, np.uint64(0)), start) for k in range(4)])
+    short, group, links = np.bitwise_xor.reduce(bits), np.unique(ids, return_inverse=True)[1], []
+    for size in np.unique(n):
+        near = np.flatnonzero((n >= size) & (most >= size))  # those of this size come first
+        sizes, held = n[near], short[near]
+        first, own, differ = 0, np.searchsorted(sizes, size, "right"), np.minimum((size + sizes) // 4, 64).astype("uint8")
+        while first < own:
+            end = np.searchsorted(sizes, most[near[first]], "right")
+            last = min(own, first + max(1, CELLS // (end - first)))
+            alike = np.bitwise_count(held[first:last, None] ^ held[first:end]) <= differ[first:end]
+            a, b = (near[first + at] for at in np.divmod(np.flatnonzero(alike), end - first))
+            apart = (group[a] != group[b]) & (4 * np.bitwise_count(bits[:, a] ^ bits[:, b]).sum(axis=0, dtype="int64") <= size + n[b])
+            for x, y in zip(a[apart], b[apart]):
+                if group[x] != group[y]:
+                    shared = len(np.intersect1d(words[start[x]:start[x] + n[x]], words[start[y]:start[y] + n[y]], assume_unique=True))
+                    if 8 * shared >= 3 * (n[x] + n[y]):
+                        links.append((ids[x], ids[y]))
+                        group[group == group[y]] = group[x]
+            first = last
+    a, b = np.array(links, dtype="int64").reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
 
 
 def story_groups(docs: DataFrame, tokens: str = "tokens") -> DataFrame:
     """Adds ``story``, a number that all documents of a story share; null for a document without tokens.
 
     Two documents are linked if they share at least 60 % of their distinct words; a story is all that links
-    join. Equal word sets are compared once. First, each key's sets are compared with the key's first
-    set only. That already joins most of a story that many outlets carry, and the sets of a key
-    are then compared with each other only where they still belong to different stories.
+    join. Equal word sets are compared once. Sets meet in lists of their rarer words. A list's task compares
+    them in memory and passes on no more links than join them, so what is stored grows with the documents and
+    not with their pairs.
     """
     docs = docs.withColumn("_words", F.array_sort(F.array_distinct(tokens)))
-    sets = docs.where(F.size("_words") > 0).select(F.col("_words").alias("words")).distinct()
+    sets = docs.where(F.size("_words") > 0).select("_words").distinct()
     sets = stored(sets.withColumn("id", F.monotonically_increasing_id()), "word-sets")
-    keys = stored(_keys(sets), "word-keys")
-
-    first = keys.groupBy("key", "single").agg(F.min(F.struct("id", "n", "bits")).alias("first")).alias("f")
-    near = keys.alias("k").join(first, ["key", "single"]).select(F.struct("k.id", "k.n", "k.bits").alias("b"), F.col("first").alias("a"))
-    links = stored(_confirmed(near.where((F.col("a.id") < F.col("b.id")) & _similar("a", "b")).select("a.id", "b.id").toDF("a", "b"), sets), "story-links")
-
-    grouped = connected(links)
-    keys = keys.join(grouped, "id", "left").withColumn("group", F.coalesce("component_id", "id")).drop("component_id")
-    open_keys = keys.groupBy("key", "single").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).where("_low < _high").select("key", "single")
-    keys = stored(keys.join(open_keys, ["key", "single"]), "open-keys")
-    # Single words only have to find pairs in which a set is too large for pairs of words.
-    apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.single") == F.col("b.single")) & (F.col("a.group") < F.col("b.group")) \
-        & (~F.col("a.single") | (F.greatest("a.n", "b.n") > PAIRED_WORDS)) & _similar("a", "b")
-    more = _confirmed(keys.alias("a").join(keys.alias("b"), apart).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")), sets)
-    grouped = connected(links.union(stored(more, "story-links")))
-
-    stories = sets.join(grouped, "id", "left").select(F.col("words").alias("_words"), F.coalesce("component_id", "id").alias("story"))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = _lists(sets).repartition(tasks, "list").groupBy("list").applyInArrow(_links, "a long, b long")
+    stories = sets.join(connected(stored(links, "story-links")), "id", "left").select("_words", F.coalesce("component_id", "id").alias("story"))
     return docs.join(stories, "_words", "left").drop("_words")
