@@ -51,3 +51,17 @@ def test_each_category_reads_only_its_own_documents(spark, sf001):
     for _, plan in plans:
         filters = plan.split("PartitionFilters: [")[1].split("]")[0]
         assert "_folder" in filters
+
+
+def test_only_articles_of_the_categories_are_cleaned(spark, sf001, monkeypatch):
+    cleaned = []
+
+    def watched(spark, data_dir, articles=None):
+        cleaned.append(articles if articles is not None else models.headlines(spark, data_dir))
+        return corpus(spark, data_dir, articles)
+
+    monkeypatch.setattr(models, "corpus", watched)
+    models._per_category(spark, sf001, lambda name, docs: docs)
+    listed = {r.source for r in models.categories(spark, sf001).collect()}
+    read = {r.source for r in cleaned[0].select("source").distinct().collect()}
+    assert read and read <= listed and models.headlines(spark, sf001).where(~F.col("source").isin(list(listed))).count() > 0

@@ -1,9 +1,11 @@
 """The fit by blocks of documents against the same rounds on one dense table. The weights are made up for the test."""
 
+import weakref
+
 import numpy as np
 import pytest
 
-from topicwire.operators.topic_fit import expected_shares, fit_by_em, weigh_documents
+from topicwire.operators.topic_fit import BLOCK_DOCS, TERM_RANGE, _added, expected_shares, fit_by_em, weigh_documents
 
 
 def test_fit_equals_rounds_on_a_dense_table(spark):
@@ -28,3 +30,31 @@ def test_weights_do_not_depend_on_other_documents():
     together = weigh_documents(ids, weight, lengths, shares, 6.0)
     assert together[1].tolist() == [0] * 4 and together.sum(axis=1) == pytest.approx([1, 0, 1, 1])
     assert together[2] == pytest.approx(weigh_documents(ids[3:15], weight[3:15], lengths[2:3], shares, 6.0)[0])
+
+
+def test_sums_are_added_as_they_come_in():
+    held = []
+
+    def parts():
+        for k in range(50):
+            sums = np.full((2, 3), float(k))
+            held.append(weakref.ref(sums))
+            yield k % 2, (np.array([k % 2, 7]), sums)
+            del sums
+            assert sum(ref() is not None for ref in held) <= 2  # earlier parts are gone
+
+    totals = dict(_added(parts()))
+    assert sorted(totals) == [0, 1] and all(t.shape == (TERM_RANGE, 3) for t in totals.values())
+    assert totals[0][7].tolist() == [600] * 3 and totals[1][1].tolist() == [625] * 3 and totals[1].sum() == 3750
+
+
+def test_documents_of_several_blocks_weigh_as_alone():
+    shares, n = expected_shares(np.random.default_rng(6).random((9, 3)) * 20), 2 * BLOCK_DOCS + 5
+    lengths = np.arange(n) % 4
+    ids = np.arange(lengths.sum()) % 9
+    weight, ends = 1.0 + ids, np.cumsum(lengths)
+    together = weigh_documents(ids, weight, lengths, shares, 6.0)
+    assert together.shape == (n, 3)
+    for k in (0, 3, BLOCK_DOCS - 1, BLOCK_DOCS + 1, n - 1):
+        own = slice(ends[k] - lengths[k], ends[k])
+        assert together[k] == pytest.approx(weigh_documents(ids[own], weight[own], lengths[k:k + 1], shares, 6.0)[0])

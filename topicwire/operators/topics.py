@@ -27,7 +27,7 @@ DEFAULT_SEED = 42
 #: What every term counts for a topic beforehand, and 1.
 TOPIC_PRIOR = 1.1
 #: Documents per partition of a fit; fewer partitions than that only add per-task overhead.
-DOCS_PER_PARTITION = 20_000
+DOCS_PER_PARTITION = 50_000
 
 
 @dataclass

@@ -149,14 +149,15 @@ def technology_topic_export(spark: SparkSession, data_dir: str, seed: int = DEFA
 def _per_category(spark: SparkSession, data_dir: str, task, parallel: int = 8) -> list[DataFrame]:
     """Runs ``task(category, docs)`` for every outlet category, concurrently.
 
-    The corpus is cleaned once: the documents are written to the shared
-    folder with one folder per category, and each task reads only its own. Each
+    The articles of the categories' outlets are cleaned once: the documents are written to the
+    shared folder with one folder per category, and each task reads only its own. Each
     fit is a distributed job of its own; running them side by side keeps
     the cluster busy between the many small jobs of an EM iteration.
     """
     pairs = categories(spark, data_dir).withColumn("_folder", to_folder("category"))
     folders = {r.category: r._folder for r in pairs.select("category", "_folder").distinct().collect()}
-    labelled = corpus(spark, data_dir).join(pairs.drop("category"), "source")
+    articles = headlines(spark, data_dir).join(pairs.select("source"), "source", "left_semi")
+    labelled = corpus(spark, data_dir, articles).join(pairs.drop("category"), "source")
     path = work_path(spark, "category-corpus")
     labelled.hint("rebalance", "_folder").write.partitionBy("_folder").parquet(path)
     stored = spark.read.schema(labelled.schema).parquet(path)
