@@ -12,7 +12,7 @@ from topicwire.functions.weights import dominant_topic, parse_weights
 from topicwire.operators.clean import Cleaner
 from topicwire.operators.topics import fit_topics, infer_topics, save_model
 from topicwire.plans import insights, models, storage
-from topicwire.plans.common import categories, headlines
+from topicwire.plans.common import categories, headlines, latest_articles
 from topicwire.schemas import FEED_RESPONSE, HEADLINES
 from topicwire.sources.store import CompactingArticleStore
 from topicwire.streaming.trend import TopicTrend
@@ -154,3 +154,13 @@ def test_topics_show_the_headlines_that_weigh_most(spark, odd, monkeypatch):
     assert_same_rows([(r.topic_id, r["rank"], r.source, r.url, r.weight) for r in rows], expected)
     titles = {(r.source, r.url): r.title for r in storage.article_upsert_latest(spark, odd).collect()}
     assert all(r.title == titles[r.source, r.url] for r in rows)
+
+
+def test_titles_are_found_without_moving_all_articles(spark, sf001, monkeypatch):
+    found = spark.createDataFrame([("x", 0, 1, "s", "u", 0.5)], "category string, topic_id int, rank int, source string, url string, weight double").checkpoint()
+    read = []
+    monkeypatch.setattr(insights, "for_each_category", lambda *_: found)
+    monkeypatch.setattr(insights, "latest_articles", lambda df: read.append(df) or latest_articles(df))
+    insights.topic_headlines(spark, sf001)
+    plan = read[0]._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

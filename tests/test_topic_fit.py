@@ -3,9 +3,11 @@
 import weakref
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from topicwire.operators.topic_fit import BLOCK_DOCS, TERM_RANGE, _added, expected_shares, fit_by_em, weigh_documents
+from topicwire.operators.topics import CountVectorizerModel, _entries, fit_topics
 
 
 def test_fit_equals_rounds_on_a_dense_table(spark):
@@ -58,3 +60,17 @@ def test_documents_of_several_blocks_weigh_as_alone():
     for k in (0, 3, BLOCK_DOCS - 1, BLOCK_DOCS + 1, n - 1):
         own = slice(ends[k] - lengths[k], ends[k])
         assert together[k] == pytest.approx(weigh_documents(ids[own], weight[own], lengths[k:k + 1], shares, 6.0)[0])
+
+
+def test_terms_of_documents_are_counted_in_order():
+    tokens = pa.array([["b", "x", "a", "b"], [], None, ["x"], ["c", None]])
+    ids, counts, lengths = _entries(tokens, pa.array(["a", "b", "c"]))
+    assert (ids.tolist(), counts.tolist(), lengths.tolist()) == ([0, 1, 2], [1, 2, 1], [2, 0, 0, 0, 1])
+
+
+def test_terms_are_not_handed_over_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(CountVectorizerModel, "from_vocabulary", None)  # it takes a call per term
+    docs = spark.createDataFrame([(1, ["goal", "goal", "match"]), (2, ["chip"])], "id int, tokens array<string>")
+    model = fit_topics(docs, ["id"], k=2, partitions=1)
+    assert model.terms == ["goal", "chip", "match"] and model.idf == pytest.approx([np.log(1.5)] * 3)
+    assert model.topics.sum(axis=1) == pytest.approx(np.log(1.5) * np.array([2, 1, 1]))

@@ -13,8 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import IDF, CountVectorizerModel, IDFModel
+from pyspark.ml.feature import IDF, CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import checkpoint_root
@@ -35,16 +36,16 @@ class TopicModel:
     """A fitted model with the vocabulary it was fitted on and its laid-out corpus.
 
     ``topics`` has each term's expected count in each topic, a row per term, and ``prior`` what a
-    document counts for each topic beforehand. A corpus without any term has no topics: its
-    documents weigh 0 on every topic, and its topics have no terms.
+    document counts for each topic beforehand. ``idf`` has each term's inverse document frequency.
+    A corpus without any term has no topics: its documents weigh 0 on every topic, and its
+    topics have no terms.
     """
 
     spark: SparkSession
     topics: np.ndarray | None
     prior: float
     terms: list[str]
-    vectorizer: CountVectorizerModel | None
-    idf: IDFModel | None
+    idf: np.ndarray | None
     k: int
     corpus: DataFrame | None = None
 
@@ -54,12 +55,26 @@ class TopicModel:
             self.corpus.unpersist()
 
 
-def featurize(corpus: DataFrame, terms: list[str], tokens: str = "tokens"):
-    """Count vectors over ``terms`` (in that order) and an IDF model fitted on them."""
-    cv = CountVectorizerModel.from_vocabulary(terms, inputCol=tokens, outputCol="counts")
-    counted = cv.transform(corpus)
-    idf_model = IDF(inputCol="counts", outputCol="features").fit(counted)
-    return cv, idf_model
+def _entries(tokens: pa.ListArray, terms: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All documents' terms in a row, as ids in order with their counts, and each document's number of them."""
+    doc = np.repeat(np.arange(len(tokens)), tokens.value_lengths().fill_null(0).to_numpy())
+    ids = pc.index_in(tokens.flatten(), value_set=terms).fill_null(-1).to_numpy()
+    entries, counts = np.unique(doc[ids >= 0] * len(terms) + ids[ids >= 0], return_counts=True)
+    return entries % len(terms), counts, np.bincount(entries // len(terms), minlength=len(tokens))
+
+
+def _term_weights(docs: DataFrame, terms: list[str], idf: np.ndarray, tokens: str) -> DataFrame:
+    """Each document's term ids (``ids``) and their TF-IDF weights (``weights``)."""
+    known = docs.sparkSession.sparkContext.broadcast((pa.array(terms, pa.string()), idf))
+
+    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, counts, lengths = _entries(batch.column(0), known.value[0])
+            ends = np.concatenate([[0], np.cumsum(lengths)]).astype("int32")
+            yield pa.RecordBatch.from_pydict({"ids": pa.ListArray.from_arrays(ends, ids.astype("int32")),
+                                              "weights": pa.ListArray.from_arrays(ends, counts * known.value[1][ids])})
+
+    return docs.select(tokens).mapInArrow(weigh, "ids array<int>, weights array<double>")
 
 
 def fit_topics(corpus: DataFrame, key: Sequence[str], tokens: str = "tokens", k: int = N_TOPICS,
@@ -73,38 +88,40 @@ def fit_topics(corpus: DataFrame, key: Sequence[str], tokens: str = "tokens", k:
     once -- a fixed partition count, sorted within partitions, so the fit
     repeats, and no more partitions than ``docs_per_partition`` asks for --
     and checkpointed to the shared folder, which the vocabulary,
-    the IDF fit, training and inference then read; a lost executor costs a
+    training and inference then read; a lost executor costs a
     re-read, not a re-run of the cleaning. The vocabulary is ranked by total count, ties by term, and
-    capped at ``size``; it is the one list collected to the driver, as
-    MLlib needs it.
+    capped at ``size``; it is the one list collected to the driver, which sends
+    it to every task.
     """
     checkpoint_root(corpus.sparkSession)
     n = partitions or int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid_out = corpus.select(*key, tokens, *keep).repartition(n, *key).sortWithinPartitions(*key).checkpoint()
+    n_docs = laid_out.count()
     if partitions is None:
-        wanted = max(1, min(n, -(-laid_out.count() // docs_per_partition)))
+        wanted = max(1, min(n, -(-n_docs // docs_per_partition)))
         if wanted < n:
             # Coalescing concatenates whole partitions in order, so the layout stays fixed.
             laid_out = laid_out.coalesce(wanted)
-    vocab = corpus_vocabulary(laid_out, size, tokens=tokens)
-    terms = [r.term for r in vocab.orderBy("term_id").select("term").collect()]
+    vocab = corpus_vocabulary(laid_out, size, tokens=tokens).orderBy("term_id").select("term", "df").toArrow()
+    terms = vocab["term"].to_pylist()
     if not terms:
-        return TopicModel(laid_out.sparkSession, None, 0.0, [], None, None, k, laid_out)
-    cv, idf_model = featurize(laid_out, terms, tokens)
-    vectors = idf_model.transform(cv.transform(laid_out))
-    col = "features" if features == "tfidf" else "counts"
+        return TopicModel(laid_out.sparkSession, None, 0.0, [], None, k, laid_out)
+    idf = np.log((n_docs + 1) / (vocab["df"].to_numpy() + 1))
     if optimizer == "em":
         prior = 50 / k + 1
-        entries = F.unwrap_udt(col)
-        topics = fit_by_em(vectors.select(entries["indices"].alias("ids"), entries["values"].alias("weights")), len(terms), k, max_iter, seed, prior, TOPIC_PRIOR)
+        weights = _term_weights(laid_out, terms, idf if features == "tfidf" else np.ones(len(terms)), tokens)
+        topics = fit_by_em(weights, len(terms), k, max_iter, seed, prior, TOPIC_PRIOR)
     else:
-        train = vectors.select(F.col(col).alias("features")).persist()
+        train = CountVectorizerModel.from_vocabulary(terms, inputCol=tokens, outputCol="counts").transform(laid_out)
+        if features == "tfidf":
+            train = IDF(inputCol="counts", outputCol="tfidf").fit(train).transform(train)
+        train = train.select(F.col(features).alias("features")).persist()
         try:
             model = LDA(k=k, optimizer=optimizer, maxIter=max_iter, seed=seed).fit(train)
         finally:
             train.unpersist()
         prior, topics = float(model.estimatedDocConcentration()[0]), model.topicsMatrix().toArray()
-    return TopicModel(laid_out.sparkSession, topics, prior, terms, cv, idf_model, k, laid_out)
+    return TopicModel(laid_out.sparkSession, topics, prior, terms, idf, k, laid_out)
 
 
 def infer_topics(tm: TopicModel, corpus: DataFrame | None = None, tokens: str = "tokens",
@@ -119,41 +136,36 @@ def infer_topics(tm: TopicModel, corpus: DataFrame | None = None, tokens: str =
     others = [c for c in docs.columns if c != tokens]
     if tm.topics is None:
         return docs.select(*others, F.array_repeat(F.lit(0.0), tm.k).alias("weights"))
-    shares, prior, k = tm.spark.sparkContext.broadcast(expected_shares(tm.topics)), tm.prior, tm.k
+    idf = tm.idf if features == "tfidf" else np.ones(len(tm.terms))
+    known, prior, k = tm.spark.sparkContext.broadcast((pa.array(tm.terms, pa.string()), idf, expected_shares(tm.topics))), tm.prior, tm.k
 
-    def weigh(ids: pa.Array, values: pa.Array) -> pa.Array:
-        weights = weigh_documents(*_entries(ids, values), shares.value, prior)
-        return pa.ListArray.from_arrays(np.arange(len(ids) + 1, dtype="int32") * k, weights.ravel())
+    def weigh(found: pa.Array) -> pa.Array:
+        terms, idf, shares = known.value
+        ids, counts, lengths = _entries(found, terms)
+        weights = weigh_documents(ids, counts * idf[ids], lengths, shares, prior)
+        return pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype="int32") * k, weights.ravel())
 
-    vectors = tm.idf.transform(tm.vectorizer.transform(docs))
-    entries = F.unwrap_udt("features" if features == "tfidf" else "counts")
     # Spark would weigh documents once more for a filter on the weights if it could move it.
-    weights = F.arrow_udf(weigh, "array<double>").asNondeterministic()(entries["indices"], entries["values"])
-    return vectors.select(*others, weights.alias("weights"))
-
-
-def _entries(ids: pa.Array, values: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The term ids and weights of all documents in a row, and each document's number of them."""
-    return ids.flatten().to_numpy(), values.flatten().to_numpy(), ids.value_lengths().to_numpy()
+    return docs.select(*others, F.arrow_udf(weigh, "array<double>").asNondeterministic()(tokens).alias("weights"))
 
 
 def save_model(tm: TopicModel, path: str) -> None:
     """Stores a fitted model below ``path``, which must be new, so that later runs score without a fit."""
-    for name, part in (("vectorizer", tm.vectorizer), ("idf", tm.idf)):
-        part.write().save(f"{path}/{name}")
-    _by_term(tm, tm.topics).withColumn("prior", F.lit(tm.prior)).write.parquet(f"{path}/topics")
+    table = np.column_stack([tm.idf, tm.topics])
+    _by_term(tm, table).select("term_id", "term", F.col("weights")[0].alias("idf"), F.slice("weights", 2, tm.k).alias("weights"), F.lit(tm.prior).alias("prior")) \
+        .write.parquet(f"{path}/topics")
 
 
 def load_model(spark: SparkSession, path: str) -> TopicModel:
     """A model that ``save_model`` stored; it scores other documents as the fitted one does."""
-    cv, stored = CountVectorizerModel.load(f"{path}/vectorizer"), spark.read.parquet(f"{path}/topics").orderBy("term_id").toArrow()
+    stored = spark.read.parquet(f"{path}/topics").orderBy("term_id").toArrow()
     topics = stored["weights"].combine_chunks().flatten().to_numpy().reshape(len(stored), -1)
-    return TopicModel(spark, topics, stored["prior"][0].as_py(), cv.vocabulary, cv, IDFModel.load(f"{path}/idf"), topics.shape[1])
+    return TopicModel(spark, topics, stored["prior"][0].as_py(), stored["term"].to_pylist(), stored["idf"].to_numpy(), topics.shape[1])
 
 
 def _by_term(tm: TopicModel, table: np.ndarray) -> DataFrame:
     """A row of ``table`` per vocabulary term: ``term_id``, ``term``, ``weights``."""
-    weights = pa.ListArray.from_arrays(np.arange(len(table) + 1, dtype="int32") * tm.k, table.ravel())
+    weights = pa.ListArray.from_arrays(np.arange(len(table) + 1, dtype="int32") * table.shape[1], table.ravel())
     return tm.spark.createDataFrame(pa.table({"term_id": pa.array(range(len(table)), pa.int32()), "term": pa.array(tm.terms, pa.string()), "weights": weights}))
 
 
@@ -196,19 +208,16 @@ def perplexity(tm: TopicModel, docs: DataFrame, tokens: str = "tokens", smoothin
     """
     if tm.topics is None:
         return 0, 0, 1.0
-    context, prior = tm.spark.sparkContext, tm.prior
-    expected, shares = context.broadcast(expected_shares(tm.topics)), context.broadcast(_term_shares(tm))
+    known, prior = tm.spark.sparkContext.broadcast((pa.array(tm.terms, pa.string()), tm.idf, expected_shares(tm.topics), _term_shares(tm))), tm.prior
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms, idf, expected, shares = known.value
         for batch in batches:
-            ids, values, lengths = _entries(batch.column(0), batch.column(1))
-            found = batch.column(2).flatten().to_numpy()
-            weights = np.repeat(weigh_documents(ids, values, lengths, expected.value, prior), lengths, axis=0)
-            likely = (1 - smoothing) * np.einsum("ij,ij->i", weights, shares.value[ids]) + smoothing / len(shares.value)
+            ids, found, lengths = _entries(batch.column(0), terms)
+            weights = np.repeat(weigh_documents(ids, found * idf[ids], lengths, expected, prior), lengths, axis=0)
+            likely = (1 - smoothing) * np.einsum("ij,ij->i", weights, shares[ids]) + smoothing / len(shares)
             yield pa.RecordBatch.from_pydict({"docs": [np.count_nonzero(lengths)], "tokens": [int(found.sum())], "likely": [float(found @ np.log(likely))]})
 
-    vectors = tm.idf.transform(tm.vectorizer.transform(docs.select(F.col(tokens).alias(tm.vectorizer.getInputCol()))))
-    entries, counts = F.unwrap_udt("features"), F.unwrap_udt("counts")
-    found = vectors.select(entries["indices"].alias("ids"), entries["values"].alias("weights"), counts["values"].alias("counts")).mapInArrow(score, "docs long, tokens long, likely double") \
+    found = docs.select(tokens).mapInArrow(score, "docs long, tokens long, likely double") \
         .agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("docs", "tokens", "likely"))).first()
     return found.docs, found.tokens, math.exp(-found.likely / max(found.tokens, 1))

@@ -66,7 +66,8 @@ def topic_headlines(spark: SparkSession, data_dir: str, n: int = 10, seed: int =
             tm.release()
 
     found = for_each_category(spark, data_dir, heaviest, "category string, topic_id int, rank int, source string, url string, weight double")
-    titles = latest_articles(headlines(spark, data_dir).join(found.select(*KEY), KEY, "left_semi")).select(*KEY, "title")
+    # A few headlines per topic: every task gets them, and the others' articles aren't moved.
+    titles = latest_articles(headlines(spark, data_dir).join(F.broadcast(found.select(*KEY)), KEY, "left_semi")).select(*KEY, "title")
     return found.join(titles, KEY).select("category", "topic_id", "rank", *KEY, "title", "weight")
 
 
