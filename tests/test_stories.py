@@ -80,6 +80,32 @@ def test_lists_in_parts_find_the_same_stories(spark, monkeypatch, part):
         assert first.setdefault(row.story, row["at"]) == expected[row["at"]]
 
 
+def test_lists_hold_no_word_that_comes_before_theirs(spark, monkeypatch):
+    monkeypatch.setattr(stories, "PAIRED_WORDS", 0)  # a list for each word
+    random.seed(10)
+    words = [f"w{k}" for k in range(30)]
+    sets = spark.createDataFrame([(k, random.sample(words, 15)) for k in range(60)], "id long, _words array<string>")
+    rows = stories._lists(sets).collect()
+    assert rows and all(r.words[0] == r.list.word and r.words == sorted(r.words) for r in rows)
+    assert {r.n for r in rows} == {15} and min(len(r.words) for r in rows) < 15
+
+
+def test_documents_find_their_story_without_moving_words(spark):
+    lists = [["a", "b"], ["b", "a", "a"], ['a","b'], ["a b"], ["a,b"], [], None, ["a", "b"], [None], ["null"]]
+    docs = spark.createDataFrame(list(enumerate(lists)), "at int, tokens array<string>")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = stories.story_groups(docs)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        story = {r["at"]: r.story for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(_digest" in plan and "hashpartitioning(_words" not in plan
+    assert story[0] == story[1] == story[7] and story[5] is None and story[6] is None
+    assert len({story[k] for k in (0, 2, 3, 4, 8, 9)}) == 6
+
+
 def test_stories_of_stored_headlines(spark, odd):
     docs = [(r.source, r.url, set(r.tokens)) for r in corpus(spark, odd).collect()]
     seen = {}

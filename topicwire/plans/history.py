@@ -27,8 +27,8 @@ def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     So one agency text isn't taken for many outlets' own interest. An article without words is a story of its own.
     """
     seen = headlines(spark, data_dir).groupBy(*ARTICLE_KEY).agg(F.min("fetched_at").alias("first_seen"))
-    docs = story_groups(stored(corpus(spark, data_dir).select(*ARTICLE_KEY, "tokens"), "articles"))
-    docs = stored(docs.join(seen, ARTICLE_KEY).select(*ARTICLE_KEY, "first_seen", "story"), "stories")
+    docs = corpus(spark, data_dir).select(*ARTICLE_KEY, "tokens").join(seen, ARTICLE_KEY)  # both are grouped by that key already
+    docs = stored(story_groups(stored(docs, "articles")).select(*ARTICLE_KEY, "first_seen", "story"), "stories")
     by_outlet = docs.groupBy("story", "source").agg(F.min(F.struct("first_seen", *ARTICLE_KEY)).alias("first"), F.count("*").alias("n"))
     stories = by_outlet.groupBy("story").agg(F.min("first").alias("first"), F.sum("n").alias("n_documents"), F.count("*").alias("n_sources"))
     told = docs.join(stories, "story").select(*ARTICLE_KEY, "first_seen", F.col("first.source").alias("story_source"),
