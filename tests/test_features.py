@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import duck_rows
 from tests.test_text import _reference_lists, py_clean
-from topicwire.operators.features import corpus_vocabulary
+from topicwire.operators.features import corpus_vocabulary, term_counts
 from topicwire.plans import models
 from topicwire.plans.common import cleaner
 from topicwire.sources.store import LATEST_ORDER
@@ -90,3 +90,19 @@ def test_corpus_vocabulary_counts_terms_without_a_count_per_document(spark):
     found = [tuple(r) for r in corpus_vocabulary(docs, size=2, by=["kind"]).orderBy("kind", "term_id").collect()]
     assert found == [("p", 0, "a", 2, 1), ("p", 1, "b", 2, 2), ("q", 0, "a", 1, 1), ("q", 1, "c", 1, 1)]
     assert [r.term for r in corpus_vocabulary(docs, min_df=2).orderBy("term_id").collect()] == ["a", "b"]
+
+
+def test_counts_of_whole_documents_stay_where_the_documents_are(spark):
+    rows = [("p", "1", ["b", "a", "b", "c", "b"]), ("p", "2", ["a"]), ("p", "3", []), ("p", "4", None), (None, "5", ["a", None, "", None]), ("q", "1", ["a", "a"])]
+    docs = spark.createDataFrame(rows, "source string, url string, tokens array<string>")
+    counts = term_counts(docs, ["source", "url"], one_row_per_key=True)
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    expected = Counter((s, u, t) for s, u, tokens in rows for t in tokens or [])
+    found = [tuple(r) for r in counts.collect()]
+    assert len(found) == len(expected) and {r[:3]: r[3] for r in found} == expected
+    assert sorted(map(str, found)) == sorted(str(tuple(r)) for r in term_counts(docs, ["source", "url"]).collect())
+
+
+def test_counts_add_up_rows_of_one_document(spark):
+    docs = spark.createDataFrame([("p", ["a", "b"]), ("p", ["a"]), (None, ["a"]), (None, ["a"])], "url string, tokens array<string>")
+    assert {tuple(r) for r in term_counts(docs, ["url"]).collect()} == {("p", "a", 2), ("p", "b", 1), (None, "a", 2)}

@@ -42,3 +42,8 @@ def test_hot_keys_aggregate_before_the_shuffle(spark, sf001):
     checked = check_articles(headlines(spark, sf001), table(spark, sf001, "outlets"))
     assert _partial_before_exchange(_plan(checked))
     assert _partial_before_exchange(_plan(reports.topic_trend_report(spark, sf001)))
+
+
+def test_term_counts_move_no_document_keys(spark, sf001):
+    plan = _plan(models.term_counts(spark, sf001))
+    assert "hashpartitioning(source" not in plan

term_counts: count a document's terms in its own row

Symptom: term_counts shuffled 371 MB for 0.04 GB of tables.
Evidence: Every document and term was a row with the article's outlet and address. These rows were shuffled twice, 151 MB each time: for the vocabulary and for the result.
Fix: The corpus has one row per article, so its terms are counted within that row, and only each term's sums are shuffled. Counting sorts the tokens, so it also suits long texts. Corpora with several rows per document are counted as before.
Effect: at 1 GB of input CPU 689 -> 499 s, shuffle 4.87 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 705 -> 210 MB; at 6 GB of input CPU 3215 -> 2136 s, shuffle 29.26 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 2.69 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 772 -> 419 MB; with hot keys, at 1 GB of input CPU 720 -> 533 s, shuffle 4.87 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 705 -> 210 MB.

@@ -26,10 +26,21 @@ def document_id(source: str = "source", url: str = "url"):
     return F.xxhash64(F.col(source), F.col(url))
 
 
-def term_counts(corpus: DataFrame, key: Sequence[str], tokens: str = "tokens") -> DataFrame:
-    """Occurrences of each token in each document: ``key``, ``term``, ``count``."""
-    return corpus.select(*key, F.explode(tokens).alias("term")) \
-        .groupBy(*key, "term").agg(F.count(F.lit(1)).alias("count"))
+def term_counts(corpus: DataFrame, key: Sequence[str], tokens: str = "tokens", one_row_per_key: bool = False) -> DataFrame:
+    """Occurrences of each token in each document: ``key``, ``term``, ``count``.
+
+    With ``one_row_per_key``, every row is a whole document. Its tokens are then counted where it is,
+    and nothing is shuffled. Otherwise rows with the same key are counted as one document.
+    """
+    if not one_row_per_key:
+        return corpus.select(*key, F.explode(tokens).alias("term")) \
+            .groupBy(*key, "term").agg(F.count(F.lit(1)).alias("count"))
+    docs = corpus.select(*key, F.sort_array(tokens).alias("_words"))  # equal tokens now stand side by side
+    words, places = F.col("_words"), F.transform("_words", lambda _, place: place)
+    first = F.filter(places, lambda k: (k == 0) | ~F.get(words, k - 1).eqNullSafe(F.get(words, k)))
+    last = F.filter(places, lambda k: (k == F.size(words) - 1) | ~F.get(words, k + 1).eqNullSafe(F.get(words, k)))
+    found = F.zip_with(first, last, lambda a, b: F.struct(F.get(words, a).alias("term"), (b - a + 1).cast("bigint").alias("count")))
+    return docs.select(*key, F.inline(found))
 
 
 def vocabulary(counts: DataFrame, size: int = VOCABULARY_SIZE, min_df: int = 1,

@@ -52,7 +52,7 @@ def _corpus_counts(spark: SparkSession, data_dir: str):
     vocabulary and the counts are all read from that.
     """
     docs = corpus(spark, data_dir).select(*KEY, "tokens").checkpoint()
-    counts = counts_of(docs, KEY)
+    counts = counts_of(docs, KEY, one_row_per_key=True)
     vocab = vocab_of(counts, VOCABULARY_SIZE)
     return docs, counts_in_vocabulary(counts, vocab), vocab
 
