@@ -47,3 +47,8 @@ def test_hot_keys_aggregate_before_the_shuffle(spark, sf001):
 def test_term_counts_move_no_document_keys(spark, sf001):
     plan = _plan(models.term_counts(spark, sf001))
     assert "hashpartitioning(source" not in plan
+
+
+def test_tfidf_weighs_terms_where_the_documents_are(spark, sf001):
+    plan = _plan(models.tfidf(spark, sf001))
+    assert "hashpartitioning(source" not in plan and "hashpartitioning(term_id" not in plan
