@@ -95,5 +95,5 @@ def story_groups(docs: DataFrame, tokens: str = "tokens") -> DataFrame:
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links = _lists(sets).repartition(tasks, "list").groupBy("list").applyInArrow(_links, "a long, b long")
     digest = F.unhex(F.sha2(F.to_json("_words"), 256)).alias("_digest")
-    stories = sets.join(connected(stored(links, "story-links")), "id", "left").select(digest, F.coalesce("component_id", "id").alias("story"))
+    stories = sets.select(digest, "id").join(connected(stored(links, "story-links")), "id", "left").select("_digest", F.coalesce("component_id", "id").alias("story"))
     return docs.withColumn("_digest", digest).drop("_words").join(stories, "_digest", "left").drop("_digest")
